@@ -1,0 +1,23 @@
+"""Join helpers: broadcasting only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A broadcast side must stay well below executor memory; beyond this many rows
+# the join falls back to a shuffle join.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap for the
+    small lookup tables it is meant for; adaptive execution can still choose a
+    broadcast from runtime sizes when this returns the plain frame.
+    """
+    if df.isStreaming:
+        return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
