@@ -25,3 +25,12 @@ def string_member(v: Column, path: str) -> Column:
 def array_member(v: Column, path: str) -> Column:
     """The member at ``path`` as an array of VARIANT values; null if it isn't an array."""
     return F.try_variant_get(v, path, "array<variant>")
+
+
+def parse_json_object(text: Column) -> Column:
+    """VARIANT of text that looks like a JSON object, else null.
+
+    Bare codes and other non-object text skip the parser (and its error path)
+    altogether; broken objects still come back null.
+    """
+    return F.when(text.rlike(r"^[ \t\n\r]*\{"), F.try_parse_json(text))

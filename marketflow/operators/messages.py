@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketflow.functions.json_fields import string_member
+from marketflow.functions.json_fields import parse_json_object, string_member
 from marketflow.functions.text import utf8_text
 from marketflow.operators.joins import sized_broadcast
 
@@ -20,7 +20,7 @@ def decode_ticker(messages: DataFrame) -> DataFrame:
     case change.  A null value gives a null ticker.
     """
     text = utf8_text(F.col("value"))
-    member = string_member(F.try_parse_json(text), "$.ticker")
+    member = string_member(parse_json_object(text), "$.ticker")
     return messages.withColumn("ticker", F.coalesce(member, text))
 
 

@@ -24,33 +24,52 @@ def successful_news(responses: DataFrame) -> DataFrame:
             .dropDuplicates(["request_id"]))
 
 
-def _article_struct(a: Column, i: Column) -> Column:
-    ts = published_timestamp(string_member(a, "$.time_published"))
-    mentions = array_member(a, "$.ticker_sentiment")
-    rows = F.transform(mentions, lambda m, j: F.struct(
+def _article_fields(a: Column, i: Column) -> Column:
+    """Raw members of one feed element, read once."""
+    return F.struct(
+        (i + 1).alias("article"),
+        string_member(a, "$.time_published").alias("time_published"),
+        string_member(a, "$.url").alias("url"),
+        array_member(a, "$.ticker_sentiment").alias("raw_mentions"),
+    )
+
+
+def _typed_article(art: Column) -> Column:
+    """Publication time and typed mentions of an article struct."""
+    mentions = F.transform(art["raw_mentions"], lambda m, j: F.struct(
         (j + 1).alias("mention"),
         string_member(m, "$.ticker").alias("ticker"),
         string_member(m, "$.ticker_sentiment_label").alias("sentiment"),
-        (is_json_string(m, "$.ticker") & is_json_string(m, "$.ticker_sentiment_label")).alias("ok"),
         F.try_variant_get(m, "$.relevance_score", "string").alias("relevance_score"),
         F.try_variant_get(m, "$.ticker_sentiment_score", "string").alias("ticker_sentiment_score"),
     ))
-    return F.struct(
-        (i + 1).alias("article"),
-        ts.alias("published"),
-        string_member(a, "$.url").alias("url"),
-        rows.alias("mentions"),
-    )
+    return F.struct(art["article"], published_timestamp(art["time_published"]).alias("published"),
+                    art["url"], mentions.alias("mentions"))
 
 
 def _with_break(art: Column) -> Column:
-    """Add ``keep`` (mentions kept when this article ends the response) and ``breaks``."""
+    """Flag readable mentions and add ``keep`` (mentions kept if this article ends its
+    response) and ``breaks`` (whether it does)."""
+    mentions = F.transform(art["mentions"], lambda m: m.withField(
+        "ok", m["ticker"].isNotNull() & m["sentiment"].isNotNull()))
+    flagged = art.withField("mentions", mentions)
+    return flagged
+
+
+def _with_cut(art: Column) -> Column:
     first_bad = F.array_position(F.transform(art["mentions"], lambda m: ~m["ok"]), True)
     unreadable = art["published"].isNull() | art["mentions"].isNull()
     keep = F.when(unreadable, F.lit(0)).when(first_bad > 0, (first_bad - 1).cast("int")).otherwise(
         F.size(art["mentions"]))
-    breaks = unreadable | (first_bad > 0)
-    return art.withField("keep", keep).withField("breaks", breaks)
+    return art.withField("keep", keep).withField("breaks", unreadable | (first_bad > 0))
+
+
+def _parsed_articles(body: Column) -> Column:
+    """Feed articles as structs, each stage over the previous stage's elements so no
+    JSON accessor is evaluated twice."""
+    feed = array_member(F.try_parse_json(body), "$.feed")
+    return F.transform(F.transform(F.transform(F.transform(feed, _article_fields), _typed_article),
+                                   _with_break), _with_cut)
 
 
 def article_mentions(responses: DataFrame, mode: str = STRICT) -> DataFrame:
@@ -64,11 +83,10 @@ def article_mentions(responses: DataFrame, mode: str = STRICT) -> DataFrame:
     ticker_sentiment_score.
     """
     ok = successful_news(responses)
-    feed = array_member(F.try_parse_json(F.col("body")), "$.feed")
     # Parse once into its own projection; the cut logic below refers to it
     # from inside lambdas and must not re-evaluate the parse per element.
     parsed = ok.select("request_id", F.col("ticker").alias("ticker_asked"), "fetched_at",
-                       F.transform(feed, lambda a, i: _with_break(_article_struct(a, i))).alias("arts"))
+                       _parsed_articles(F.col("body")).alias("arts"))
     arts = F.col("arts")
     if mode == STRICT:
         parsed = parsed.withColumn("stop", F.array_position(F.transform(arts, lambda a: a["breaks"]), True))

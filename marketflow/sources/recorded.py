@@ -19,9 +19,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks if its scan has fewer.
+
+    A file written as one row group scans as one task, which would leave every
+    core but one idle while bodies are parsed.  Large inputs already split into
+    many more tasks than there are cores, so for them this changes nothing.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one recorded table; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one recorded table, spread over the session's cores when the scan is narrow.
+
+    Column pruning and filters still reach the Parquet scan below the spread.
+    """
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def stream_path(data_dir: str, name: str) -> str:
