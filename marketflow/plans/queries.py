@@ -369,3 +369,18 @@ def request_urls(spark, data_dir, base: str = "https://api.example.com/query"):
                             request_url(base, e, F.col("ticker")).alias("url"))
              for e in ("daily", "intraday", "news")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def fetch_responses(spark, data_dir, base: str = "https://api.example.com/query"):
+    """Requests for every recorded (endpoint, ticker), answered from the recorded calls."""
+    from marketflow.functions.urls import request_url
+    from marketflow.sources.fetch import replay_responses
+
+    recorded = unify_responses(spark, data_dir).where(F.col("ticker").isNotNull())
+    pairs = recorded.select("endpoint", "ticker").distinct()
+    url = (F.when(F.col("endpoint") == "daily", request_url(base, "daily", F.col("ticker")))
+           .when(F.col("endpoint") == "intraday", request_url(base, "intraday", F.col("ticker")))
+           .otherwise(request_url(base, "news", F.col("ticker"))))
+    requests = pairs.select(F.xxhash64("endpoint", "ticker").alias("request_id"), "endpoint", "ticker",
+                            url.alias("url"))
+    return replay_responses(requests, recorded)
