@@ -41,8 +41,8 @@ def poll_bars(responses: DataFrame) -> DataFrame:
 def poll_health(responses: DataFrame) -> DataFrame:
     """Per poll: calls, failures, notes, void flag and time span."""
     u = unique_responses(responses)
-    noted = (F.col("status") == 200) & (
-        F.col("body").isNull() | ~F.startswith(F.col("body"), F.lit(BAR_HEADER)))
+    header_first = F.col("body").rlike("^" + BAR_HEADER + "(\\r?\\n|$)")
+    noted = (F.col("status") == 200) & (F.col("body").isNull() | ~header_first)
     span = (F.unix_micros(F.max("polled_at")) - F.unix_micros(F.min("polled_at"))) / F.lit(1e6)
     return (u.groupBy("poll_id").agg(
         F.count("*").alias("responses"),

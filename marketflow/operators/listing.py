@@ -73,10 +73,10 @@ def daily_lists(pages: DataFrame, n: int = TOP_N) -> DataFrame:
 
 def rank_history(pages: DataFrame) -> DataFrame:
     """Each listed ticker's rank per market and run date, with the previous run date's rank."""
-    chosen = chosen_pages(pages).select("page_id")
-    cells = listing_tickers(pages.join(chosen, "page_id", "left_semi"))
+    chosen = chosen_pages(pages)
+    cells = listing_tickers(pages.join(chosen.select("page_id"), "page_id", "left_semi"))
     ranks = cells.groupBy("market", "run_date", "ticker").agg(F.min("position").alias("rank"))
-    dates = ranks.select("market", "run_date").distinct()
+    dates = chosen.select("market", "run_date")
     prev_date = dates.withColumn("prev_date", F.lag("run_date").over(
         Window.partitionBy("market").orderBy("run_date")))
     prev = ranks.select("market", F.col("run_date").alias("prev_date"), "ticker",
