@@ -317,3 +317,160 @@ def movers(data_dir):
 
 def bag(records, cols):
     return Counter(tuple(r[c] for c in cols) for r in records)
+
+
+# ---- analytics ------------------------------------------------------------
+
+def merged_history(data_dir):
+    reqs = {r["request_id"]: r for r in rows(data_dir, "daily_responses")}
+    best = {}
+    for b in daily_bars(data_dir):
+        r = reqs[b["request_id"]]
+        k = (b["ticker"], b["timestamp"])
+        order = (b["run_date"], naive(r["requested_at"]), b["request_id"])
+        if k not in best or order > best[k][0]:
+            best[k] = (order, b)
+    return [b for _, b in best.values()]
+
+
+def returns(data_dir):
+    by = defaultdict(list)
+    for b in merged_history(data_dir):
+        by[b["ticker"]].append(b)
+    out = []
+    for t, bs in by.items():
+        bs.sort(key=lambda b: b["timestamp"])
+        for prev, cur in zip(bs, bs[1:]):
+            ret = None if prev["close"] == 0 else float(cur["close"]) / float(prev["close"]) - 1
+            out.append(dict(ticker=t, timestamp=cur["timestamp"], close=cur["close"],
+                            prev_close=prev["close"], ret=ret))
+    return out
+
+
+def sma20(data_dir):
+    by = defaultdict(list)
+    for b in merged_history(data_dir):
+        by[b["ticker"]].append(b)
+    out = []
+    for t, bs in by.items():
+        bs.sort(key=lambda b: b["timestamp"])
+        for i in range(19, len(bs)):
+            out.append(dict(ticker=t, timestamp=bs[i]["timestamp"],
+                            sma20=sum(float(b["close"]) for b in bs[i - 19:i + 1]) / 20))
+    return out
+
+
+def late_messages(data_dir, lateness=600):
+    by = defaultdict(list)
+    for r in rows(data_dir, "ticker_messages"):
+        by[(r["topic"], r["partition"])].append(r)
+    out = []
+    for (topic, part), ms in by.items():
+        ms.sort(key=lambda r: r["offset"])
+        mx = None
+        for r in ms:
+            ts = naive(r["timestamp"])
+            if mx is not None and ts < mx - dt.timedelta(seconds=lateness):
+                out.append(dict(topic=topic, partition=part, offset=r["offset"], timestamp=ts,
+                                max_before=mx, lag_seconds=(mx - ts).total_seconds()))
+            mx = ts if mx is None else max(mx, ts)
+    return out
+
+
+def sessions(data_dir, gap=1800):
+    by = defaultdict(list)
+    for r in rows(data_dir, "ticker_messages"):
+        if r["key"] is not None:
+            by[r["key"].decode("utf-8", "replace")].append(
+                (naive(r["timestamp"]), r["partition"], r["offset"], decode(r["value"])))
+    out = []
+    for client, ms in by.items():
+        ms.sort(key=lambda x: x[:3])
+        cur = None
+        for m in ms:
+            if cur is None or (m[0] - cur["session_end"]).total_seconds() > gap:
+                if cur:
+                    out.append(cur)
+                cur = dict(client=client, session_start=m[0], session_end=m[0], messages=0, t=set())
+            cur["session_end"] = m[0]
+            cur["messages"] += 1
+            if m[3] is not None:
+                cur["t"].add(m[3])
+        out.append(cur)
+    for s in out:
+        s["tickers"] = len(s.pop("t"))
+    return out
+
+
+def news_deduped(data_dir):
+    best = {}
+    for m in news_mentions(data_dir):
+        if m["url"] is None:
+            continue
+        k = (m["url"], m["ticker"])
+        order = (m["fetched_at"], m["request_id"], -m["article"], -m["mention"])
+        if k not in best or order > best[k][0]:
+            best[k] = (order, m)
+    return [m for _, m in best.values()]
+
+
+def comention_pairs(data_dir):
+    per_url = defaultdict(set)
+    for m in news_deduped(data_dir):
+        per_url[m["url"]].add(m["ticker"])
+    pairs = Counter()
+    for ts in per_url.values():
+        for a in ts:
+            for b in ts:
+                if a.encode() < b.encode():
+                    pairs[(a, b)] += 1
+    return [dict(ticker_a=a, ticker_b=b, articles=n) for (a, b), n in pairs.items()]
+
+
+def components(data_dir):
+    adj = defaultdict(set)
+    for p in comention_pairs(data_dir):
+        adj[p["ticker_a"]].add(p["ticker_b"])
+        adj[p["ticker_b"]].add(p["ticker_a"])
+    out, seen = [], set()
+    for start in adj:
+        if start in seen:
+            continue
+        comp, stack = set(), [start]
+        while stack:
+            v = stack.pop()
+            if v in comp:
+                continue
+            comp.add(v)
+            stack.extend(adj[v] - comp)
+        seen |= comp
+        low = min(comp, key=lambda s: s.encode())
+        out += [dict(ticker=v, component=low, size=len(comp)) for v in comp]
+    return out
+
+
+def final_bars(data_dir, first=False):
+    best = {}
+    for b in poll_bars(data_dir):
+        k = (b["ticker"], b["timestamp"])
+        if k not in best:
+            best[k] = b
+        elif (b["poll_id"] < best[k]["poll_id"]) if first else (b["poll_id"] > best[k]["poll_id"]):
+            best[k] = b
+    return list(best.values())
+
+
+def coverage(data_dir):
+    per_resp = Counter(m["request_id"] for m in news_mentions(data_dir))
+    lookup = news_lookup(data_dir)
+    by_msg = Counter((r["topic"], r["partition"], r["offset"]) for r in lookup)
+    tickers = {r["ticker"] for r in watchlist(data_dir)}
+    out = {t: dict(ticker=t, messages=0, answered=0, mentions=0) for t in tickers}
+    for m in watched_messages(data_dir):
+        n = by_msg.get((m["topic"], m["partition"], m["offset"]), 0)
+        o = out[m["ticker"]]
+        o["messages"] += 1
+        o["answered"] += 1 if n else 0
+        o["mentions"] += n
+    del per_resp
+    return list(out.values())
