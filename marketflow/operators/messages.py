@@ -128,9 +128,13 @@ def approx_top_tickers(decoded: DataFrame, k: int = 20, min_share: float = 0.005
     the final merge.  Tickers below ``min_share`` of all messages are left out.
     Counts are exact, which meets any error bound.
     """
-    t = decoded.where(F.col("ticker").isNotNull())
-    counts = t.groupBy("ticker").agg(F.count("*").alias("n"))
-    total = t.count()
+    from marketflow.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(decoded.sparkSession)
+    # one pass over the messages: per-ticker counts are stored, the total is summed from them
+    counts = (decoded.where(F.col("ticker").isNotNull())
+              .groupBy("ticker").agg(F.count("*").alias("n")).checkpoint())
+    total = counts.agg(F.sum("n")).first()[0] or 0
     return (counts.where(F.col("n") >= F.lit(total * min_share))
             .orderBy(F.desc("n"), "ticker").limit(k)
             .select("ticker", F.col("n").cast("double").alias("messages_est")))

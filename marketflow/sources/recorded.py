@@ -26,11 +26,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     core but one idle while bodies are parsed.  Large inputs already split into
     many more tasks than there are cores, so for them this changes nothing.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < target
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(target) if narrow else df
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

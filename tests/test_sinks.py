@@ -95,3 +95,20 @@ def test_raw_movers_archive_parses_back_equal(spark, sf001, scratch):
         except ValueError:
             want = r.body
         assert json.loads(back[r.request_id]) == want
+
+
+def test_history_table_run_by_run_equals_merge(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from marketflow.operators import bars as B
+    from marketflow.sources.recorded import load_table
+
+    bars = B.parse_daily_bars(load_table(spark, sf001, "daily_responses"), extra=("requested_at",))
+    table = landing.HistoryTable(spark, scratch + "/history")
+    dates = sorted(r[0] for r in bars.select("run_date").distinct().collect())[:6]
+    cols = ["ticker", "timestamp", "open", "high", "low", "close", "volume", "run_date", "request_id"]
+    for d in dates + dates[-2:]:  # the last two runs merged twice
+        run = B.merge_history(bars.where(F.col("run_date") == d)).select(*cols)
+        table.merge(run)
+    want = B.merge_history(bars.where(F.col("run_date").isin(dates))).select(*cols)
+    assert bag(table.current().select(*cols)) == bag(want)

@@ -77,12 +77,20 @@ def test_update_and_complete_store_the_same_aggregate(spark, sf001, scratch):
 
 
 @pytest.mark.parametrize("sink,mode,agg", [("parquet", "update", True), ("csv", "complete", True),
-                                           ("upsert", "update", False), ("json", "bogus", False)])
+                                           ("upsert", "update", False), ("json", "bogus", False),
+                                           ("upsert", "append", True), ("parquet", "append", True)])
 def test_refused_pairs(sink, mode, agg):
     with pytest.raises(ValueError):
         check_mode(sink, mode, agg)
 
 
+def test_accepted_pairs():
+    check_mode("parquet", "append", False)
+    check_mode("avro", "append", True, watermarked=True)
+    check_mode("upsert", "update", True)
+    check_mode("upsert", "complete", True)
+
+
 def test_start_position_per_partition(spark, sf001, scratch):
     start = {"ticker-requests": {"0": 100, "1": -2}}
     stream = read_message_stream(spark, stream_path(sf001, "ticker_messages"), starting=start)
