@@ -11,8 +11,23 @@ from marketflow.functions.text import (
 )
 from marketflow.functions.urls import request_url, url_encode_ticker
 
+
+def computed_once(df, **columns):
+    """``df`` plus ``columns`` evaluated once per row.
+
+    The values come out of a generator (``inline`` of a one-element array),
+    so the optimizer cannot copy the expensive expressions into filters
+    pushed below them and evaluate them again per condition.
+    """
+    from pyspark.sql import functions as F
+
+    fields = [expr.alias(name) for name, expr in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))
+
+
 __all__ = [
     "cell_ticker",
+    "computed_once",
     "is_json_string",
     "published_date",
     "published_timestamp",

@@ -41,23 +41,30 @@ def body_lines(responses: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def read_bar_lines(lines: DataFrame, kind: str) -> DataFrame:
-    """Type each line's cells; ``valid`` is true for exactly six readable cells."""
-    cells = F.from_csv(F.col("line"), _CELLS_SCHEMA, _CSV_OPTIONS)
-    parsed = lines.withColumn("_c", cells)
-    typed = {
-        "timestamp": _bar_time(F.col("_c.c_timestamp"), kind),
-        "open": F.col("_c.c_open").try_cast(PRICE),
-        "high": F.col("_c.c_high").try_cast(PRICE),
-        "low": F.col("_c.c_low").try_cast(PRICE),
-        "close": F.col("_c.c_close").try_cast(PRICE),
-        "volume": F.col("_c.c_volume").try_cast("bigint"),
-    }
-    for name, expr in typed.items():
-        parsed = parsed.withColumn(name, expr)
-    valid = F.col("_c._bad").isNull()
+    """Type each line's cells; ``valid`` is true for exactly six readable cells.
+
+    Lines with a double quote go through Spark's CSV reader; the rest, nearly
+    all of them, are split on commas, which reads them the same way faster.
+    The cells come out of a generator (``inline``), so filters on ``valid``
+    cannot be pushed below it and re-run the parse once per condition.
+    """
+    line = F.col("line")
+    with_parts = lines.select("*", F.inline(F.array(F.struct(F.split(line, ",").alias("_parts")))))
+    parts = F.col("_parts")
+    split_cells = F.struct(*[F.get(parts, i).alias(f"c_{c}") for i, c in enumerate(BAR_CELLS)],
+                           F.when(F.size(parts) != len(BAR_CELLS), line).alias("_bad"))
+    cells = F.when(line.contains('"'), F.from_csv(line, _CELLS_SCHEMA, _CSV_OPTIONS)).otherwise(split_cells)
+    parsed = with_parts.select(*lines.columns, F.inline(F.array(cells)))
+    typed = parsed.select(
+        *lines.columns,
+        _bar_time(F.col("c_timestamp"), kind).alias("timestamp"),
+        *[F.col(f"c_{c}").try_cast(PRICE).alias(c) for c in ("open", "high", "low", "close")],
+        F.col("c_volume").try_cast("bigint").alias("volume"),
+        F.col("_bad"))
+    valid = F.col("_bad").isNull()
     for name in BAR_CELLS:
         valid = valid & F.col(name).isNotNull()
-    return parsed.withColumn("valid", valid).drop("_c")
+    return typed.withColumn("valid", valid).drop("_bad")
 
 
 def successful(responses: DataFrame, dedupe: bool) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketflow.functions import computed_once
 from marketflow.functions.text import cell_ticker
 
 # A div whose class attribute holds the whole token company-code (so
@@ -25,12 +26,12 @@ TOP_N = 50
 def code_cells(pages: DataFrame) -> DataFrame:
     """Every code cell of every 200 page: page columns, position (from 1), ticker or null."""
     cells = F.regexp_extract_all(F.col("html"), F.lit(CODE_CELL_PATTERN), 1)
-    return (pages.where(F.col("status") == 200)
-            .select("page_id", "market", "run_date", "fetched_at",
-                    F.posexplode(cells).alias("pos", "cell"))
-            .select("page_id", "market", "run_date", "fetched_at",
-                    (F.col("pos") + 1).cast("int").alias("position"),
-                    cell_ticker(F.col("cell")).alias("ticker"), "cell"))
+    exploded = (pages.where(F.col("status") == 200)
+                .select("page_id", "market", "run_date", "fetched_at",
+                        F.posexplode(cells).alias("pos", "cell")))
+    return computed_once(exploded, ticker=cell_ticker(F.col("cell"))).select(
+        "page_id", "market", "run_date", "fetched_at", (F.col("pos") + 1).cast("int").alias("position"),
+        "ticker", "cell")
 
 
 def listing_tickers(pages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketflow.functions import computed_once
 from marketflow.functions.json_fields import parse_json_object, string_member
 from marketflow.functions.text import utf8_text
 from marketflow.operators.joins import sized_broadcast
@@ -21,7 +22,8 @@ def decode_ticker(messages: DataFrame) -> DataFrame:
     """
     text = utf8_text(F.col("value"))
     member = string_member(parse_json_object(text), "$.ticker")
-    return messages.withColumn("ticker", F.coalesce(member, text))
+    base = messages.drop("ticker") if "ticker" in messages.columns else messages
+    return computed_once(base, ticker=F.coalesce(member, text))
 
 
 def decoded_tickers(messages: DataFrame) -> DataFrame:
