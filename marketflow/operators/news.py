@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.dates import published_timestamp
-from marketflow.functions.json_fields import array_member, is_json_string, string_member
+from marketflow.functions.json_fields import array_member, string_member
 
 STRICT = "strict"
 LENIENT = "lenient"

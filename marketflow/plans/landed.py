@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.operators import bars as B
-from marketflow.operators import movers as V
 from marketflow.plans import daily as D
 from marketflow.plans import queries as Q
 from marketflow.session import run_folder
