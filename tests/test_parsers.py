@@ -103,3 +103,15 @@ def test_watchlist_current_version_cleaned(spark):
     got = sorted((r.path, r.line_no, r.ticker) for r in parse_watchlist(files).collect())
     assert got == [("p", 1, "AAA"), ("p", 2, "BBB"), ("p", 3, "AAA"), ("p", 4, "# note"), ("p", 5, "ccc"),
                    ("r", 1, "Y")]
+
+
+def test_watchlist_text_files_and_missing_path(spark, scratch):
+    from marketflow.sources.watchlist import read_watchlist_text
+
+    with open(f"{scratch}/desk.txt", "w") as fh:
+        fh.write(" AAA \r\n\n\tBBB\nAAA")
+    got = [(r.line_no, r.ticker) for r in read_watchlist_text(spark, f"{scratch}/desk.txt").orderBy("line_no").collect()]
+    assert got == [(1, "AAA"), (2, "BBB"), (3, "AAA")]
+    raw = read_watchlist_text(spark, f"{scratch}/desk.txt", clean=False).count()
+    assert raw == 4
+    assert read_watchlist_text(spark, f"{scratch}/missing.txt").count() == 0
