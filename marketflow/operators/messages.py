@@ -92,10 +92,11 @@ def client_sessions(messages: DataFrame, gap_seconds: int = 1800,
     """Bursts of requests per client key; a session ends after ``gap_seconds`` of silence.
 
     A busy client could hold a large share of all messages, so its messages are
-    not sorted in one task.  Sessions are first found inside (client, hour
-    block); those block-local sessions (few rows per client) are then stitched
-    in time order wherever the silence between them is at most the gap, and
-    the final figures are aggregated with partial aggregation.
+    never sorted in one task.  Sessions are first found inside (client, hour
+    block) and summarised there (first, last, count, and the distinct
+    tickers); the summaries, a few rows per client and hour, are stitched in
+    time order wherever the silence between them is at most the gap, and only
+    summaries are joined back, never the messages.
     """
     gap_us = gap_seconds * 1_000_000
     d = (decode_ticker(messages).where(F.col("key").isNotNull())
@@ -107,19 +108,24 @@ def client_sessions(messages: DataFrame, gap_seconds: int = 1800,
     local = (d.withColumn("new", F.when(step.isNull() | (step > gap_us), 1).otherwise(0))
              .withColumn("local", F.sum("new").over(
                  in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    summary = local.groupBy("client", "block", "local").agg(
-        F.min("timestamp").alias("start"), F.max("timestamp").alias("end"))
+    keys = ["client", "block", "local"]
+    summary = local.groupBy(*keys).agg(
+        F.min("timestamp").alias("start"), F.max("timestamp").alias("end"), F.count("*").alias("n"))
+    tickers = local.where(F.col("ticker").isNotNull()).select(*keys, "ticker").distinct()
     in_client = Window.partitionBy("client").orderBy("start", "block", "local")
     silence = F.unix_micros("start") - F.unix_micros(F.lag("end").over(in_client))
     stitched = (summary.withColumn("new", F.when(silence.isNull() | (silence > gap_us), 1).otherwise(0))
                 .withColumn("session", F.sum("new").over(
-                    in_client.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-                .select("client", "block", "local", "session"))
-    return (local.join(stitched, ["client", "block", "local"])
-            .groupBy("client", "session").agg(
-                F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-                F.count("*").alias("messages"), F.count_distinct("ticker").alias("tickers"))
-            .drop("session"))
+                    in_client.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    sessions = stitched.groupBy("client", "session").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"),
+        F.sum("n").alias("messages"))
+    distinct_tickers = (tickers.join(stitched.select(*keys, "session"), keys)
+                        .select("client", "session", "ticker").distinct()
+                        .groupBy("client", "session").agg(F.count("*").alias("tickers")))
+    return (sessions.join(distinct_tickers, ["client", "session"], "left")
+            .select("client", "session_start", "session_end", F.col("messages").cast("bigint"),
+                    F.coalesce("tickers", F.lit(0)).cast("bigint").alias("tickers")))
 
 
 def approx_top_tickers(decoded: DataFrame, k: int = 20, min_share: float = 0.005) -> DataFrame:
