@@ -474,3 +474,93 @@ def coverage(data_dir):
         o["mentions"] += n
     del per_resp
     return list(out.values())
+
+
+def intraday_summaries(data_dir):
+    fin = final_bars(data_dir)
+    vwap = defaultdict(lambda: [0, 0, Decimal(0)])
+    buckets = defaultdict(list)
+    latest = {}
+    days = defaultdict(set)
+    have = set()
+    for b in fin:
+        k = (b["ticker"], b["timestamp"].date())
+        v = vwap[k]
+        v[0] += 1
+        v[1] += b["volume"]
+        v[2] += b["close"] * b["volume"]
+        start = b["timestamp"].replace(minute=b["timestamp"].minute - b["timestamp"].minute % 5, second=0)
+        buckets[(b["ticker"], start)].append(b)
+        if b["ticker"] not in latest or b["timestamp"] > latest[b["ticker"]]["timestamp"]:
+            latest[b["ticker"]] = b
+        days[b["ticker"]].add(b["timestamp"].date())
+        have.add((b["ticker"], b["timestamp"]))
+    out = {}
+    out["vwap"] = [dict(ticker=t, session_date=d, bars=v[0], volume=v[1],
+                        vwap=float(v[2]) / v[1] if v[1] else None) for (t, d), v in vwap.items()]
+    res = []
+    for (t, s), bs in buckets.items():
+        bs.sort(key=lambda b: b["timestamp"])
+        res.append(dict(ticker=t, bucket=s, open=bs[0]["open"], high=max(b["high"] for b in bs),
+                        low=min(b["low"] for b in bs), close=bs[-1]["close"],
+                        volume=sum(b["volume"] for b in bs), bars=len(bs)))
+    out["resample"] = res
+    out["latest"] = [dict(ticker=t, timestamp=b["timestamp"], close=b["close"], volume=b["volume"],
+                          poll_id=b["poll_id"]) for t, b in latest.items()]
+    miss = []
+    for t, ds in days.items():
+        for d in ds:
+            start = dt.datetime.combine(d, dt.time(9, 31))
+            for k in range(390):
+                ts = start + dt.timedelta(minutes=k)
+                if (t, ts) not in have:
+                    miss.append(dict(ticker=t, timestamp=ts))
+    out["missing"] = miss
+    return out
+
+
+def rank_history(data_dir):
+    lists = ticker_lists(data_dir, n=10**9)
+    ranks = {}
+    for r in lists:
+        k = (r["market"], r["run_date"], r["ticker"])
+        ranks[k] = min(ranks.get(k, 10**9), r["rank"])
+    cells = listing_cells(data_dir)
+    best = {}
+    for c in cells:
+        k = (c["market"], c["run_date"])
+        if k not in best or (c["fetched_at"], c["page_id"]) > best[k]:
+            best[k] = (c["fetched_at"], c["page_id"])
+    dates = defaultdict(list)
+    for m, d in best:
+        dates[m].append(d)
+    prev = {}
+    for m, ds in dates.items():
+        ds.sort()
+        for a, b in zip(ds, ds[1:]):
+            prev[(m, b)] = a
+    out = []
+    for (m, d, t), r in ranks.items():
+        p = prev.get((m, d))
+        pr = ranks.get((m, p, t)) if p else None
+        out.append(dict(market=m, run_date=d, ticker=t, rank=r, prev_rank=pr,
+                        change=None if pr is None else pr - r))
+    return out
+
+
+def churn(data_dir):
+    sets = defaultdict(set)
+    for r in ticker_lists(data_dir):
+        sets[(r["market"], r["run_date"])].add(r["ticker"])
+    by_market = defaultdict(list)
+    for m, d in sets:
+        by_market[m].append(d)
+    out = []
+    for m, ds in by_market.items():
+        ds.sort()
+        for a, b in zip(ds, ds[1:]):
+            for t in sets[(m, b)] - sets[(m, a)]:
+                out.append(dict(market=m, run_date=b, ticker=t, change="added"))
+            for t in sets[(m, a)] - sets[(m, b)]:
+                out.append(dict(market=m, run_date=b, ticker=t, change="removed"))
+    return out

@@ -105,3 +105,22 @@ def test_top_requested_tickers(spark, tables):
         assert set(heavy) <= set(got)
     for t, est in got.items():
         assert abs(est - exact[t]) <= 0.001 * n and exact[t] >= 0.005 * n
+
+
+def test_intraday_summaries(spark, tables):
+    want = BF.intraday_summaries(tables)
+    cols = ["ticker", "session_date", "bars", "volume", "vwap"]
+    assert spark_bag(Q.intraday_vwap_daily(spark, tables), cols, 6) == bf_bag(want["vwap"], cols, 6)
+    cols = ["ticker", "bucket", "open", "high", "low", "close", "volume", "bars"]
+    assert spark_bag(Q.intraday_resample_5min(spark, tables), cols) == bf_bag(want["resample"], cols)
+    cols = ["ticker", "timestamp", "close", "volume", "poll_id"]
+    assert spark_bag(Q.latest_quote_per_ticker(spark, tables), cols) == bf_bag(want["latest"], cols)
+    cols = ["ticker", "timestamp"]
+    assert spark_bag(Q.intraday_missing_minutes(spark, tables), cols) == bf_bag(want["missing"], cols)
+
+
+def test_rank_history_and_churn(spark, tables):
+    cols = ["market", "run_date", "ticker", "rank", "prev_rank", "change"]
+    assert spark_bag(Q.ticker_rank_history(spark, tables), cols) == bf_bag(BF.rank_history(tables), cols)
+    cols = ["market", "run_date", "ticker", "change"]
+    assert spark_bag(Q.watchlist_churn(spark, tables), cols) == bf_bag(BF.churn(tables), cols)
