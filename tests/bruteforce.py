@@ -564,3 +564,105 @@ def churn(data_dir):
             for t in sets[(m, a)] - sets[(m, b)]:
                 out.append(dict(market=m, run_date=b, ticker=t, change="removed"))
     return out
+
+
+def listed_bars(data_dir):
+    latest = {}
+    for r in rows(data_dir, "daily_responses"):
+        if r["status"] != 200:
+            continue
+        k = (r["market"], r["run_date"], r["ticker"])
+        if k not in latest or (r["requested_at"], r["request_id"]) > (latest[k]["requested_at"], latest[k]["request_id"]):
+            latest[k] = r
+    chosen = {r["request_id"] for r in latest.values()}
+    by_key = defaultdict(list)
+    for b in daily_bars(data_dir):
+        if b["request_id"] in chosen:
+            by_key[(b["market"], b["run_date"], b["ticker"])].append(b)
+    out = []
+    for e in ticker_lists(data_dir):
+        for b in by_key.get((e["market"], e["run_date"], e["ticker"]), []):
+            out.append(dict(b))
+    return out
+
+
+def recomputed_movers(data_dir):
+    groups = defaultdict(set)
+    for b in listed_bars(data_dir):
+        groups[(b["market"], b["run_date"])].add(
+            (b["ticker"], b["timestamp"], b["open"], b["close"], b["volume"]))
+    out = []
+    for (m, d), bs in groups.items():
+        top = max(b[1] for b in bs)
+        rowsd = []
+        for t, ts, o, c, v in bs:
+            if ts != top:
+                continue
+            oc, cc = int((o * 100).to_integral_value(rounding="ROUND_FLOOR")), int(
+                (c * 100).to_integral_value(rounding="ROUND_FLOOR"))
+            if oc <= 0:
+                continue
+            num = (cc - oc) * 10000
+            bp = abs(num) // oc * (1 if num >= 0 else -1)
+            rowsd.append((t, bp, v))
+        orders = {"top_gainers": lambda r: (-r[1], r[0].encode()), "top_losers": lambda r: (r[1], r[0].encode()),
+                  "most_actively_traded": lambda r: (-r[2], r[0].encode())}
+        for cat, key in orders.items():
+            for i, (t, bp, v) in enumerate(sorted(rowsd, key=key)[:20], 1):
+                out.append(dict(market=m, run_date=d, category=cat, rank=i, ticker=t, bp=bp,
+                                change_percentage=(Decimal(bp) / 100).quantize(Decimal("0.01")), volume=v))
+    return out
+
+
+def validation(data_dir):
+    out = []
+    for b in daily_bars(data_dir):
+        o, h, l, c, v = b["open"], b["high"], b["low"], b["close"], b["volume"]
+        if min(o, h, l, c) < 0 or v < 0:
+            reason = "negative"
+        elif o == 0 and v > 0:
+            reason = "halt"
+        elif o > 0 and l > min(o, c):
+            reason = "low_above"
+        elif o > 0 and h < max(o, c):
+            reason = "high_below"
+        else:
+            continue
+        out.append(dict(request_id=b["request_id"], timestamp=b["timestamp"], reason=reason))
+    return out
+
+
+def rejected(data_dir):
+    out = []
+    for name, daily, src in (("daily_responses", True, "daily"), ("intraday_responses", False, "intraday")):
+        for r in dedupe(rows(data_dir, name)):
+            if r["status"] != 200 or r["body"] is None:
+                continue
+            for n, line in bar_lines(r["body"]):
+                if read_bar(line, daily) is None:
+                    out.append(dict(source=src, request_id=r["request_id"], line_no=n, line=line))
+    return out
+
+
+def score_daily(data_dir):
+    best = {}
+    for m in news_mentions(data_dir, strict=False):
+        if m["url"] is None:
+            continue
+        k = (m["url"], m["ticker"])
+        order = (m["fetched_at"], m["request_id"], -m["article"], -m["mention"])
+        if k not in best or order > best[k][0]:
+            best[k] = (order, m)
+    acc = defaultdict(lambda: [0, 0.0, 0.0])
+    for _, m in best.values():
+        try:
+            rel, sc = float(m["relevance"]), float(m["score"])
+        except (TypeError, ValueError):
+            continue
+        if not rel > 0:
+            continue
+        a = acc[(m["ticker"], m["timestamp"])]
+        a[0] += 1
+        a[1] += rel * sc
+        a[2] += rel
+    return [dict(ticker=t, timestamp=d, mentions=a[0], score=a[1] / a[2]) for (t, d), a in acc.items()]

@@ -124,3 +124,22 @@ def test_rank_history_and_churn(spark, tables):
     assert spark_bag(Q.ticker_rank_history(spark, tables), cols) == bf_bag(BF.rank_history(tables), cols)
     cols = ["market", "run_date", "ticker", "change"]
     assert spark_bag(Q.watchlist_churn(spark, tables), cols) == bf_bag(BF.churn(tables), cols)
+
+
+def test_daily_bars_job_and_recomputed_movers(spark, tables):
+    cols = ["market", "run_date", "ticker", "timestamp", "open", "high", "low", "close", "volume"]
+    assert spark_bag(Q.daily_bars_job(spark, tables), cols) == bf_bag(BF.listed_bars(tables), cols)
+    cols = ["market", "run_date", "category", "rank", "ticker", "bp", "change_percentage", "volume"]
+    assert spark_bag(Q.movers_recomputed(spark, tables), cols) == bf_bag(BF.recomputed_movers(tables), cols)
+
+
+def test_validation_and_rejected_lines(spark, tables):
+    cols = ["request_id", "timestamp", "reason"]
+    assert spark_bag(Q.daily_bar_validation(spark, tables), cols) == bf_bag(BF.validation(tables), cols)
+    cols = ["source", "request_id", "line_no", "line"]
+    assert spark_bag(Q.rejected_csv_lines(spark, tables), cols) == bf_bag(BF.rejected(tables), cols)
+
+
+def test_news_score_daily(spark, tables):
+    cols = ["ticker", "timestamp", "mentions", "score"]
+    assert spark_bag(Q.news_sentiment_score_daily(spark, tables), cols, 9) == bf_bag(BF.score_daily(tables), cols, 9)
