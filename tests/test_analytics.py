@@ -143,3 +143,26 @@ def test_validation_and_rejected_lines(spark, tables):
 def test_news_score_daily(spark, tables):
     cols = ["ticker", "timestamp", "mentions", "score"]
     assert spark_bag(Q.news_sentiment_score_daily(spark, tables), cols, 9) == bf_bag(BF.score_daily(tables), cols, 9)
+
+
+def test_label_model_held_out(spark, data_root):
+    """Cut points learnt on half of the articles label the other half as well."""
+    from pyspark.sql import functions as F
+
+    from marketflow.operators import news as N
+    from marketflow.operators.model import LABELS, label_thresholds
+    from marketflow.sources.recorded import load_table
+
+    scored = N.scored_mentions(load_table(spark, f"{data_root}/sf0.01", "news_responses")).where(
+        F.col("score").isNotNull() & F.col("sentiment").isin(LABELS))
+    half = F.abs(F.xxhash64("url")) % 2 == 0
+    model = {r.label: r.upper for r in label_thresholds(scored.where(half)).collect()}
+    cuts = [model[l] for l in LABELS[:-1]]
+    test = [(r.score, r.sentiment) for r in scored.where(~half).select("score", "sentiment").collect()]
+
+    def label(s):
+        for lab, c in zip(LABELS, cuts):
+            if s <= c:
+                return lab
+        return LABELS[-1]
+    assert test and sum(label(s) == lab for s, lab in test) >= 0.95 * len(test)
