@@ -3,7 +3,7 @@
 A news response body is a JSON object whose ``feed`` array holds articles; each
 article carries ``ticker_sentiment`` mentions.  Bodies are parsed once into
 VARIANT and flattened with higher-order array functions inside each row, so
-parsing needs no shuffle and stays in generated code.
+parsing needs no shuffle and stays on the JVM.
 """
 
 from __future__ import annotations
@@ -47,16 +47,16 @@ def _typed_article(art: Column) -> Column:
                     art["url"], mentions.alias("mentions"))
 
 
-def _with_break(art: Column) -> Column:
-    """Flag readable mentions and add ``keep`` (mentions kept if this article ends its
-    response) and ``breaks`` (whether it does)."""
+def _flag_mentions(art: Column) -> Column:
+    """Mark each mention ``ok`` when it has a string ticker and a string label."""
     mentions = F.transform(art["mentions"], lambda m: m.withField(
         "ok", m["ticker"].isNotNull() & m["sentiment"].isNotNull()))
-    flagged = art.withField("mentions", mentions)
-    return flagged
+    return art.withField("mentions", mentions)
 
 
 def _with_cut(art: Column) -> Column:
+    """Add ``breaks`` (this article ends its response under the strict rule) and
+    ``keep`` (how many of its mentions stay if it does)."""
     first_bad = F.array_position(F.transform(art["mentions"], lambda m: ~m["ok"]), True)
     unreadable = art["published"].isNull() | art["mentions"].isNull()
     keep = F.when(unreadable, F.lit(0)).when(first_bad > 0, (first_bad - 1).cast("int")).otherwise(
@@ -69,7 +69,7 @@ def _parsed_articles(body: Column) -> Column:
     JSON accessor is evaluated twice."""
     feed = array_member(F.try_parse_json(body), "$.feed")
     return F.transform(F.transform(F.transform(F.transform(feed, _article_fields), _typed_article),
-                                   _with_break), _with_cut)
+                                   _flag_mentions), _with_cut)
 
 
 def article_mentions(responses: DataFrame, mode: str = STRICT) -> DataFrame:

@@ -102,3 +102,11 @@ def test_start_position_per_partition(spark, sf001, scratch):
     want = all_rows.where((F.col("partition") != 0) | (F.col("offset") >= 100))
     assert got.count() == want.count()
     assert got.where("partition = 0").agg(F.min("offset")).first()[0] == 100
+
+
+def test_bounded_run_stops_both_streams(spark, sf001):
+    from marketflow.plans import streams as S
+
+    out = {r.query: r.rows for r in S.stream_bounded_run(spark, sf001, run_seconds=8).collect()}
+    assert set(out) == {"news_sentiment_stream", "intraday_poll_stream"}
+    assert not [q for q in spark.streams.active]
