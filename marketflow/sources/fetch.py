@@ -89,9 +89,11 @@ def replay_responses(requests: DataFrame, recorded: DataFrame) -> DataFrame:
     requested_at, status, body, attempt); ``attempts`` counts the recorded calls.
     """
     order = F.struct("requested_at", "attempt", "request_id")
-    latest = recorded.groupBy("endpoint", "ticker").agg(
-        F.max_by("status", order).alias("status"), F.max_by("body", order).alias("body"),
-        F.count("*").cast("int").alias("attempts"))
+    # pick the latest call on narrow columns, then fetch only its body
+    picked = recorded.groupBy("endpoint", "ticker").agg(
+        F.max_by("request_id", order).alias("_rid"), F.count("*").cast("int").alias("attempts"))
+    bodies = recorded.select("endpoint", F.col("request_id").alias("_rid"), "status", "body")
+    latest = picked.join(bodies, ["endpoint", "_rid"]).drop("_rid")
     return (requests.join(latest, ["endpoint", "ticker"], "left")
             .select("request_id", "endpoint", "ticker", "url", "status", "body",
                     F.when(F.col("status").isNull(), F.lit("no recorded response")).alias("error"),
