@@ -8,7 +8,7 @@ poll that holds it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.operators.bars import BAR_CELLS, parse_intraday_bars
@@ -121,3 +121,21 @@ def missing_minutes(final: DataFrame) -> DataFrame:
                 "MINUTE", F.col("k") + F.lit(SESSION_OPEN_MINUTE),
                 F.col("d").cast("timestamp_ntz")).alias("timestamp")))
     return grid.join(final.select("ticker", "timestamp"), ["ticker", "timestamp"], "left_anti")
+
+
+def session_gaps(missing: DataFrame) -> DataFrame:
+    """Runs of consecutive missing session minutes per ticker and day.
+
+    Gaps and islands: within a (ticker, day), minute number minus row number
+    is constant along a run of consecutive minutes.  A ticker-day holds at most
+    390 minutes, so each window partition is small.
+    """
+    day = F.to_date("timestamp")
+    minute = F.hour("timestamp") * 60 + F.minute("timestamp")
+    w = Window.partitionBy("ticker", "session_date").orderBy("timestamp")
+    runs = (missing.withColumn("session_date", day)
+            .withColumn("run", minute - F.row_number().over(w)))
+    return (runs.groupBy("ticker", "session_date", "run").agg(
+        F.min("timestamp").alias("gap_start"), F.max("timestamp").alias("gap_end"),
+        F.count("*").alias("minutes"))
+        .drop("run"))

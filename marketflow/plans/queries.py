@@ -339,6 +339,12 @@ def intraday_missing_minutes(spark, data_dir):
     return I.missing_minutes(intraday_bars_deduped(spark, data_dir))
 
 
+def intraday_session_gaps(spark, data_dir):
+    """Runs of consecutive session minutes without a delivered bar, per ticker and day."""
+    return I.session_gaps(intraday_missing_minutes(spark, data_dir)).select(
+        "ticker", "session_date", "gap_start", "gap_end", "minutes")
+
+
 def latest_quote_per_ticker(spark, data_dir):
     """The most recent one-minute bar of each ticker."""
     return I.latest_quotes(intraday_bars_deduped(spark, data_dir)).select(

@@ -166,3 +166,31 @@ def test_label_model_held_out(spark, data_root):
                 return lab
         return LABELS[-1]
     assert test and sum(label(s) == lab for s, lab in test) >= 0.95 * len(test)
+
+
+def test_session_gaps(spark, tables):
+    import datetime as dt
+
+    missing = sorted((m["ticker"], m["timestamp"]) for m in BF.intraday_summaries(tables)["missing"])
+    runs = []
+    for t, ts in missing:
+        if runs and runs[-1]["ticker"] == t and ts - runs[-1]["gap_end"] == dt.timedelta(minutes=1):
+            runs[-1]["gap_end"] = ts
+            runs[-1]["minutes"] += 1
+        else:
+            runs.append(dict(ticker=t, session_date=ts.date(), gap_start=ts, gap_end=ts, minutes=1))
+    cols = ["ticker", "session_date", "gap_start", "gap_end", "minutes"]
+    assert spark_bag(Q.intraday_session_gaps(spark, tables), cols) == bf_bag(runs, cols)
+
+
+def test_session_gaps_on_built_rows(spark):
+    import datetime as dt
+
+    from marketflow.operators.intraday import session_gaps
+
+    t0 = dt.datetime(2026, 3, 12, 9, 31)
+    minutes = [0, 1, 2, 5, 7, 8]
+    rows = [("A", t0 + dt.timedelta(minutes=m)) for m in minutes] + [("B", t0 + dt.timedelta(days=1))]
+    df = spark.createDataFrame(rows, "ticker string, timestamp timestamp_ntz")
+    got = sorted((r.ticker, r.gap_start.minute, r.minutes) for r in session_gaps(df).collect())
+    assert got == [("A", 31, 3), ("A", 36, 1), ("A", 38, 2), ("B", 31, 1)]
