@@ -220,3 +220,13 @@ def comention_pairs(deduped: DataFrame) -> DataFrame:
     b = t.select("url", F.col("ticker").alias("ticker_b"))
     return (a.join(b, "url").where(F.col("ticker_a") < F.col("ticker_b"))
             .groupBy("ticker_a", "ticker_b").agg(F.count("*").alias("articles")))
+
+
+def ticker_daily_mentions(scored: DataFrame) -> DataFrame:
+    """Per ticker and publication date: distinct articles naming it and their mean relevance.
+
+    ``scored`` holds one mention per (url, ticker); mentions whose relevance
+    doesn't read as a number still count as articles but not in the mean.
+    """
+    return scored.groupBy("ticker", "timestamp").agg(
+        F.count("*").alias("articles"), F.avg("relevance").alias("mean_relevance"))

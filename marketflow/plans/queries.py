@@ -123,6 +123,12 @@ def news_sentiment_score_daily(spark, data_dir):
     return N.sentiment_score_daily(_t(spark, data_dir, "news_responses"))
 
 
+def news_ticker_daily_mentions(spark, data_dir):
+    """Distinct articles and mean relevance per mentioned ticker and publication date."""
+    return N.ticker_daily_mentions(N.scored_mentions(_t(spark, data_dir, "news_responses"))).select(
+        "ticker", "timestamp", "articles", "mean_relevance")
+
+
 def news_articles_distinct(spark, data_dir):
     """Distinct articles with first sighting and number of responses holding them."""
     return N.distinct_articles(_t(spark, data_dir, "news_responses"))

@@ -194,3 +194,28 @@ def test_session_gaps_on_built_rows(spark):
     df = spark.createDataFrame(rows, "ticker string, timestamp timestamp_ntz")
     got = sorted((r.ticker, r.gap_start.minute, r.minutes) for r in session_gaps(df).collect())
     assert got == [("A", 31, 3), ("A", 36, 1), ("A", 38, 2), ("B", 31, 1)]
+
+
+def test_news_ticker_daily_mentions(spark, tables):
+    from collections import defaultdict
+
+    best = {}
+    for m in BF.news_mentions(tables, strict=False):
+        if m["url"] is None:
+            continue
+        k = (m["url"], m["ticker"])
+        order = (m["fetched_at"], m["request_id"], -m["article"], -m["mention"])
+        if k not in best or order > best[k][0]:
+            best[k] = (order, m)
+    acc = defaultdict(lambda: [0, []])
+    for _, m in best.values():
+        a = acc[(m["ticker"], m["timestamp"])]
+        a[0] += 1
+        try:
+            a[1].append(float(m["relevance"]))
+        except (TypeError, ValueError):
+            pass
+    want = [dict(ticker=t, timestamp=d, articles=a[0], mean_relevance=sum(a[1]) / len(a[1]) if a[1] else None)
+            for (t, d), a in acc.items()]
+    cols = ["ticker", "timestamp", "articles", "mean_relevance"]
+    assert spark_bag(Q.news_ticker_daily_mentions(spark, tables), cols, 9) == bf_bag(want, cols, 9)
