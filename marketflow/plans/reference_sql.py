@@ -17,6 +17,9 @@ QUERY_SQL = {
     "skip_failed_responses": "successful_news_responses.sql",
     "unify_responses": "unified_responses.sql",
     "fetch_failure_rates": "call_failure_rates.sql",
+    "load_watchlist": "watchlist_lines.sql",
+    "parse_listing_tickers": "listing_code_cells.sql",
+    "ticker_list_job": "daily_ticker_lists.sql",
 }
 
 
