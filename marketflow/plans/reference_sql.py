@@ -20,6 +20,7 @@ QUERY_SQL = {
     "load_watchlist": "watchlist_lines.sql",
     "parse_listing_tickers": "listing_code_cells.sql",
     "ticker_list_job": "daily_ticker_lists.sql",
+    "parse_market_movers": "mover_rows.sql",
 }
 
 
