@@ -21,6 +21,12 @@ QUERY_SQL = {
     "parse_listing_tickers": "listing_code_cells.sql",
     "ticker_list_job": "daily_ticker_lists.sql",
     "parse_market_movers": "mover_rows.sql",
+    "top_n_tickers_per_page": "first_cells_per_page.sql",
+    "ticker_rank_history": "rank_history.sql",
+    "watchlist_churn": "list_churn.sql",
+    "movers_job": "daily_mover_rows.sql",
+    "movers_unknown_tickers": "unlisted_movers.sql",
+    "mover_percent_values": "mover_percentages.sql",
 }
 
 
