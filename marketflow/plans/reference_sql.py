@@ -27,6 +27,8 @@ QUERY_SQL = {
     "movers_job": "daily_mover_rows.sql",
     "movers_unknown_tickers": "unlisted_movers.sql",
     "mover_percent_values": "mover_percentages.sql",
+    "published_date_parse": "article_publication_dates.sql",
+    "news_articles_distinct": "distinct_articles.sql",
 }
 
 
