@@ -29,6 +29,8 @@ QUERY_SQL = {
     "mover_percent_values": "mover_percentages.sql",
     "published_date_parse": "article_publication_dates.sql",
     "news_articles_distinct": "distinct_articles.sql",
+    "news_source_daily_counts": "source_daily_articles.sql",
+    "request_urls": "request_addresses.sql",
 }
 
 
