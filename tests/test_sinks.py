@@ -112,3 +112,24 @@ def test_history_table_run_by_run_equals_merge(spark, sf001, scratch):
         table.merge(run)
     want = B.merge_history(bars.where(F.col("run_date").isin(dates))).select(*cols)
     assert bag(table.current().select(*cols)) == bag(want)
+
+
+def test_daily_load_for_a_date_without_pages(spark, sf001):
+    from marketflow.plans import daily, landed
+
+    assert landed.daily_ingest_job(spark, sf001, "2020-01-01").count() == 0
+    answer = daily.trigger_ingestion(spark, sf001, {"run_date": "not-a-date"})
+    assert answer["status"] == 500
+
+
+def test_daily_load_rerun_replaces_only_its_date(spark, sf001, scratch):
+    from marketflow.plans import daily
+
+    out = daily.DailyLanding(scratch + "/landing")
+    dates = daily.all_run_dates(spark, sf001)
+    daily.daily_ingest(spark, sf001, dates[:3], out)
+    first = bag(daily.landed_bars(spark, out))
+    daily.daily_ingest(spark, sf001, [dates[1]], out)
+    assert bag(daily.landed_bars(spark, out)) == first
+    lists = landing.read_ticker_lists(spark, out.lists)
+    assert lists.select("run_date").distinct().count() == 3
