@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from marketflow.plans import queries as Q
-from marketflow.plans.reference_sql import QUERY_SQL, query_sql
+from marketflow.plans.duckdb_sql import QUERY_SQL, query_sql
 from marketflow.sources.recorded import RECORDED_TABLES
 
 
