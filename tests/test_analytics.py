@@ -219,3 +219,38 @@ def test_news_ticker_daily_mentions(spark, tables):
             for (t, d), a in acc.items()]
     cols = ["ticker", "timestamp", "articles", "mean_relevance"]
     assert spark_bag(Q.news_ticker_daily_mentions(spark, tables), cols, 9) == bf_bag(want, cols, 9)
+
+
+def test_approx_distinct_within_bound(spark, tables):
+    from collections import defaultdict
+
+    exact = defaultdict(set)
+    for m in BF.news_mentions(tables):
+        exact[m["timestamp"]].add(m["ticker"])
+    got = {r.timestamp: r.tickers_est for r in Q.approx_distinct_mentioned_tickers(spark, tables).collect()}
+    assert set(got) == set(exact)
+    for d, ts in exact.items():
+        n = len(ts)
+        assert abs(got[d] - n) <= (2 if n < 40 else 0.05 * n)
+
+
+def test_approx_quantiles_within_rank_bound(spark, tables):
+    import math
+    from collections import defaultdict
+
+    rets = defaultdict(list)
+    for r in BF.returns(tables):
+        if r["ret"] is not None:
+            rets[r["timestamp"]].append(r["ret"])
+    got = {r.timestamp: r for r in Q.approx_return_quantiles(spark, tables).collect()}
+    assert set(got) == set(rets)
+    for d, vals in rets.items():
+        vals.sort()
+        n = len(vals)
+        row = got[d]
+        assert row.n == n
+        slack = max(1, 0.01 * n)
+        for q, v in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if abs(x - v) < 1e-12]
+            assert ranks and min(abs(k - target) for k in ranks) <= slack
