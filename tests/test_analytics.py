@@ -254,3 +254,32 @@ def test_approx_quantiles_within_rank_bound(spark, tables):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if abs(x - v) < 1e-12]
             assert ranks and min(abs(k - target) for k in ranks) <= slack
+
+
+def test_sentiment_vs_next_return(spark, tables):
+    import math
+    from collections import defaultdict
+
+    rets = defaultdict(list)
+    for r in BF.returns(tables):
+        rets[r["ticker"]].append((r["timestamp"], r["ret"]))
+    pairs = defaultdict(list)
+    for s in BF.score_daily(tables):
+        later = sorted(x for x in rets.get(s["ticker"], []) if x[0] > s["timestamp"])
+        if later and later[0][1] is not None:
+            pairs[s["ticker"]].append((s["score"], later[0][1]))
+    want = {}
+    for t, ps in pairs.items():
+        if len(ps) < 10:
+            continue
+        xs, ys = [p[0] for p in ps], [p[1] for p in ps]
+        mx, my = sum(xs) / len(xs), sum(ys) / len(ys)
+        sxy = sum((x - mx) * (y - my) for x, y in ps)
+        sx = math.sqrt(sum((x - mx) ** 2 for x in xs))
+        sy = math.sqrt(sum((y - my) ** 2 for y in ys))
+        want[t] = (len(ps), sxy / (sx * sy) if sx > 0 and sy > 0 else None)
+    got = {r.ticker: (r.pairs, r.corr) for r in Q.sentiment_vs_next_return(spark, tables).collect()}
+    assert set(got) == set(want)
+    for t, (n, c) in want.items():
+        assert got[t][0] == n
+        assert (c is None and got[t][1] is None) or abs(got[t][1] - c) < 1e-6
