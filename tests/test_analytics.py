@@ -283,3 +283,12 @@ def test_sentiment_vs_next_return(spark, tables):
     for t, (n, c) in want.items():
         assert got[t][0] == n
         assert (c is None and got[t][1] is None) or abs(got[t][1] - c) < 1e-6
+
+
+def test_news_daily_label_counts(spark, tables):
+    from collections import Counter as C
+
+    want = C((m["ticker"], m["timestamp"], m["sentiment"]) for m in BF.news_deduped(tables))
+    got = {(r.ticker, r.timestamp, r.sentiment): r.articles
+           for r in Q.news_sentiment_daily_counts(spark, tables).collect()}
+    assert got == dict(want)
