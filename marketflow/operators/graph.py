@@ -1,10 +1,11 @@
-"""Connected components of an undirected graph by iterated minimum-label propagation.
+"""Connected components of an undirected graph by alternating star contractions.
 
-Each round gives every node the smallest label among itself and its
-neighbours (a join of edges with labels and a group-by); rounds repeat until
-no label changes, which takes as many rounds as the longest shortest path.
-Lineage is cut every round with a reliable checkpoint in the shared
-checkpoint folder, so a lost executor recomputes at most one round.
+Edges point from the larger to the smaller node.  A large-star step hooks every
+larger neighbour of a node to the smallest node of its neighbourhood; a
+small-star step does the same for the smaller neighbours.  Repeated, they turn
+each component into a star around its smallest node in a number of rounds that
+grows with the logarithm of the graph, even for long chains.  Every round is
+written to the shared folder, so a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -12,33 +13,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.session import ensure_checkpoint_dir
-
-MAX_ROUNDS = 100
-
-
-def connected_components(edges: DataFrame, src: str, dst: str, node: str = "node",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component, size): component is the smallest node (binary order) reachable."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("v", "b").withColumnRenamed("label", "nl"), "b")
-                   .groupBy(F.col("a").alias("v")).agg(F.min("nl").alias("nl")))
-        updated = (labels.join(offered, "v", "left")
-                   .select("v", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                           (F.col("nl") < F.col("label")).alias("changed"))
-                   .checkpoint())
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.drop("changed")
-        if not changed:
+from marketflow.session import stored
+
+
+def connected_components(edges: DataFrame, src: str, dst: str, node: str = "node") -> DataFrame:
+    """(node, component, size): component is the smallest node reachable.
+
+    Edges with a null end are ignored; repeated edges count once; a node whose
+    only edge leads to itself forms its own component.
+    """
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    ends = stored(ends.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(), "graph")
+    links = ends.where("hi != lo")
+    state = _state(links)
+    while state[0]:
+        links = stored(_small_star(_large_star(links)), "graph")
+        after = _state(links)
+        if after == state:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return (labels.join(sizes, "label")
-            .select(F.col("v").alias(node), F.col("label").alias("component"), "size"))
+        state = after
+    nodes = ends.select(F.col("hi").alias("v")).union(ends.select("lo")).distinct()
+    labels = (nodes.join(links.withColumnRenamed("hi", "v"), "v", "left")
+              .select("v", F.coalesce("lo", "v").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select(F.col("v").alias(node), "component", "size")
+
+
+def _state(links: DataFrame) -> tuple:
+    """A digest of the edge set; it stays the same once every component is a star."""
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo")), F.bit_xor(F.xxhash64("lo", "hi"))).first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    around = links.select(F.col("lo").alias("v"), F.col("hi").alias("w")).union(links.select("hi", "lo"))
+    least = around.groupBy(F.col("v").alias("lo")).agg(F.min("w").alias("m"))
+    least = least.select("lo", F.least("lo", "m").alias("m"))
+    return links.join(least, "lo").select("hi", F.col("m").alias("lo")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("hi").agg(F.min("lo").alias("m"))
+    hooked = links.join(least, "hi").where("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return least.withColumnRenamed("m", "lo").union(hooked).distinct()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the engine is tuned for.  Adaptive execution re-plans joins from
 # runtime sizes (broadcast when a side turns out small, split skewed
@@ -58,3 +58,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Register the shared folder as the RDD checkpoint folder if unset."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    This cuts the lineage: later steps read the files, so neither a second use
+    nor a lost executor computes ``df`` again.  The files stay until the folder
+    is cleared, because the returned frame reads them lazily.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
