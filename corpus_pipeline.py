@@ -27,8 +27,8 @@ def keep_distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that other documents hold already; documents left without a word are dropped."""
-    cut = suffixes.remove_repeats(docs)
-    cut = cut.withColumn("text", suffixes.kept_text()).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    cut = suffixes.remove_repeats(docs, whole_characters=True)
+    cut = cut.withColumn("text", F.col("repeats.kept").cast("string")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

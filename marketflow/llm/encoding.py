@@ -22,6 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.llm.batches import small_batches
 from marketflow.session import stored
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -123,7 +124,7 @@ def encode(texts: DataFrame, model_path: str | None = None, text_col: str = "tex
         v = _vocabulary(name)
         return pd.Series([None if t is None else v.encode(" " + t) if t else np.array([], dtype=np.int32) for t in raw])
 
-    texts = texts.drop(*({"tokens"} - {text_col}))
+    texts = small_batches(texts).drop(*({"tokens"} - {text_col}))
     long = F.coalesce(F.char_length(text_col) > chunk_chars, F.lit(False))
     short = texts.where(~long).withColumn("tokens", whole(text_col)).drop(text_col)
     giants = texts.where(long)
@@ -185,4 +186,4 @@ def decode(encoded: DataFrame, model_path: str | None = None, tokens_col: str =
         v = _vocabulary(name)
         return pd.Series([None if t is None else v.decode(t)[1:] for t in tokens], dtype=object)
 
-    return encoded.withColumn("text", restored(tokens_col))
+    return small_batches(encoded).withColumn("text", restored(tokens_col))

@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.llm.batches import small_batches
 from marketflow.session import run_folder
 
 #: Tokens counted or scored at once.
@@ -192,7 +193,7 @@ def train(texts: DataFrame, text_col: str = "text") -> KneserNey:
         pairs = np.sum([t for t in rows["totals"] if t is not None] or [np.zeros(7)], axis=0).astype(np.int64)
         return pd.DataFrame({"totals": [[*pairs.tolist(), *(int((types == i).sum()) for i in (1, 2, 3, 4)), len(types)]]})
 
-    done = (texts.select(F.col(text_col).cast("binary").alias("raw")).mapInPandas(count, "shard long, packed binary")
+    done = (small_batches(texts).select(F.col(text_col).cast("binary").alias("raw")).mapInPandas(count, "shard long, packed binary")
             .groupBy("shard").applyInPandas(merge_pairs, "shard long, packed binary, totals array<long>")
             .groupBy("shard").applyInPandas(merge_endings, "totals array<long>"))
     sums = done.agg(*(F.coalesce(F.sum(F.col("totals")[i]), F.lit(0)) for i in range(12))).first()
@@ -259,4 +260,4 @@ def score(texts: DataFrame, model: KneserNey, text_col: str = "text") -> DataFra
         parts = [_score(model, *x) for x in _slices(iter(raw))]
         return pd.concat(parts, ignore_index=True)
 
-    return texts.withColumn("lm", scored(F.col(text_col).cast("binary"))).drop(text_col)
+    return small_batches(texts).withColumn("lm", scored(F.col(text_col).cast("binary"))).drop(text_col)

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketflow.llm.batches import small_batches
 from marketflow.session import stored
 
 SHINGLE_WORDS = 5
@@ -115,7 +116,7 @@ def edit_sensitivity(texts: DataFrame, id_col: str = "doc_id", text_col: str = "
     The texts at the two ends of a range meet their neighbours in a small
     second step.
     """
-    ordered = (texts.select(F.col(id_col).cast("long").alias("doc_id"),
+    ordered = (small_batches(texts).select(F.col(id_col).cast("long").alias("doc_id"),
                             F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("raw"))
                .repartitionByRange(F.desc_nulls_last("doc_id")).sortWithinPartitions(F.desc_nulls_last("doc_id"), "raw"))
 

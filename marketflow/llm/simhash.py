@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.operators.graph import connected_components
+from marketflow.llm.batches import small_batches
 from marketflow.session import stored
 
 SHINGLE_WORDS = 3
@@ -56,7 +57,7 @@ def fingerprints(texts: DataFrame, text_col: str = "text", shingle_words: int =
         prints = np.array([text_fingerprint(x, shingle_words) for x in raw], dtype=np.uint64)
         return pd.Series(prints.view(np.int64))
 
-    return texts.withColumn("simhash", simhash(F.col(text_col).cast("binary"))).drop(text_col)
+    return small_batches(texts).withColumn("simhash", simhash(F.col(text_col).cast("binary"))).drop(text_col)
 
 
 def _grid(points: DataFrame, segment_bits: int) -> DataFrame:

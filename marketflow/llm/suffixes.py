@@ -21,15 +21,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.llm.batches import small_batches
 from marketflow.session import stored
 
 MATCH = 100
 GRAM = 16
+#: Groups of anchors per partition whose texts are sorted together; more groups take less memory each.
+GROUPS = 8
 #: Bytes of text whose fragments are gathered before they are sent.
-SLICE_BYTES = 32_000_000
+SLICE_BYTES = 8_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -40,30 +43,32 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes in ascending order; symbols are positive integers."""
     n = len(symbols)
     if n < 3:
-        return np.array(sorted(range(n), key=lambda i: symbols[i:].tolist()), dtype=np.int64)
-    s = np.append(symbols.astype(np.int64), [0, 0, 0])
+        return np.array(sorted(range(n), key=lambda i: symbols[i:].tolist()), dtype=np.int32)
+    s = np.append(symbols, [0, 0, 0]).astype(np.int32)
     # a dummy suffix closes the first class when the length leaves it open
-    ones, twos = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
-    sampled = np.append(ones, twos)
-    order = np.lexsort((s[sampled + 2], s[sampled + 1], s[sampled]))
-    triples = s[sampled[order][:, None] + np.arange(3)]
-    new = np.append(True, (triples[1:] != triples[:-1]).any(axis=1))
-    names = np.empty(len(sampled), dtype=np.int64)
-    names[order] = np.cumsum(new)
+    sampled = np.append(np.arange(1, n + (n % 3 == 1), 3, dtype=np.int32), np.arange(2, n, 3, dtype=np.int32))
+    order = np.lexsort((s[sampled + 2], s[sampled + 1], s[sampled])).astype(np.int32)
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = False
+    for i in range(3):
+        column = s[sampled[order] + i]
+        new[1:] |= column[1:] != column[:-1]
+    names = np.empty(len(sampled), dtype=np.int32)
+    names[order] = np.cumsum(new, dtype=np.int32)
     if not new.all():
         order = suffix_array(names)
-        names[order] = np.arange(1, len(order) + 1)
-    rank = np.zeros(n + 3, dtype=np.int64)
+        names[order] = np.arange(1, len(order) + 1, dtype=np.int32)
+    rank = np.zeros(n + 3, dtype=np.int32)
     rank[sampled] = names
-    rest = np.arange(0, n, 3)
-    rest = rest[np.lexsort((rank[rest + 1], s[rest]))]
     known = sampled[order]
     known = known[known < n]
-    first = known % 3 == 1
-    before = np.zeros(len(rest), dtype=np.int64)  # sampled suffixes smaller than each remaining one
-    before += _smaller(known[first], rest, lambda i: (rank[i + 1], s[i]))
+    del sampled, order, names, new
+    rest = np.arange(0, n, 3, dtype=np.int32)
+    rest = rest[np.lexsort((rank[rest + 1], s[rest]))]
+    first = known % 3 == 1  # next, how many sampled suffixes are smaller than each remaining one
+    before = _smaller(known[first], rest, lambda i: (rank[i + 1], s[i]))
     before += _smaller(known[~first], rest, lambda i: (rank[i + 2], s[i + 1], s[i]))
-    merged = np.empty(n, dtype=np.int64)
+    merged = np.empty(n, dtype=np.int32)
     places = before + np.arange(len(rest))
     free = np.ones(n, dtype=bool)
     free[places] = False
@@ -81,15 +86,15 @@ def _smaller(some: np.ndarray, rest: np.ndarray, key) -> np.ndarray:
 
 def repeated_starts(text: np.ndarray, valid: np.ndarray, age: np.ndarray) -> np.ndarray:
     """Whether the 100 bytes from each of the ``valid`` positions also start at one of smaller ``age``."""
-    order = suffix_array(text.astype(np.int64) + 1)
-    place = np.full(len(text), -1)
+    order = suffix_array(text.astype(np.int32) + 1)
+    place = np.full(len(text), -1, dtype=np.int32)
     place[valid] = np.arange(len(valid))
     order = place[order]
     order = order[order >= 0]
     starts = valid[order]
     equal = np.zeros(len(order), dtype=bool)
-    for at in range(1, len(order), 20_000):
-        here = starts[at : at + 20_000]
+    for at in range(1, len(order), 10_000):
+        here = starts[at : at + 10_000]
         previous = starts[at - 1 : at - 1 + len(here)]
         same = text[here + MATCH - 1] == text[previous + MATCH - 1]
         span = np.arange(MATCH)
@@ -232,12 +237,16 @@ def _compare_texts(texts: DataFrame, asked: DataFrame, parts: int) -> DataFrame:
         w["anchor"].alias("anchor"), w["start"].alias("start"), w["strings"].alias("strings"),
         F.substring("raw", w["start"] + 1, w["strings"] + MATCH - 1).alias("piece")))
     cut = texts.join(wanted, "doc").select("doc", pieces.alias("pieces")).select("doc", F.inline("pieces"))
-    return (cut.groupBy(F.pmod("anchor", F.lit(parts)).alias("part")).applyInPandas(sort, SPANS))
+    return (cut.groupBy(F.pmod("anchor", F.lit(parts * GROUPS)).alias("part")).applyInPandas(sort, SPANS))
 
 
-def remove_repeats(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   whole_characters: bool = False) -> DataFrame:
     """``texts`` with ``repeats`` appended: n_bytes, n_removed, n_spans and ``kept``, the remaining bytes.
 
+    With ``whole_characters`` the rests of characters that a cut fell into are
+    dropped from ``kept``.
+
     Strings are judged on the texts as given, not on what is left of them.
     Null texts count as empty.  Rows that repeat an id count as one text and get
     the same result; rows without an id come after all others.  Other columns
@@ -246,7 +255,7 @@ def remove_repeats(texts: DataFrame, id_col: str = "doc_id", text_col: str = "te
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     doc = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("doc")
     raw = F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("raw")
-    narrow = texts.select(doc, raw)
+    narrow = small_batches(texts).select(doc, raw)
     spans = stored(_compare_hashes(narrow, parts), "repeat-hashes")
     more = stored(_compare_texts(narrow, spans.where("anchor IS NOT NULL"), parts), "repeat-texts")
     found = (spans.where("anchor IS NULL").union(more).groupBy("doc")
@@ -254,22 +263,15 @@ def remove_repeats(texts: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(raw: pd.Series, starts: pd.Series, strings: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_cut(*x) for x in zip(raw, starts, strings)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
+        done = pd.DataFrame([_cut(*x) for x in zip(raw, starts, strings)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
+        if whole_characters:
+            done["kept"] = [k.decode("utf-8", "ignore").encode() if n else k for k, n in zip(done["kept"], done["n_removed"])]
+        return done
 
     joined = texts.drop("repeats").withColumn("doc", doc).join(found, "doc", "left")
     return joined.withColumn("repeats", cut(raw, "starts", "strings")).drop("doc", "starts", "strings")
 
 
-def kept_text() -> Column:
-    """The remaining bytes as text, without the rests of characters that a cut fell into."""
-
-    @F.pandas_udf("string")
-    def whole(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: b.decode("utf-8", "ignore"))
-
-    return whole("repeats.kept")
-
-
 def _cut(raw: bytes, starts: np.ndarray | None, strings: np.ndarray | None) -> tuple[int, int, int, bytes]:
     if starts is None:
         return len(raw), 0, 0, raw

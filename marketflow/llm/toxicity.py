@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.llm.batches import small_batches
+
 #: Most labelled texts that the model is fitted on; beyond it, those with the smallest hash of their text are taken.
 FIT_TEXTS = 8_000
 #: A feature gets a weight if it occurs in so many texts of the sample, ...
@@ -159,4 +161,4 @@ def score(texts: DataFrame, model: SentenceModel, text_col: str = "text") -> Dat
             spans = [[{"start": a, "end": b, "score": p} for a, b, p in s] for _, s in scored]
             yield pd.DataFrame({"score": [s for s, _ in scored], "offending": spans})
 
-    return texts.withColumn("toxicity", toxicity(F.col(text_col).cast("binary"))).drop(text_col)
+    return small_batches(texts).withColumn("toxicity", toxicity(F.col(text_col).cast("binary"))).drop(text_col)
