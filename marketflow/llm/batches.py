@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 #: Rows handed to a Python worker at once. Texts hold kilobytes each, so Spark's
 #: default of 10,000 rows would take hundreds of megabytes per worker.
-ROWS = 1000
+ROWS = 200
 
 
 def small_batches(texts: DataFrame) -> DataFrame:

@@ -128,7 +128,8 @@ def fragments(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
     counts = np.diff(np.append(starts, len(least)))
     content = (sums[starts + counts + MATCH - 1] - sums[starts]) * undo[starts]
-    return least[starts], content ^ (content >> np.uint64(32)), starts, counts
+    # smallest hashes are small numbers; multiplied, they spread evenly over tasks
+    return least[starts] * np.uint64(_BASE), content ^ (content >> np.uint64(32)), starts, counts
 
 
 #: anchor, content hash, document, start, number of strings
