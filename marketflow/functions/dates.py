@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # News feeds stamp articles as yyyyMMdd'T'HHmmss, e.g. 20230802T153000.
-PUBLISHED_PATTERN = r"^[0-9]{8}T[0-9]{6}$"
+PUBLISHED_PATTERN = r"^[0-9]{8}T[0-9]{6}\z"
 
 
 def published_timestamp(text: Column) -> Column:

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 # Unicode white space as Python's str.strip() sees it: the White_Space
 # property plus the four information separators U+001C..U+001F.
 WHITE = r"[\s\x{1C}-\x{1F}]"
+# Character references of company names and codes; the ampersand comes last,
+# so that an escaped reference is decoded once.
+ENTITIES = {
+    "&(nbsp|#160|#xA0);": "\u00a0", "&(lt|#60);": "<", "&(gt|#62);": ">", "&(quot|#34);": '"',
+    "&(apos|#39|#x27);": "'", "&(amp|#38);": "&",
+}
 EDGE_WHITE = rf"(?U)^{WHITE}+|{WHITE}+$"
 
 
@@ -17,8 +23,10 @@ def strip_edges(col: Column) -> Column:
 
 
 def cell_text(html_fragment: Column) -> Column:
-    """Text nodes of an HTML fragment joined by single spaces, runs collapsed, ends trimmed."""
+    """Text nodes of an HTML fragment joined by single spaces, entities decoded, runs collapsed, ends trimmed."""
     no_tags = F.regexp_replace(html_fragment, r"<[^>]*>", " ")
+    for entity, character in ENTITIES.items():
+        no_tags = F.regexp_replace(no_tags, entity, character)
     collapsed = F.regexp_replace(no_tags, rf"(?U){WHITE}+", " ")
     return strip_edges(collapsed)
 

@@ -17,8 +17,8 @@ BAR_CELLS = ["timestamp", "open", "high", "low", "close", "volume"]
 # Cells as text plus the column Spark fills when a line has the wrong number of cells.
 _CELLS_SCHEMA = ", ".join(f"c_{c} string" for c in BAR_CELLS) + ", _bad string"
 _CSV_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad", "escape": '"'}
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-MINUTE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MINUTE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 DAILY = "daily"
 INTRADAY = "intraday"
@@ -88,11 +88,11 @@ def parse_intraday_bars(responses: DataFrame) -> DataFrame:
             .select(*keep, *BAR_CELLS))
 
 
-def rejected_lines(responses: DataFrame, kind: str) -> DataFrame:
-    """Lines that don't fit the bar schema: (source, request_id, line_no, line)."""
-    lines = body_lines(successful(responses, dedupe=True), ["request_id"])
+def rejected_lines(responses: DataFrame, kind: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Lines that don't fit the bar schema: (source, request_id, line_no, line, and ``extra`` response columns)."""
+    lines = body_lines(successful(responses, dedupe=True), ["request_id", *extra])
     return (read_bar_lines(lines, kind).where(~F.col("valid"))
-            .select(F.lit(kind).alias("source"), "request_id", "line_no", "line"))
+            .select(F.lit(kind).alias("source"), "request_id", "line_no", "line", *extra))
 
 
 def latest_success(responses: DataFrame, keys: list[str]) -> DataFrame:
@@ -136,9 +136,15 @@ def merge_history(bars: DataFrame) -> DataFrame:
 
 
 def upsert_history(history: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply one batch of merged rows to a history table: new keys insert, existing keys update."""
-    untouched = history.join(updates.select("ticker", "timestamp"), ["ticker", "timestamp"], "left_anti")
-    return untouched.unionByName(updates.select(*history.columns))
+    """Merge one run's rows into a history table; a key keeps the row of its latest run date.
+
+    Of two rows of the same run date the update wins.
+    """
+    keys = ["ticker", "timestamp"]
+    both = history.withColumn("_new", F.lit(0)).unionByName(updates.select(*history.columns).withColumn("_new", F.lit(1)))
+    row = F.struct(*[c for c in history.columns if c not in keys])
+    latest = both.groupBy(*keys).agg(F.max_by(row, F.struct("run_date", "_new")).alias("_row"))
+    return latest.select(*keys, "_row.*").select(*history.columns)
 
 
 def daily_returns(history: DataFrame) -> DataFrame:

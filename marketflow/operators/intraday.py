@@ -23,8 +23,8 @@ def unique_responses(responses: DataFrame) -> DataFrame:
 
 
 def void_polls(responses: DataFrame) -> DataFrame:
-    """poll_ids with at least one response whose status isn't 200."""
-    return responses.where(F.col("status") != 200).select("poll_id").distinct()
+    """poll_ids with a failed call: a status other than 200, or none because no answer came."""
+    return responses.where(~F.col("status").eqNullSafe(200)).select("poll_id").distinct()
 
 
 def kept_responses(responses: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def poll_health(responses: DataFrame) -> DataFrame:
     span = (F.unix_micros(F.max("polled_at")) - F.unix_micros(F.min("polled_at"))) / F.lit(1e6)
     return (u.groupBy("poll_id").agg(
         F.count("*").alias("responses"),
-        F.count_if(F.col("status") != 200).alias("failed"),
+        F.count_if(~F.col("status").eqNullSafe(200)).alias("failed"),
         F.count_if(noted).alias("noted"),
         F.min("polled_at").alias("first_at"),
         F.max("polled_at").alias("last_at"),

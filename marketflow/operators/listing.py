@@ -15,10 +15,13 @@ from marketflow.functions import computed_once
 from marketflow.functions.text import cell_ticker
 
 # A div whose class attribute holds the whole token company-code (so
-# company-code-legend does not match), single or double quoted; group 1 is
-# the cell's inner HTML up to the first closing div.
-CODE_CELL_PATTERN = (r"(?is)<div\b[^>]*\sclass\s*=\s*[\"'](?:[^\"']*\s)?company-code"
-                     r"(?:\s[^\"']*)?[\"'][^>]*>(.*?)</div>")
+# company-code-legend does not match), in double, single or no quotes.  Group 1
+# is the cell's inner HTML up to its own closing div, past divs nested in it.
+_CLASS = (r"(?:\"(?:[^\"]*\s)?company-code(?:\s[^\"]*)?\"|'(?:[^']*\s)?company-code(?:\s[^']*)?'"
+          r"|company-code(?=[\s>]))")
+_INLINE = r"[^<]++|<(?!/?div\b)"
+CODE_CELL_PATTERN = (rf"(?is)<div\b[^>]*\sclass\s*=\s*{_CLASS}[^>]*>"
+                     rf"((?:{_INLINE}|<div\b[^>]*>(?:{_INLINE})*+</div>)*+)</div>")
 
 TOP_N = 50
 

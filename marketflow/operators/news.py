@@ -82,7 +82,7 @@ def article_mentions(responses: DataFrame, mode: str = STRICT) -> DataFrame:
     article, url, mention, ticker, timestamp, sentiment, relevance_score,
     ticker_sentiment_score.
     """
-    ok = successful_news(responses)
+    ok = responses.where(F.col("status") == 200)
     # Parse once into its own projection; the cut logic below refers to it
     # from inside lambdas and must not re-evaluate the parse per element.
     parsed = ok.select("request_id", F.col("ticker").alias("ticker_asked"), "fetched_at",
@@ -110,7 +110,9 @@ def article_mentions(responses: DataFrame, mode: str = STRICT) -> DataFrame:
                     F.col("m.mention").alias("mention"), F.col("m.ticker").alias("ticker"),
                     "timestamp", F.col("m.sentiment").alias("sentiment"),
                     F.col("m.relevance_score").alias("relevance_score"),
-                    F.col("m.ticker_sentiment_score").alias("ticker_sentiment_score")))
+                    F.col("m.ticker_sentiment_score").alias("ticker_sentiment_score"))
+            # copies of a response collapse only here, so that no exchange carries its body
+            .dropDuplicates(["request_id", "article", "mention"]))
 
 
 def parse_news_sentiment(responses: DataFrame, mode: str = STRICT) -> DataFrame:
@@ -122,10 +124,11 @@ def parse_news_sentiment(responses: DataFrame, mode: str = STRICT) -> DataFrame:
 def published_dates(responses: DataFrame) -> DataFrame:
     """Every feed article of successful responses with its publication time text and date."""
     feed = array_member(F.try_parse_json(F.col("body")), "$.feed")
-    return (successful_news(responses)
+    return (responses.where(F.col("status") == 200)
             .select("request_id", F.posexplode(feed).alias("pos", "a"))
             .select("request_id", (F.col("pos") + 1).cast("int").alias("article"),
                     string_member(F.col("a"), "$.time_published").alias("time_published"))
+            .dropDuplicates(["request_id", "article"])
             .withColumn("published_date", published_timestamp(F.col("time_published")).cast("date")))
 
 
@@ -195,8 +198,14 @@ def sentiment_daily_counts(deduped: DataFrame) -> DataFrame:
 def scored_mentions(responses: DataFrame) -> DataFrame:
     """Leniently read mentions, one per (url, ticker), with numeric relevance and score."""
     d = deduped_mentions(article_mentions(responses, LENIENT))
-    return (d.withColumn("relevance", F.col("relevance_score").try_cast("double"))
-            .withColumn("score", F.col("ticker_sentiment_score").try_cast("double")))
+    return (d.withColumn("relevance", _number("relevance_score"))
+            .withColumn("score", _number("ticker_sentiment_score")))
+
+
+def _number(name: str) -> Column:
+    """Text as a finite number; null for anything else, NaN and infinity included."""
+    value = F.col(name).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def sentiment_score_daily(responses: DataFrame) -> DataFrame:

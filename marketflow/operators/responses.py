@@ -45,7 +45,7 @@ def failure_rates(unified: DataFrame) -> DataFrame:
     day = utc_date(F.col("requested_at"))
     return (unified.groupBy("endpoint", day.alias("day")).agg(
         F.count("*").alias("calls"),
-        F.count_if(F.col("status") != 200).alias("failed"),
+        F.count_if(~F.col("status").eqNullSafe(200)).alias("failed"),
         F.count_if(F.col("status") == 429).alias("rate_limited"))
         .withColumn("failed_share", F.col("failed") / F.col("calls")))
 
@@ -57,7 +57,7 @@ def skip_failed(responses: DataFrame, columns: list[str]) -> DataFrame:
 
 def fail_on_error(status: DataFrame, name_cols: list[str]) -> None:
     """Fail policy: raise naming every group whose final attempt failed."""
-    bad = status.where("fails").select(*name_cols).limit(20).collect()
+    bad = status.where("fails").select(*name_cols).distinct().collect()
     if bad:
         names = ", ".join("/".join(str(r[c]) for c in name_cols) for r in bad)
         raise RuntimeError(f"daily fetch failed for: {names}")

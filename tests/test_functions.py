@@ -29,7 +29,7 @@ def test_strip_edges_unicode_white_space(spark):
 def test_cell_ticker_second_token(spark):
     cells = ['<span class="rk">1</span>RTO', "<span>2</span>\n  ZWA.B ", "<span>3</span>", "  ",
              "<span>4</span>AB&amp;C extra"]
-    assert one_col(spark, cells, cell_ticker) == ["RTO", "ZWA.B", None, None, "AB&amp;C"]
+    assert one_col(spark, cells, cell_ticker) == ["RTO", "ZWA.B", None, None, "AB&C"]
 
 
 def test_published_date_exact_layout_only(spark):

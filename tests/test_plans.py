@@ -48,3 +48,13 @@ def test_parsing_runs_in_generated_code(spark, sf001):
     body = [line for line in p.splitlines() if "Generate" in line or "Project" in line]
     assert body and all(line.lstrip(" :+-").startswith("*(") for line in body)
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_news_bodies_are_parsed_before_any_exchange(spark, sf001):
+    import re
+
+    from marketflow.plans.queries import parse_news_sentiment
+
+    plan = parse_news_sentiment(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    above_copies = plan.split("Aggregate", 1)[1].splitlines()[0]
+    assert not re.search(r"\bbody#", above_copies)

@@ -133,3 +133,39 @@ def test_daily_load_rerun_replaces_only_its_date(spark, sf001, scratch):
     assert bag(daily.landed_bars(spark, out)) == first
     lists = landing.read_ticker_lists(spark, out.lists)
     assert lists.select("run_date").distinct().count() == 3
+
+
+def test_merging_an_older_run_last_changes_nothing(spark, sf001, scratch):
+    from marketflow.plans import daily
+
+    dates = daily.all_run_dates(spark, sf001)[:2]
+    before = bag(daily.merge_daily_history(spark, sf001, scratch + "/history", dates))
+    assert bag(daily.merge_daily_history(spark, sf001, scratch + "/history", dates[:1])) == before
+
+
+def test_rerun_of_a_failed_date_equals_a_fresh_load(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from marketflow.plans import daily
+
+    dates = daily.all_run_dates(spark, sf001)[:2]
+    changed = scratch + "/changed"
+    for name in ("listing_pages", "daily_responses", "movers_responses"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        failed = F.when(F.col("run_date") == dates[0], 503).otherwise(F.col("status")).cast("int")
+        table.withColumn("status", failed).write.parquet(f"{changed}/{name}.parquet")
+    out, fresh = daily.DailyLanding(scratch + "/out"), daily.DailyLanding(scratch + "/fresh")
+    daily.daily_ingest(spark, sf001, dates, out)
+
+    def reported(date):
+        lines = spark.read.schema("run_date date, request_id long").parquet(out.reports + "/rejected_lines")
+        return lines.where(F.col("run_date") == date).count()
+
+    before = reported(dates[1])
+    daily.daily_ingest(spark, changed, dates[:1], out)
+    daily.daily_ingest(spark, changed, dates, fresh)
+    for read, folder in ((landing.read_ticker_lists, "lists"), (landing.read_bar_snapshots, "snapshots"),
+                         (landing.read_raw_movers, "raw_movers"), (landing.read_movers_by_category, "movers")):
+        assert bag(read(spark, getattr(out, folder)).drop("_file", "_seq")) == bag(read(spark, getattr(fresh, folder)).drop("_file", "_seq"))
+    assert landing.read_ticker_lists(spark, out.lists).where(F.col("run_date") == dates[0]).count() == 0
+    assert (reported(dates[0]), reported(dates[1])) == (0, before)
