@@ -64,7 +64,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a quarter of the labels is held out from training."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train(docs.join(labels.where(_fold(4) != 2), "doc_id"))
+    model = toxicity.train(docs, labels.where(_fold(4) != 2))
     score = F.col("toxicity.score")
     return toxicity.score(docs, model).select(
         "doc_id", (_fold(4) == 2).alias("held_out"), score.alias("score"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marketflow.llm.batches import small_batches
 
-#: Most labelled texts that the model is fitted on; beyond it, those with the smallest hash of their text are taken.
+#: Most labels that the model is fitted on; of more, those with the smallest hash of their id are taken.
 FIT_TEXTS = 8_000
 #: A feature gets a weight if it occurs in so many texts of the sample, ...
 MIN_TEXTS = 5
@@ -125,12 +125,17 @@ def fit(texts: list[bytes], labels: np.ndarray) -> SentenceModel:
     return SentenceModel(float(params[-1]), {f: float(params[i]) for f, i in column.items()})
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> SentenceModel:
-    """Fit on at most ``FIT_TEXTS`` labelled rows; rows without a label are ignored."""
-    rows = labelled.where(F.col(label_col).isNotNull()).select(
-        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("raw"), F.col(label_col).cast("int").alias("label"))
-    sample = rows.orderBy(F.xxhash64("raw"), "label").limit(FIT_TEXTS).toPandas()
-    return fit([bytes(x) for x in sample["raw"]], sample["label"].to_numpy())
+def train(texts: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "toxic") -> SentenceModel:
+    """Fit on at most ``FIT_TEXTS`` of the ``labels`` (id, label), chosen by a hash of their ids.
+
+    Null labels and labels without a text are ignored.
+    """
+    sample = (labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("_label"))
+              .orderBy(F.xxhash64(id_col), id_col).limit(FIT_TEXTS))
+    rows = texts.select(id_col, F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("_raw"))
+    fitted = rows.join(F.broadcast(sample), id_col).select("_raw", "_label").toPandas()
+    return fit([bytes(x) for x in fitted["_raw"]], fitted["_label"].to_numpy())
 
 
 def score_text(raw: bytes | None, bias: float, weights: WordWeights) -> tuple[float, list[tuple[int, int, float]]]:

@@ -88,7 +88,7 @@ def test_toxicity_learns_words_from_text_labels(spark):
 
     rows = [(i, text(i % 5 == 0), int(i % 5 == 0)) for i in range(1000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.train(df.where("doc_id < 700"))
+    model = toxicity.train(df, df.where("doc_id < 700"))
     got = toxicity.score(df.where("doc_id >= 700"), model).collect()
     assert np.mean([(r.toxicity.score >= toxicity.THRESHOLD) == bool(r.toxic) for r in got]) > 0.97
     for r in got:
