@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.llm.batches import small_batches
+from marketflow.operators.graph import connected_components
 from marketflow.session import stored
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
 SIMILARITY = 0.8
-#: Signature places per band; 32 bands of 4 find a pair of similarity 0.8 but for one in ten million.
-BAND_ROWS = 4
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -142,3 +141,53 @@ def edit_sensitivity(texts: DataFrame, id_col: str = "doc_id", text_col: str = "
     return whole.select(
         F.col("doc_id").alias(id_col), "n_chars", "edited_sha256", F.lower(F.hex("fingerprint")).alias("fingerprint"),
         F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose shingle sets have a Jaccard similarity of at least ``SIMILARITY``."""
+
+    @F.pandas_udf("double")
+    def jaccard(one: pd.Series, other: pd.Series) -> pd.Series:
+        sets = ((np.unique(shingle_hashes(x)), np.unique(shingle_hashes(y))) for x, y in zip(one, other))
+        shared = ((len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in sets)
+        return pd.Series([n / (total - n) if total else 1.0 for n, total in shared], dtype=float)
+
+    one = texts.select(F.col("id").alias("a"), F.col("raw").alias("one"))
+    other = texts.select(F.col("id").alias("b"), F.col("raw").alias("other"))
+    return pairs.join(one, "a").join(other, "b").where(jaccard("one", "other") >= SIMILARITY).select("a", "b")
+
+
+def near_duplicate_classes(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, class_id) for each row with an id; the class is the smallest id that similar texts lead to.
+
+    Texts are similar when their five-word shingles have a Jaccard similarity of
+    0.8 or more.  Candidates share a band of their signatures.  Equal texts are
+    compared once.  In each bucket all texts are first compared with the one of
+    smallest id; only those unlike it are compared with the whole bucket, since
+    the others are connected already.  Null texts count as empty, and texts
+    without words are similar to each other.
+    """
+    rows = small_batches(texts).where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("raw"))
+    copies = stored(rows.select("id", F.sha2("raw", 256).alias("content")), "minhash-copies")
+    firsts = copies.groupBy("content").agg(F.min("id").alias("first"))
+    distinct = rows.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+
+    @F.pandas_udf("array<long>")
+    def bands(raw: pd.Series) -> pd.Series:
+        # four two-byte places make one key; 32 such bands miss a similar pair once in ten million
+        return pd.Series([np.frombuffer(signature(r).tobytes(), dtype=np.int64) for r in raw])
+
+    keys = stored(distinct.select("id", F.posexplode(bands("raw")).alias("band", "key")), "minhash-bands")
+    centres = keys.groupBy("band", "key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    members = stored(keys.join(centres, ["band", "key"]).select("band", "key", "a", F.col("id").alias("b")), "minhash-buckets")
+    spokes = members.where("a != b").select("a", "b").distinct()
+    linked = stored(_similar(spokes, distinct), "minhash-links")
+    apart = members.where("a != b").join(linked, ["a", "b"], "left_anti").select("band", "key", F.col("b").alias("x"))
+    rest = (apart.join(members.select("band", "key", F.col("b").alias("y")), ["band", "key"]).where("x != y")
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+            .join(spokes, ["a", "b"], "left_anti"))
+    links = linked.union(_similar(rest, distinct))
+    classes = connected_components(links, "a", "b", node="first").select("first", "component")
+    named = firsts.join(classes, "first", "left").select("content", F.coalesce("component", "first").alias("class_id"))
+    return copies.join(named, "content").select(F.col("id").alias(id_col), "class_id")

@@ -82,3 +82,25 @@ def test_minhash_neighbours_and_likeness(spark):
             assert abs(near - exact) < 0.2
     assert minhash.edit_sensitivity(df.where("false")).count() == 0
     assert minhash.edit_sensitivity(df.where("doc_id = 0")).first().near_next == 1.0
+
+
+def test_minhash_classes_equal_brute_force(spark):
+    rng = random.Random(8)
+    rows = texts_with_copies()
+    base = " ".join(f"v{i}" for i in range(300))
+    drift = base.split()
+    for i in range(12):  # each text is like its neighbours, the last unlike the first
+        drift[i * 20 : i * 20 + 12] = [f"n{i}{j}" for j in range(12)]
+        rows.append((2000 + i, " ".join(drift)))
+    rows += [(3000, base), (3001, base), (3002, rng.choice(rows)[1])]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.class_id for r in minhash.near_duplicate_classes(df).collect()}
+    sets = {i: set(minhash.shingle_hashes((t or "").encode()).tolist()) for i, t in rows}
+    classes = {i: i for i in sets}
+    for _ in range(20):
+        for a in sets:
+            for b in sets:
+                both = sets[a] | sets[b]
+                if not both or len(sets[a] & sets[b]) >= 0.8 * len(both):
+                    classes[a] = min(classes[a], classes[b])
+    assert got == classes
