@@ -1,4 +1,4 @@
-"""MinHash fingerprints of texts, and near-duplicate pairs found through them.
+"""MinHash fingerprints of texts, and near-duplicate classes found through them.
 
 A signature holds, for each of 128 universal hash functions, the smallest value
 over the text's five-word shingles.  The share of equal places in two signatures
@@ -23,6 +23,8 @@ from marketflow.session import stored
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
 SIMILARITY = 0.8
+#: Texts compared with one centre text in a single task.
+BLOCK_PAIRS = 256
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -143,51 +145,75 @@ def edit_sensitivity(texts: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose shingle sets have a Jaccard similarity of at least ``SIMILARITY``."""
+def _compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The similar pairs (a, b); each centre text is followed by the texts to compare it with."""
+    centre = np.array([], dtype=np.uint64)
+    for frame in frames:
+        pairs = []
+        for a, b, raw in zip(frame["a"], frame["b"], frame["raw"]):
+            hashes = np.unique(shingle_hashes(raw))
+            if a == b:
+                centre = hashes
+                continue
+            shared = len(np.intersect1d(centre, hashes, assume_unique=True))
+            if shared >= SIMILARITY * (len(centre) + len(hashes) - shared):
+                pairs.append((a, b))
+        yield pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+
 
-    @F.pandas_udf("double")
-    def jaccard(one: pd.Series, other: pd.Series) -> pd.Series:
-        sets = ((np.unique(shingle_hashes(x)), np.unique(shingle_hashes(y))) for x, y in zip(one, other))
-        shared = ((len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in sets)
-        return pd.Series([n / (total - n) if total else 1.0 for n, total in shared], dtype=float)
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose shingle sets have a Jaccard similarity of at least ``SIMILARITY``.
 
-    one = texts.select(F.col("id").alias("a"), F.col("raw").alias("one"))
-    other = texts.select(F.col("id").alias("b"), F.col("raw").alias("other"))
-    return pairs.join(one, "a").join(other, "b").where(jaccard("one", "other") >= SIMILARITY).select("a", "b")
+    Texts travel to the task of their ``a`` once, not once for each pair.  An
+    ``a`` with many partners is spread over blocks of about ``BLOCK_PAIRS``.
+    """
+    blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK_PAIRS).alias("blocks"))
+    block = F.pmod(F.xxhash64("b"), F.col("blocks"))
+    placed = stored(pairs.join(blocks, "a").select("a", "b", block.alias("block")), "minhash-candidates")
+    partners = placed.join(texts.withColumnRenamed("id", "b"), "b").select("a", "block", "b", "raw")
+    centres = placed.select("a", "block").distinct().join(texts.withColumnRenamed("id", "a"), "a")
+    both = partners.unionByName(centres.select("a", "block", F.col("a").alias("b"), "raw"))
+    ordered = both.repartition("a", "block").sortWithinPartitions("a", "block", F.col("a") != F.col("b"))
+    return ordered.select("a", "b", "raw").mapInPandas(_compared, "a long, b long")
 
 
 def near_duplicate_classes(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, class_id) for each row with an id; the class is the smallest id that similar texts lead to.
+    """(id, class_id) for each distinct id; the class is the smallest id that similar texts lead to.
 
     Texts are similar when their five-word shingles have a Jaccard similarity of
     0.8 or more.  Candidates share a band of their signatures.  Equal texts are
     compared once.  In each bucket all texts are first compared with the one of
-    smallest id; only those unlike it are compared with the whole bucket, since
-    the others are connected already.  Null texts count as empty, and texts
-    without words are similar to each other.
+    smallest id; only those that no links connect with it yet are compared with
+    the rest of the bucket.  Null texts count as empty, and texts without words
+    are similar to each other.  Rows that repeat an id should repeat its text and
+    count once; rows without an id are left out.
     """
     rows = small_batches(texts).where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("raw"))
-    copies = stored(rows.select("id", F.sha2("raw", 256).alias("content")), "minhash-copies")
-    firsts = copies.groupBy("content").agg(F.min("id").alias("first"))
-    distinct = rows.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+        F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("raw"))
 
     @F.pandas_udf("array<long>")
     def bands(raw: pd.Series) -> pd.Series:
         # four two-byte places make one key; 32 such bands miss a similar pair once in ten million
         return pd.Series([np.frombuffer(signature(r).tobytes(), dtype=np.int64) for r in raw])
 
-    keys = stored(distinct.select("id", F.posexplode(bands("raw")).alias("band", "key")), "minhash-bands")
+    prints = stored(rows.select("id", F.sha2("raw", 256).alias("content"), bands("raw").alias("bands")), "minhash-bands")
+    copies = prints.groupBy("id").agg(F.max(F.struct("content", "bands")).alias("print")).select("id", "print.*")
+    firsts = stored(copies.groupBy("content").agg(F.min(F.struct("id", "bands")).alias("first"))
+                    .select("content", "first.*"), "minhash-distinct")
+    keys = firsts.select("id", F.posexplode("bands").alias("band", "key"))
     centres = keys.groupBy("band", "key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
     members = stored(keys.join(centres, ["band", "key"]).select("band", "key", "a", F.col("id").alias("b")), "minhash-buckets")
     spokes = members.where("a != b").select("a", "b").distinct()
-    linked = stored(_similar(spokes, distinct), "minhash-links")
-    apart = members.where("a != b").join(linked, ["a", "b"], "left_anti").select("band", "key", F.col("b").alias("x"))
-    rest = (apart.join(members.select("band", "key", F.col("b").alias("y")), ["band", "key"]).where("x != y")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    linked = stored(_similar(spokes, rows), "minhash-links")
+
+    joined = connected_components(linked, "a", "b", node="b").select("b", "component")
+    known = stored(members.join(joined, "b", "left").withColumn("component", F.coalesce("component", "b")), "minhash-known")
+    centre = known.where("a = b").select("band", "key", F.col("component").alias("main"))
+    apart = (known.join(centre, ["band", "key"]).where("component != main")
+             .select("band", "key", F.col("b").alias("x"), F.col("component").alias("group")))
+    rest = (apart.join(known.where("a != b"), ["band", "key"]).where("group != component")
+            .select(F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b")).distinct()
             .join(spokes, ["a", "b"], "left_anti"))
-    links = linked.union(_similar(rest, distinct))
-    classes = connected_components(links, "a", "b", node="first").select("first", "component")
-    named = firsts.join(classes, "first", "left").select("content", F.coalesce("component", "first").alias("class_id"))
+    classes = connected_components(linked.union(_similar(rest, rows)), "a", "b", node="id").select("id", "component")
+    named = firsts.join(classes, "id", "left").select("content", F.coalesce("component", "id").alias("class_id"))
     return copies.join(named, "content").select(F.col("id").alias(id_col), "class_id")
