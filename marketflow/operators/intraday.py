@@ -29,8 +29,7 @@ def void_polls(responses: DataFrame) -> DataFrame:
 
 def kept_responses(responses: DataFrame) -> DataFrame:
     """Responses of polls in which every call succeeded (a 200 note doesn't void)."""
-    u = unique_responses(responses)
-    return u.join(void_polls(u), "poll_id", "left_anti")
+    return unique_responses(responses).join(void_polls(responses), "poll_id", "left_anti")
 
 
 def poll_bars(responses: DataFrame) -> DataFrame:
@@ -40,14 +39,15 @@ def poll_bars(responses: DataFrame) -> DataFrame:
 
 def poll_health(responses: DataFrame) -> DataFrame:
     """Per poll: calls, failures, notes, void flag and time span."""
-    u = unique_responses(responses)
     header_first = F.col("body").rlike("^" + BAR_HEADER + "(\\r?\\n|$)")
     noted = (F.col("status") == 200) & (F.col("body").isNull() | ~header_first)
+    # bodies are judged where they are read, so that only the flag is shuffled
+    u = unique_responses(responses.select("request_id", "poll_id", "polled_at", "status", noted.alias("noted")))
     span = (F.unix_micros(F.max("polled_at")) - F.unix_micros(F.min("polled_at"))) / F.lit(1e6)
     return (u.groupBy("poll_id").agg(
         F.count("*").alias("responses"),
         F.count_if(~F.col("status").eqNullSafe(200)).alias("failed"),
-        F.count_if(noted).alias("noted"),
+        F.count_if("noted").alias("noted"),
         F.min("polled_at").alias("first_at"),
         F.max("polled_at").alias("last_at"),
         span.cast("double").alias("span_seconds"))

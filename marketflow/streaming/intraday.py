@@ -23,12 +23,16 @@ from marketflow.operators.bars import BAR_CELLS, INTRADAY, body_lines, read_bar_
 from marketflow.operators.intraday import first_bars, kept_responses
 
 POLL_BAR_COLUMNS = ["poll_id", "ticker", *BAR_CELLS]
+#: Spark's error conditions for a folder that is missing or holds no files yet.
+NOTHING_LANDED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def _landed_keys(spark, path: str, before_batch: int, lo, hi) -> DataFrame | None:
     try:
         landed = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_LANDED:
+            raise
         return None
     return (landed.where((F.col("batch_id") < before_batch)
                          & F.col("timestamp").between(lo, hi))

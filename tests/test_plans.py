@@ -58,3 +58,9 @@ def test_news_bodies_are_parsed_before_any_exchange(spark, sf001):
     plan = parse_news_sentiment(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     above_copies = plan.split("Aggregate", 1)[1].splitlines()[0]
     assert not re.search(r"\bbody#", above_copies)
+
+
+def test_poll_health_shuffles_no_bodies(spark, sf001):
+    text = plan(Q.poll_health_report(spark, sf001))
+    exchanged = text.split("Exchange hashpartitioning(request_id", 1)[1].splitlines()[1]
+    assert "Aggregate" in exchanged and "body#" not in exchanged
