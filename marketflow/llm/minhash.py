@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.llm.batches import small_batches
@@ -23,8 +23,15 @@ from marketflow.session import stored
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
 SIMILARITY = 0.8
+#: A band is five places of a signature; 25 bands miss a pair of similarity 0.8 once in 20,000 times.
+BAND_PLACES = 5
 #: Texts compared with one centre text in a single task.
 BLOCK_PAIRS = 256
+#: Texts, and characters, in one of the two blocks that a task compares with each other.
+BLOCK_TEXTS = 512
+BLOCK_CHARS = 8_000_000
+#: Shingles looked at together when blocks are compared.
+SHINGLE_COLUMNS = 4096
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -74,8 +81,8 @@ def _compare(rows: Iterator[tuple[int | None, bytes]]) -> Iterator[tuple]:
             yield _result(previous, current)
         previous = current
     if first:
-        yield first[0], None, None, first[2].tobytes(), None, None, None, first[1], "first"
-        yield previous[0], None, None, previous[2].tobytes(), None, None, None, previous[1], "last"
+        for edge, (doc, raw, _) in (("first", first), ("last", previous)):
+            yield doc, None, None, None, None, None, None, None, raw, edge
 
 
 def _result(this: tuple, following: tuple) -> tuple:
@@ -83,12 +90,12 @@ def _result(this: tuple, following: tuple) -> tuple:
     text, after = (x.decode("utf-8", "surrogateescape") for x in (raw, following[1]))
     changed = edited(text, after).encode("utf-8", "surrogateescape")
     other = signature(changed)
-    return (doc, len(text), hashlib.sha256(changed).hexdigest(), own.tobytes(), other.tobytes(),
-            likeness(own, other), likeness(own, following[2]), None, None)
+    return (doc, len(text), hashlib.sha256(changed).digest(), own.tobytes(), other.tobytes(),
+            likeness(own, other), likeness(own, following[2]), hashlib.sha256(raw).digest(), None, None)
 
 
-FIELDS = ("doc_id long, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
-          "near_edited double, near_next double, raw binary, edge string")
+FIELDS = ("doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
+          "near_edited double, near_next double, text_sha256 binary, raw binary, edge string")
 
 
 def _frames(rows: Iterator[tuple], size: int = 2000) -> Iterator[pd.DataFrame]:
@@ -108,8 +115,8 @@ def edit_sensitivity(texts: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     The edit replaces the last half of the text by the start of the next text,
     in descending order of id; the first text follows the last.  Returns id,
-    n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and
-    near_next, one row for each row of ``texts``.  Null texts count as empty,
+    n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
+    near_next and text_sha256, one row for each row of ``texts``.  Null texts count as empty,
     rows that repeat an id follow each other, rows without an id come last, and
     a single text follows itself.
 
@@ -141,8 +148,12 @@ def edit_sensitivity(texts: DataFrame, id_col: str = "doc_id", text_col: str = "
     closed = last.join(first, "next").select("doc_id", "raw", "next_raw").mapInPandas(seams, FIELDS)
     whole = done.where("edge IS NULL").drop("part").unionByName(closed)
     return whole.select(
-        F.col("doc_id").alias(id_col), "n_chars", "edited_sha256", F.lower(F.hex("fingerprint")).alias("fingerprint"),
-        F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next")
+        F.col("doc_id").alias(id_col), "n_chars", _digits("edited_sha256"), _digits("fingerprint"),
+        _digits("edited_fingerprint"), "near_edited", "near_next", _digits("text_sha256"))
+
+
+def _digits(name: str) -> Column:
+    return F.lower(F.hex(name)).alias(name)
 
 
 def _compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -177,43 +188,114 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return ordered.select("a", "b", "raw").mapInPandas(_compared, "a long, b long")
 
 
-def near_duplicate_classes(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _links(ids: np.ndarray, groups: np.ndarray, hashes: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Pairs of similar texts that join all groups which similar texts lead to; fewer pairs than texts.
+
+    Shared shingles are counted for all pairs at once, as the product of the
+    text-by-shingle matrix with itself, some thousand shingles at a time.
+    """
+    sizes = np.array([len(h) for h in hashes])
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    _, code, count = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    owner, code = owner[count[code] > 1], code[count[code] > 1]
+    code = np.unique(code, return_inverse=True)[1]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    shared = np.zeros((len(ids), len(ids)))
+    for start in range(0, int(code[-1]) + 1 if len(code) else 0, SHINGLE_COLUMNS):
+        low, high = np.searchsorted(code, [start, start + SHINGLE_COLUMNS])
+        holds = np.zeros((len(ids), SHINGLE_COLUMNS), dtype=np.float32)
+        holds[owner[low:high], code[low:high] - start] = 1
+        shared += holds @ holds.T
+    similar = shared >= SIMILARITY * (sizes[:, None] + sizes[None, :] - shared)
+    label, links = groups.copy(), []
+    for x in range(1, len(ids)):
+        near = np.flatnonzero(similar[x, :x] & (label[:x] != label[x]))
+        if len(near):
+            met, first = np.unique(label[near], return_index=True)
+            links += [(int(ids[near[f]]), int(ids[x])) for f in first]
+            label[np.isin(label, met)] = label[x]
+    return links
+
+
+def _links_of_blocks(frame: pd.DataFrame) -> pd.DataFrame:
+    hashes = [np.unique(shingle_hashes(raw)) for raw in frame["raw"]]
+    links = _links(frame["b"].to_numpy(), frame["component"].to_numpy(), hashes)
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _similar_within(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) that link the components which similar texts of one bucket belong to.
+
+    ``members`` holds bucket, b, n_chars and component.  A bucket is cut into
+    blocks of bounded size, and each task compares two blocks, so rows grow with
+    the number of blocks and not with the number of pairs.  Buckets with the
+    same members are compared once.
+    """
+    size = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_chars") / BLOCK_CHARS))
+    mixed = (members.groupBy("bucket")
+             .agg(size.alias("blocks"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("b")).alias("digest"),
+                  F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").groupBy("n", "digest").agg(F.min(F.struct("bucket", "blocks")).alias("one"))
+             .select("one.*"))
+    block = F.pmod(F.xxhash64("b"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != F.col("block")) | (F.col("blocks") == 1))
+    placed = (members.join(mixed, "bucket").withColumn("block", block).withColumn("other", F.explode(others))
+              .select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "b", "component"))
+    placed = stored(placed, "minhash-blocks")
+    return (placed.join(texts.withColumnRenamed("id", "b"), "b").groupBy("bucket", "i", "j")
+            .applyInPandas(_links_of_blocks, "a long, b long"))
+
+
+def fingerprints(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Id, n_chars, fingerprint and text_sha256 of each text, as ``edit_sensitivity`` gives them."""
+
+    @F.pandas_udf("binary")
+    def prints(raw: pd.Series) -> pd.Series:
+        return pd.Series([signature(r).tobytes() for r in raw])
+
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = small_batches(texts).select(F.col(id_col), F.char_length(text).cast("long").alias("n_chars"),
+                                       prints(text.cast("binary")).alias("fingerprint"),
+                                       F.sha2(text.cast("binary"), 256).alias("text_sha256"))
+    return rows.withColumn("fingerprint", _digits("fingerprint"))
+
+
+def near_duplicate_classes(texts: DataFrame, prints: DataFrame | None = None,
+                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, class_id) for each distinct id; the class is the smallest id that similar texts lead to.
 
     Texts are similar when their five-word shingles have a Jaccard similarity of
-    0.8 or more.  Candidates share a band of their signatures.  Equal texts are
+    0.8 or more.  Candidates share a band of their signatures, which ``prints``
+    holds if they were computed before (see ``fingerprints``).  Equal texts are
     compared once.  In each bucket all texts are first compared with the one of
-    smallest id; only those that no links connect with it yet are compared with
-    the rest of the bucket.  Null texts count as empty, and texts without words
-    are similar to each other.  Rows that repeat an id should repeat its text and
-    count once; rows without an id are left out.
+    smallest id; buckets whose texts are not all linked by then are compared in
+    blocks.  Null texts count as empty, and texts without words are similar to
+    each other.  Rows that repeat an id should repeat its text and count once;
+    an id with different texts takes the smallest of their classes.  Rows without
+    an id are left out.
     """
     rows = small_batches(texts).where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("raw"))
-
-    @F.pandas_udf("array<long>")
-    def bands(raw: pd.Series) -> pd.Series:
-        # four two-byte places make one key; 32 such bands miss a similar pair once in ten million
-        return pd.Series([np.frombuffer(signature(r).tobytes(), dtype=np.int64) for r in raw])
-
-    prints = stored(rows.select("id", F.sha2("raw", 256).alias("content"), bands("raw").alias("bands")), "minhash-bands")
-    copies = prints.groupBy("id").agg(F.max(F.struct("content", "bands")).alias("print")).select("id", "print.*")
-    firsts = stored(copies.groupBy("content").agg(F.min(F.struct("id", "bands")).alias("first"))
-                    .select("content", "first.*"), "minhash-distinct")
-    keys = firsts.select("id", F.posexplode("bands").alias("band", "key"))
-    centres = keys.groupBy("band", "key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    members = stored(keys.join(centres, ["band", "key"]).select("band", "key", "a", F.col("id").alias("b")), "minhash-buckets")
-    spokes = members.where("a != b").select("a", "b").distinct()
-    linked = stored(_similar(spokes, rows), "minhash-links")
+    if prints is None:
+        prints = stored(fingerprints(texts, id_col, text_col), "minhash-prints")
+    prints = prints.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("long").alias("id"), "n_chars", "fingerprint", F.unhex("text_sha256").alias("content"))
+
+    firsts = stored(prints.groupBy("content").agg(F.min("id").alias("id")), "minhash-distinct")
+    digits = 4 * BAND_PLACES
+    bands = F.array(*[F.xxhash64(F.lit(k), F.substring("fingerprint", k * digits + 1, digits))
+                      for k in range(PERMUTATIONS // BAND_PLACES)])
+    keys = (prints.join(firsts, ["content", "id"], "left_semi")
+            .select(F.col("id").alias("b"), "n_chars", F.explode(bands).alias("bucket")))
+    centres = keys.groupBy("bucket").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a != last")
+    centres = stored(centres.select("bucket", "a"), "minhash-centres")
+    members = stored(keys.join(centres, "bucket").where("a != b"), "minhash-buckets")
+    linked = stored(_similar(members.select("a", "b").distinct(), rows), "minhash-links")
 
     joined = connected_components(linked, "a", "b", node="b").select("b", "component")
-    known = stored(members.join(joined, "b", "left").withColumn("component", F.coalesce("component", "b")), "minhash-known")
-    centre = known.where("a = b").select("band", "key", F.col("component").alias("main"))
-    apart = (known.join(centre, ["band", "key"]).where("component != main")
-             .select("band", "key", F.col("b").alias("x"), F.col("component").alias("group")))
-    rest = (apart.join(known.where("a != b"), ["band", "key"]).where("group != component")
-            .select(F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b")).distinct()
-            .join(spokes, ["a", "b"], "left_anti"))
-    classes = connected_components(linked.union(_similar(rest, rows)), "a", "b", node="id").select("id", "component")
+    known = members.join(joined, "b", "left").withColumn("component", F.coalesce("component", "b"))
+    known = stored(known.select("bucket", "b", "n_chars", "component"), "minhash-known")
+    classes = connected_components(linked.union(_similar_within(known, rows)), "a", "b", node="id")
     named = firsts.join(classes, "id", "left").select("content", F.coalesce("component", "id").alias("class_id"))
-    return copies.join(named, "content").select(F.col("id").alias(id_col), "class_id")
+    return prints.join(named, "content").groupBy(F.col("id").alias(id_col)).agg(F.min("class_id").alias("class_id"))

@@ -98,4 +98,5 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def minhash_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """MinHash fingerprint of every document and of an edited version of it, and its near-duplicate class."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    return minhash.edit_sensitivity(docs).join(minhash.near_duplicate_classes(docs), "doc_id", "left")
+    prints = minhash.edit_sensitivity(docs)
+    return prints.join(minhash.near_duplicate_classes(docs, prints), "doc_id", "left")

@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pytest
 import xxhash
 
 from marketflow.llm import minhash, simhash
@@ -84,7 +85,9 @@ def test_minhash_neighbours_and_likeness(spark):
     assert minhash.edit_sensitivity(df.where("doc_id = 0")).first().near_next == 1.0
 
 
-def test_minhash_classes_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [minhash.BLOCK_TEXTS, 3])
+def test_minhash_classes_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK_TEXTS", block)
     rng = random.Random(8)
     rows = texts_with_copies()
     base = " ".join(f"v{i}" for i in range(300))
@@ -92,15 +95,21 @@ def test_minhash_classes_equal_brute_force(spark):
     for i in range(12):  # each text is like its neighbours, the last unlike the first
         drift[i * 20 : i * 20 + 12] = [f"n{i}{j}" for j in range(12)]
         rows.append((2000 + i, " ".join(drift)))
+    for i in range(60):  # many texts share buckets; some are similar to few others or none
+        words = base.split()
+        for j in rng.sample(range(300), i // 4):
+            words[j] = f"m{rng.randrange(3)}{j}"
+        rows.append((2100 + i, " ".join(words)))
     rows += [(3000, base), (3001, base), (3002, rng.choice(rows)[1])]
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     got = {r.doc_id: r.class_id for r in minhash.near_duplicate_classes(df).collect()}
     sets = {i: set(minhash.shingle_hashes((t or "").encode()).tolist()) for i, t in rows}
+    alike = lambda a, b: len(a & b) >= 0.8 * len(a | b)
+    links = [(a, b) for a in sets for b in sets if a < b and alike(sets[a], sets[b])]
     classes = {i: i for i in sets}
-    for _ in range(20):
-        for a in sets:
-            for b in sets:
-                both = sets[a] | sets[b]
-                if not both or len(sets[a] & sets[b]) >= 0.8 * len(both):
-                    classes[a] = min(classes[a], classes[b])
+    for _ in sets:
+        for a, b in links:
+            classes[a] = classes[b] = min(classes[a], classes[b])
     assert got == classes
+    prints = minhash.edit_sensitivity(df)
+    assert {r.doc_id: r.class_id for r in minhash.near_duplicate_classes(df, prints).collect()} == classes
