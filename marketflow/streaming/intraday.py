@@ -1,16 +1,19 @@
 """Minute-poll stream: each poll's one-minute bars are appended unless a call of the poll failed.
 
-A poll is one micro-batch's worth of responses (in production one trigger
-fetches every watched ticker; in replay the recorded responses arrive per
-poll).  The void rule needs all calls of a poll together, so each micro-batch
-is handled with ``foreachBatch``: void polls are dropped with an anti join,
-bodies are parsed, bars land in the batch's own folder and rejected lines in
-a quarantine folder.  Both folders are overwritten when a batch is replayed,
-so a restart never writes a poll twice.
+Each micro-batch is handled with ``foreachBatch``: void polls are dropped with
+an anti join, bodies are parsed, bars land in the batch's own folder and
+rejected lines in a quarantine folder.  The folders are overwritten when a
+batch is replayed, so a restart never writes a poll twice.
+
+The calls of a poll can arrive in several micro-batches.  Every batch therefore
+logs its calls (request_id, poll_id, status) beside the bars, in
+``<path>_calls``.  A request logged by an earlier batch is not landed again, and
+a poll with a failed call in the log is void: later batches skip it, and
+``read_poll_bars`` leaves out what had landed before the failure arrived.
 
 With ``dedupe`` a bar already landed by an earlier batch, or earlier in the
 same batch, is not appended again; the landed table itself is the record of
-seen bars, so it survives restarts.
+seen bars, so it survives restarts.  Bars of void polls do not count as seen.
 """
 
 from __future__ import annotations
@@ -20,23 +23,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.operators.bars import BAR_CELLS, INTRADAY, body_lines, read_bar_lines
-from marketflow.operators.intraday import first_bars, kept_responses
+from marketflow.operators.intraday import first_bars, unique_responses, void_polls
 
 POLL_BAR_COLUMNS = ["poll_id", "ticker", *BAR_CELLS]
 #: Spark's error conditions for a folder that is missing or holds no files yet.
 NOTHING_LANDED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def _landed_keys(spark, path: str, before_batch: int, lo, hi) -> DataFrame | None:
+def _landed(spark, path: str) -> DataFrame | None:
+    """The rows that batches wrote below ``path``; None before the first one."""
     try:
-        landed = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() not in NOTHING_LANDED:
             raise
         return None
-    return (landed.where((F.col("batch_id") < before_batch)
-                         & F.col("timestamp").between(lo, hi))
-            .select("ticker", "timestamp"))
+
+
+def _without_void_polls(bars: DataFrame, calls: DataFrame | None) -> DataFrame:
+    return bars if calls is None else bars.join(void_polls(calls), "poll_id", "left_anti")
 
 
 def poll_batch_writer(path: str, quarantine: str | None = None, dedupe: bool = False):
@@ -44,7 +49,12 @@ def poll_batch_writer(path: str, quarantine: str | None = None, dedupe: bool = F
 
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = body_lines(kept_responses(batch).where(
+        calls = batch.select("request_id", "poll_id", "status")
+        calls.write.mode("overwrite").parquet(f"{path}_calls/batch_id={batch_id}")
+        logged = _landed(spark, f"{path}_calls").where(F.col("batch_id") <= batch_id)
+        earlier = logged.where(F.col("batch_id") < batch_id).select("request_id")
+        fresh = _without_void_polls(batch, logged).join(earlier, "request_id", "left_anti")
+        lines = body_lines(unique_responses(fresh).where(
             (F.col("status") == 200) & F.col("body").isNotNull()), ["request_id", "poll_id", "ticker"])
         read = read_bar_lines(lines, INTRADAY).persist()
         try:
@@ -53,9 +63,11 @@ def poll_batch_writer(path: str, quarantine: str | None = None, dedupe: bool = F
                 bars = first_bars(bars).select(*POLL_BAR_COLUMNS)
                 span = bars.agg(F.min("timestamp"), F.max("timestamp")).first()
                 if span[0] is not None:
-                    seen = _landed_keys(spark, path, batch_id, span[0], span[1])
+                    seen = _landed(spark, path)
                     if seen is not None:
-                        bars = bars.join(seen, ["ticker", "timestamp"], "left_anti")
+                        seen = seen.where((F.col("batch_id") < batch_id) & F.col("timestamp").between(*span))
+                        bars = bars.join(_without_void_polls(seen, logged).select("ticker", "timestamp"),
+                                         ["ticker", "timestamp"], "left_anti")
             bars.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
             if quarantine:
                 (read.where(~F.col("valid"))
@@ -80,5 +92,5 @@ def start_intraday_poll_stream(responses: DataFrame, path: str, checkpoint: str,
 
 
 def read_poll_bars(spark, path: str) -> DataFrame:
-    """Landed minute-poll bars (all batches)."""
-    return spark.read.parquet(path).select(*POLL_BAR_COLUMNS)
+    """Landed minute-poll bars of all batches, without polls of which a call failed."""
+    return _without_void_polls(spark.read.parquet(path), _landed(spark, f"{path}_calls")).select(*POLL_BAR_COLUMNS)

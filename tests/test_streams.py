@@ -64,6 +64,23 @@ def test_poll_stream_equals_batch_and_dedupe_keeps_first(spark, sf001, scratch):
     assert bag(run(True, scratch + "/dedupe"), cols) == bag(I.first_bars(batch), cols)
 
 
+@pytest.mark.parametrize("dedupe", [False, True])
+def test_polls_cut_over_batches_land_whole_or_not_at_all(spark, scratch, dedupe):
+    # made-up responses: poll 1 fails in the second batch, poll 2 repeats a request in the third
+    body = "timestamp,open,high,low,close,volume\n2026-03-12 09:3{}:00,1,2,0.5,1.5,10\n"
+    batches = [[(1, 1, "AAA", 200, body.format(1)), (2, 1, "BBB", 200, body.format(1))],
+               [(3, 1, "CCC", 503, None), (4, 2, "AAA", 200, body.format(1))],
+               [(4, 2, "AAA", 200, body.format(1)), (5, 2, "BBB", 200, body.format(2)), (6, 3, "AAA", None, None)],
+               [(7, 3, "BBB", 200, body.format(3))]]
+    schema = "request_id bigint, poll_id bigint, ticker string, status int, body string"
+    for batch in batches:
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(scratch + "/polls")
+        stream = spark.readStream.schema(schema).parquet(scratch + "/polls")
+        run_to_end(start_intraday_poll_stream(stream, scratch + "/out", scratch + "/cp", dedupe=dedupe))
+    landed = sorted((r.poll_id, r.ticker, r.timestamp.minute) for r in read_poll_bars(spark, scratch + "/out").collect())
+    assert landed == [(2, "AAA", 31), (2, "BBB", 32)]
+
+
 def test_update_and_complete_store_the_same_aggregate(spark, sf001, scratch):
     msgs = read_message_stream(spark, stream_path(sf001, "ticker_messages"))
     agg = msgs.groupBy("partition").agg(F.count("*").alias("n"))
