@@ -26,6 +26,8 @@ from marketflow.operators.bars import BAR_CELLS, INTRADAY, body_lines, read_bar_
 from marketflow.operators.intraday import first_bars, unique_responses, void_polls
 
 POLL_BAR_COLUMNS = ["poll_id", "ticker", *BAR_CELLS]
+POLL_BAR_SCHEMA = ("poll_id bigint, ticker string, timestamp timestamp_ntz, open decimal(18,4), high decimal(18,4), "
+                   "low decimal(18,4), close decimal(18,4), volume bigint")
 #: Spark's error conditions for a folder that is missing or holds no files yet.
 NOTHING_LANDED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -92,5 +94,8 @@ def start_intraday_poll_stream(responses: DataFrame, path: str, checkpoint: str,
 
 
 def read_poll_bars(spark, path: str) -> DataFrame:
-    """Landed minute-poll bars of all batches, without polls of which a call failed."""
-    return _without_void_polls(spark.read.parquet(path), _landed(spark, f"{path}_calls")).select(*POLL_BAR_COLUMNS)
+    """Landed minute-poll bars of all batches, without polls of which a call failed; no rows before the first batch."""
+    bars = _landed(spark, path)
+    if bars is None:
+        return spark.createDataFrame([], POLL_BAR_SCHEMA)
+    return _without_void_polls(bars, _landed(spark, f"{path}_calls")).select(*POLL_BAR_COLUMNS)

@@ -81,6 +81,10 @@ def test_polls_cut_over_batches_land_whole_or_not_at_all(spark, scratch, dedupe)
     assert landed == [(2, "AAA", 31), (2, "BBB", 32)]
 
 
+def test_no_poll_bars_before_the_first_batch(spark, scratch):
+    assert read_poll_bars(spark, scratch + "/none").count() == 0
+
+
 def test_update_and_complete_store_the_same_aggregate(spark, sf001, scratch):
     msgs = read_message_stream(spark, stream_path(sf001, "ticker_messages"))
     agg = msgs.groupBy("partition").agg(F.count("*").alias("n"))
