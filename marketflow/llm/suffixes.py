@@ -11,8 +11,8 @@ bytes.  Instead the work is dealt out so that equal strings always meet: each
 100-byte string has an anchor, the smallest hash of its 16-byte substrings, and
 goes with its neighbours of equal anchor (a fragment) to the task that owns the
 anchor.  Fragments travel as hashes first.  Of equal fragments all but the first
-are repeats.  Only where different fragments share an anchor is their text
-fetched and sorted.
+are repeats.  Text is fetched and sorted only where different fragments share an
+anchor, or where a fragment holds its anchor twice and so may repeat in itself.
 """
 
 from __future__ import annotations
@@ -109,8 +109,11 @@ def repeated_starts(text: np.ndarray, valid: np.ndarray, age: np.ndarray) -> np.
     return repeated
 
 
-def fragments(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, content hash, start and number of 100-byte strings of each fragment of a text."""
+def fragments(raw: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Anchor, content hash, start and number of 100-byte strings of each fragment of a text.
+
+    The last array tells which fragments may hold a string twice.
+    """
     n = len(raw)
     powers = np.full(n + 1, _BASE, dtype=np.uint64)
     undo = np.full(n + 1, _INVERSE, dtype=np.uint64)
@@ -120,6 +123,7 @@ def fragments(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     least = (sums[GRAM:] - sums[:-GRAM]) * undo[: n - GRAM + 1]
     least = (least ^ (least >> np.uint64(32))) * np.uint64(_BASE)
     least ^= least >> np.uint64(29)
+    grams = least
     width, wide = 1, MATCH - GRAM + 1
     while width < wide:
         step = min(width, wide - width)
@@ -128,12 +132,23 @@ def fragments(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
     counts = np.diff(np.append(starts, len(least)))
     content = (sums[starts + counts + MATCH - 1] - sums[starts]) * undo[starts]
+    anchors = least[starts]
     # smallest hashes are small numbers; multiplied, they spread evenly over tasks
-    return least[starts] * np.uint64(_BASE), content ^ (content >> np.uint64(32)), starts, counts
+    return (anchors * np.uint64(_BASE), content ^ (content >> np.uint64(32)), starts, counts,
+            np.isin(anchors, _recurring(grams, anchors.max(), wide)))
+
+
+def _recurring(grams: np.ndarray, largest: np.uint64, reach: int) -> np.ndarray:
+    """Hashes up to ``largest`` that occur again at most ``reach`` positions later."""
+    places = np.flatnonzero(grams <= largest)
+    order = np.argsort(grams[places], kind="stable")
+    places = places[order]
+    again = (grams[places[1:]] == grams[places[:-1]]) & (np.diff(places) <= reach)
+    return grams[places[1:][again]]
 
 
-#: anchor, content hash, document, start, number of strings
-_KINDS = (np.uint64, np.uint64, np.int64, np.uint32, np.uint32)
+#: anchor, content hash, document, start, number of strings, whether strings may recur inside
+_KINDS = (np.uint64, np.uint64, np.int64, np.uint32, np.uint32, np.bool_)
 
 
 def _pack(arrays: list[np.ndarray]) -> bytes:
@@ -154,7 +169,7 @@ def _unpack(packed: bytes) -> list[np.ndarray]:
 
 def _first_of_equal(found: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """Fragments in order of anchor, content and age, and which is the oldest with its content."""
-    anchor, content, doc, start, _ = found
+    anchor, content, doc, start = found[:4]
     order = np.lexsort((start, doc, content, anchor))
     found = [a[order] for a in found]
     anchor, content = found[:2]
@@ -165,7 +180,7 @@ SPANS = "doc long, start int, strings int, anchor long"
 
 
 def _spans(found: list[np.ndarray], ask: bool) -> pd.DataFrame:
-    anchor, _, doc, start, strings = found
+    anchor, _, doc, start, strings, _ = found
     return pd.DataFrame({"doc": doc, "start": start.astype(np.int32), "strings": strings.astype(np.int32),
                          "anchor": pd.array(anchor.view(np.int64) if ask else [None] * len(doc), dtype="Int64")})
 
@@ -205,8 +220,8 @@ def _compare_hashes(texts: DataFrame, parts: int) -> DataFrame:
             out.append(_spans([a[~oldest] for a in found], ask=False))
             found = [a[oldest] for a in found]
             same = found[0][1:] == found[0][:-1]
-            shared = np.append(same, False) | np.append(False, same)
-            out.append(_spans([a[shared] for a in found], ask=True))
+            unsure = np.append(same, False) | np.append(False, same) | found[5]
+            out.append(_spans([a[unsure] for a in found], ask=True))
         return pd.concat(out)
 
     return (texts.mapInPandas(cut, "part long, repeated boolean, packed binary")
@@ -214,7 +229,7 @@ def _compare_hashes(texts: DataFrame, parts: int) -> DataFrame:
 
 
 def _compare_texts(texts: DataFrame, asked: DataFrame, parts: int) -> DataFrame:
-    """Repeated spans among the fragments of equal anchor."""
+    """Repeated spans within and among the fragments of equal anchor."""
 
     def sort(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc", "start"], ignore_index=True)

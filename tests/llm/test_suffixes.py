@@ -49,6 +49,14 @@ def test_removed_bytes_equal_brute_force(spark, seed):
     assert {k: (*v[:3], bytes(v[3])) for k, v in got.items()} == brute_force(texts)
 
 
+def test_text_that_repeats_only_within_itself(spark):
+    line = "".join(map(chr, range(35, 115)))  # 80 different characters
+    texts = [(1, "a" * 250), (2, "-" * 150), (3, " erwh" * 60), (4, line * 3), (5, "xyz" * 33 + "xy"), (6, "q" * 99)]
+    got = {r.doc_id: tuple(r.repeats) for r in suffixes.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got[1][1] == 249
+    assert {k: (*v[:3], bytes(v[3])) for k, v in got.items()} == brute_force(texts)
+
+
 def test_odd_rows(spark):
     long = " ".join(f"word{i}" for i in range(100))
     rows = [(None, long, 1), (5, long, 2), (5, long, 3), (7, None, 4)]
