@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm.batches import small_batches
@@ -33,6 +33,8 @@ GRAM = 16
 GROUPS = 8
 #: Bytes of text whose fragments are gathered before they are sent.
 SLICE_BYTES = 8_000_000
+#: Marks a text that is the only one with its id.
+ONLY = -1
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -147,8 +149,8 @@ def _recurring(grams: np.ndarray, largest: np.uint64, reach: int) -> np.ndarray:
     return grams[places[1:][again]]
 
 
-#: anchor, content hash, document, start, number of strings, whether strings may recur inside
-_KINDS = (np.uint64, np.uint64, np.int64, np.uint32, np.uint32, np.bool_)
+#: anchor, content hash, document, text of the document, start, number of strings, whether strings may recur inside
+_KINDS = (np.uint64, np.uint64, np.int64, np.int64, np.uint32, np.uint32, np.bool_)
 
 
 def _pack(arrays: list[np.ndarray]) -> bytes:
@@ -169,19 +171,19 @@ def _unpack(packed: bytes) -> list[np.ndarray]:
 
 def _first_of_equal(found: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """Fragments in order of anchor, content and age, and which is the oldest with its content."""
-    anchor, content, doc, start = found[:4]
-    order = np.lexsort((start, doc, content, anchor))
+    anchor, content, doc, nth, start = found[:5]
+    order = np.lexsort((start, *([nth] if (nth != ONLY).any() else []), doc, content, anchor))
     found = [a[order] for a in found]
     anchor, content = found[:2]
     return found, np.append(True, (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1]))[: len(order)]
 
 
-SPANS = "doc long, start int, strings int, anchor long"
+SPANS = "doc long, nth long, start int, strings int, anchor long"
 
 
 def _spans(found: list[np.ndarray], ask: bool) -> pd.DataFrame:
-    anchor, _, doc, start, strings, _ = found
-    return pd.DataFrame({"doc": doc, "start": start.astype(np.int32), "strings": strings.astype(np.int32),
+    anchor, _, doc, nth, start, strings, _ = found
+    return pd.DataFrame({"doc": doc, "nth": nth, "start": start.astype(np.int32), "strings": strings.astype(np.int32),
                          "anchor": pd.array(anchor.view(np.int64) if ask else [None] * len(doc), dtype="Int64")})
 
 
@@ -191,10 +193,10 @@ def _compare_hashes(texts: DataFrame, parts: int) -> DataFrame:
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for frame in frames:
-            for doc, raw in zip(frame["doc"], frame["raw"]):
+            for doc, nth, raw in zip(frame["doc"], frame["nth"], frame["raw"]):
                 if len(raw) >= MATCH:
                     found = fragments(np.frombuffer(raw, np.uint8))
-                    held.append([*found[:2], np.full(len(found[0]), doc), *found[2:]])
+                    held.append([*found[:2], *(np.full(len(found[0]), x) for x in (doc, nth)), *found[2:]])
                     size += len(raw)
                 if size >= SLICE_BYTES:
                     yield deal(held)
@@ -220,7 +222,7 @@ def _compare_hashes(texts: DataFrame, parts: int) -> DataFrame:
             out.append(_spans([a[~oldest] for a in found], ask=False))
             found = [a[oldest] for a in found]
             same = found[0][1:] == found[0][:-1]
-            unsure = np.append(same, False) | np.append(False, same) | found[5]
+            unsure = np.append(same, False) | np.append(False, same) | found[6]
             out.append(_spans([a[unsure] for a in found], ask=True))
         return pd.concat(out)
 
@@ -232,7 +234,7 @@ def _compare_texts(texts: DataFrame, asked: DataFrame, parts: int) -> DataFrame:
     """Repeated spans within and among the fragments of equal anchor."""
 
     def sort(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc", "start"], ignore_index=True)
+        rows = rows.sort_values(["doc", "nth", "start"], ignore_index=True)
         strings = rows["strings"].to_numpy().astype(np.int64)
         begins = np.cumsum([0, *(strings[:-1] + MATCH - 1)])
         text = np.frombuffer(b"".join(rows["piece"]), np.uint8)
@@ -245,17 +247,42 @@ def _compare_texts(texts: DataFrame, asked: DataFrame, parts: int) -> DataFrame:
         sizes = np.diff(np.append(heads, len(owner)))
         heads, sizes = heads[repeated[heads]], sizes[repeated[heads]]
         return pd.DataFrame({"doc": rows["doc"].to_numpy()[owner[heads]],
+                             "nth": rows["nth"].to_numpy()[owner[heads]],
                              "start": rows["start"].to_numpy()[owner[heads]] + within[heads],
                              "strings": sizes, "anchor": pd.array([None] * len(heads), dtype="Int64")})
 
-    wanted = asked.groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("wanted"))
+    wanted = asked.groupBy("doc", "nth").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("wanted"))
     pieces = F.transform("wanted", lambda w: F.struct(
         w["anchor"].alias("anchor"), w["start"].alias("start"), w["strings"].alias("strings"),
         F.substring("raw", w["start"] + 1, w["strings"] + MATCH - 1).alias("piece")))
-    cut = texts.join(wanted, "doc").select("doc", pieces.alias("pieces")).select("doc", F.inline("pieces"))
+    cut = texts.join(wanted, ["doc", "nth"]).select("doc", "nth", pieces.alias("pieces")).select("doc", "nth", F.inline("pieces"))
     return (cut.groupBy(F.pmod("anchor", F.lit(parts * GROUPS)).alias("part")).applyInPandas(sort, SPANS))
 
 
+def _numbered(texts: DataFrame, doc: Column, raw: Column) -> tuple[DataFrame, DataFrame]:
+    """``texts`` with ``_doc`` and ``_nth``, which name a text and order it, and each text once (doc, nth, raw).
+
+    Texts that share an id are told apart by their hash, made negative.  Rows
+    without an id are numbered from 0, behind a greatest possible id.
+    """
+    texts = texts.withColumn("_doc", doc)
+    again = stored(texts.groupBy("_doc").count().where("count > 1 OR _doc IS NULL").select("_doc"), "repeat-ids")
+    plain = [F.col("_doc").alias("doc"), F.col("_nth").alias("nth"), raw.alias("raw")]
+    if again.isEmpty():
+        texts = texts.withColumn("_nth", F.lit(ONLY))
+        return texts, texts.select(*plain)
+    again = again.where("_doc IS NOT NULL").withColumn("_again", F.lit(True))
+    named = texts.where("_doc IS NOT NULL").join(again, "_doc", "left")
+    named = named.withColumn("_nth", F.when(F.col("_again"), F.xxhash64(raw).bitwiseOR(F.lit(-2**63))).otherwise(F.lit(ONLY)))
+    # written once, since the numbers depend on how rows are read
+    unnamed = stored(texts.where("_doc IS NULL").withColumn("_doc", F.lit(2**63 - 1))
+                     .withColumn("_nth", F.monotonically_increasing_id()), "repeat-unnamed")
+    once = (named.where("_again IS NULL").select(*plain)
+            .union(named.where("_again").select(*plain).dropDuplicates(["doc", "nth"]))
+            .union(unnamed.select(*plain)))
+    return named.drop("_again").unionByName(unnamed), once
+
+
 def remove_repeats(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    whole_characters: bool = False) -> DataFrame:
     """``texts`` with ``repeats`` appended: n_bytes, n_removed, n_spans and ``kept``, the remaining bytes.
@@ -264,17 +291,17 @@ def remove_repeats(texts: DataFrame, id_col: str = "doc_id", text_col: str = "te
     dropped from ``kept``.
 
     Strings are judged on the texts as given, not on what is left of them.
-    Null texts count as empty.  Rows that repeat an id count as one text and get
-    the same result; rows without an id come after all others.  Other columns
+    Null texts count as empty.  Rows that repeat both id and text count as one
+    text and get the same result.  Different texts of one id are texts of their
+    own, and so is each row without an id; those come after all others.  Other columns
     pass through, and a column ``repeats`` is replaced.
     """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    doc = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("doc")
-    raw = F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("raw")
-    narrow = small_batches(texts).select(doc, raw)
+    raw = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    texts, narrow = _numbered(small_batches(texts).drop("repeats"), F.col(id_col).cast("long"), raw)
     spans = stored(_compare_hashes(narrow, parts), "repeat-hashes")
     more = stored(_compare_texts(narrow, spans.where("anchor IS NOT NULL"), parts), "repeat-texts")
-    found = (spans.where("anchor IS NULL").union(more).groupBy("doc")
+    found = (spans.where("anchor IS NULL").union(more).groupBy(F.col("doc").alias("_doc"), F.col("nth").alias("_nth"))
              .agg(F.collect_list("start").alias("starts"), F.collect_list("strings").alias("strings")))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
@@ -284,8 +311,8 @@ def remove_repeats(texts: DataFrame, id_col: str = "doc_id", text_col: str = "te
             done["kept"] = [k.decode("utf-8", "ignore").encode() if n else k for k, n in zip(done["kept"], done["n_removed"])]
         return done
 
-    joined = texts.drop("repeats").withColumn("doc", doc).join(found, "doc", "left")
-    return joined.withColumn("repeats", cut(raw, "starts", "strings")).drop("doc", "starts", "strings")
+    joined = texts.join(found, ["_doc", "_nth"], "left")
+    return joined.withColumn("repeats", cut(raw, "starts", "strings")).drop("_doc", "_nth", "starts", "strings")
 
 
 def _cut(raw: bytes, starts: np.ndarray | None, strings: np.ndarray | None) -> tuple[int, int, int, bytes]:

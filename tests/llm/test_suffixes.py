@@ -65,3 +65,19 @@ def test_odd_rows(spark):
     removed = [r.n_removed for r in got if r.doc_id == 5]
     assert len(got) == 4 and removed[0] == removed[1]
     assert suffixes.remove_repeats(df.where("false")).count() == 0
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(100)) for name in ("red", "green", "blue"))
+    rows = [(5, first), (5, first), (6, second), (6, "x" + second), (None, third), (None, third), (None, first + third), (2**63 - 1, third[5:])]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [(r.doc_id, r.text, r.repeats.n_removed) for r in suffixes.remove_repeats(df).collect()]
+    assert [n for _, text, n in got if text == first] == [0, 0]
+    assert sorted(n for doc, _, n in got if doc == 6) == [0, len(second)]
+    assert [n for doc, _, n in got if doc == 2**63 - 1] == [0]
+    # the start of one row without an id is new, all else stands in other rows
+    unnamed = sorted((len(text), n) for doc, text, n in got if doc is None)
+    assert len(unnamed) == 3 and unnamed[2][1] >= len(first + third) - 5
+    assert sum(n == len(third) for _, n in unnamed[:2]) >= 1
+    alone = spark.createDataFrame([(None, first), (None, second), (None, third)], "doc_id long, text string")
+    assert [r.repeats.n_removed for r in suffixes.remove_repeats(alone).collect()] == [0, 0, 0]
