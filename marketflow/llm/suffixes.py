@@ -13,11 +13,15 @@ goes with its neighbours of equal anchor (a fragment) to the task that owns the
 anchor.  Fragments travel as hashes first.  Of equal fragments all but the first
 are repeats.  Text is fetched and sorted only where different fragments share an
 anchor, or where a fragment holds its anchor twice and so may repeat in itself.
+
+An anchor inside a very common passage has a different fragment at each edge of
+each copy.  Such crowded anchors would outgrow a task, so their fragments are
+taken apart: every 100-byte string is dealt out by its own hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,14 +35,17 @@ MATCH = 100
 GRAM = 16
 #: Groups of anchors per partition whose texts are sorted together; more groups take less memory each.
 GROUPS = 8
-#: Bytes of text whose fragments are gathered before they are sent.
-SLICE_BYTES = 8_000_000
+#: Fragments gathered before they are sent.
+SLICE = 180_000
+#: Different fragments of one anchor in a slice, and bytes of them in all, from which the anchor is crowded.
+SLICE_CROWD = 64
+CROWD_BYTES = 1_000_000
 #: Marks a text that is the only one with its id.
 ONLY = -1
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
-_BYTES = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64)
+_BYTES, _OTHER_BYTES = np.random.default_rng(11).integers(0, 2**63, (2, 256), dtype=np.uint64)
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -111,16 +118,19 @@ def repeated_starts(text: np.ndarray, valid: np.ndarray, age: np.ndarray) -> np.
     return repeated
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n + 1, base, dtype=np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
 def fragments(raw: np.ndarray) -> tuple[np.ndarray, ...]:
     """Anchor, content hash, start and number of 100-byte strings of each fragment of a text.
 
     The last array tells which fragments may hold a string twice.
     """
     n = len(raw)
-    powers = np.full(n + 1, _BASE, dtype=np.uint64)
-    undo = np.full(n + 1, _INVERSE, dtype=np.uint64)
-    powers[0] = undo[0] = 1
-    powers, undo = np.multiply.accumulate(powers), np.multiply.accumulate(undo)
+    powers, undo = _powers(_BASE, n), _powers(_INVERSE, n)
     sums = np.append(np.uint64(0), np.cumsum(_BYTES[raw] * powers[:n]))
     least = (sums[GRAM:] - sums[:-GRAM]) * undo[: n - GRAM + 1]
     least = (least ^ (least >> np.uint64(32))) * np.uint64(_BASE)
@@ -137,7 +147,20 @@ def fragments(raw: np.ndarray) -> tuple[np.ndarray, ...]:
     anchors = least[starts]
     # smallest hashes are small numbers; multiplied, they spread evenly over tasks
     return (anchors * np.uint64(_BASE), content ^ (content >> np.uint64(32)), starts, counts,
-            np.isin(anchors, _recurring(grams, anchors.max(), wide)))
+            np.isin(anchors, _recurring(grams, anchors.max(), wide)).astype(np.uint8))
+
+
+def single_strings(raw: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every 100-byte string as a fragment of its own; a second hash of it takes the anchor's place."""
+    n = len(raw)
+    powers, undo = _powers(_BASE, n), _powers(_INVERSE, n)
+    hashes = []
+    for values in (_OTHER_BYTES, _BYTES):
+        sums = np.append(np.uint64(0), np.cumsum(values[raw] * powers[:n]))
+        mixed = (sums[MATCH:] - sums[:-MATCH]) * undo[: n - MATCH + 1]
+        hashes.append((mixed ^ (mixed >> np.uint64(32))) * np.uint64(_BASE))
+    starts = np.arange(n - MATCH + 1)
+    return *hashes, starts, np.ones_like(starts), np.zeros(len(starts), dtype=np.uint8)
 
 
 def _recurring(grams: np.ndarray, largest: np.uint64, reach: int) -> np.ndarray:
@@ -149,8 +172,10 @@ def _recurring(grams: np.ndarray, largest: np.uint64, reach: int) -> np.ndarray:
     return grams[places[1:][again]]
 
 
-#: anchor, content hash, document, text of the document, start, number of strings, whether strings may recur inside
-_KINDS = (np.uint64, np.uint64, np.int64, np.int64, np.uint32, np.uint32, np.bool_)
+#: anchor, content hash, document, text of the document, start, number of strings, marks
+_KINDS = (np.uint64, np.uint64, np.int64, np.int64, np.uint32, np.uint32, np.uint8)
+#: Marks: strings may recur inside the fragment; its anchor is crowded.
+RECURS, CROWDED = 1, 2
 
 
 def _pack(arrays: list[np.ndarray]) -> bytes:
@@ -178,58 +203,109 @@ def _first_of_equal(found: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarr
     return found, np.append(True, (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1]))[: len(order)]
 
 
-SPANS = "doc long, nth long, start int, strings int, anchor long"
+def _crowded(found: list[np.ndarray], weight: np.ndarray, limit: int) -> np.ndarray:
+    """Which fragments, in order of anchor, have an anchor that is marked or outweighs the limit."""
+    anchor, marks = found[0], found[-1]
+    heads = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+    crowded = (np.add.reduceat(weight.astype(np.int64), heads) > limit) | (np.maximum.reduceat(marks, heads) >= CROWDED)
+    return np.repeat(crowded, np.diff(np.append(heads, len(anchor))))
 
 
-def _spans(found: list[np.ndarray], ask: bool) -> pd.DataFrame:
+def _joined(found: list[np.ndarray]) -> list[np.ndarray]:
+    """Repeated fragments with neighbours joined; their hashes are no longer needed."""
+    _, _, doc, nth, start, strings, _ = found
+    order = np.lexsort((start, nth, doc))
+    doc, nth, start, strings = (a[order].astype(np.int64) for a in (doc, nth, start, strings))
+    apart = (doc[1:] != doc[:-1]) | (nth[1:] != nth[:-1]) | (start[1:] != start[:-1] + strings[:-1])
+    heads = np.flatnonzero(np.append(True, apart))
+    none = np.zeros(len(heads), dtype=np.uint64)
+    return [none, none, doc[heads], nth[heads], start[heads], np.add.reduceat(strings, heads), none]
+
+
+SPANS = "doc long, nth long, start int, strings int, anchor long, crowded boolean"
+
+
+def _spans(found: list[np.ndarray], ask: bool, crowded: bool = False) -> pd.DataFrame:
     anchor, _, doc, nth, start, strings, _ = found
     return pd.DataFrame({"doc": doc, "nth": nth, "start": start.astype(np.int32), "strings": strings.astype(np.int32),
-                         "anchor": pd.array(anchor.view(np.int64) if ask else [None] * len(doc), dtype="Int64")})
+                         "anchor": pd.array(anchor.view(np.int64) if ask else [None] * len(doc), dtype="Int64"),
+                         "crowded": crowded})
+
 
+def _compare_hashes(texts: DataFrame, parts: int, split: Callable = fragments, step: int | None = None) -> DataFrame:
+    """Repeated spans (null anchor), and fragments that must be compared more closely (with their anchor).
 
-def _compare_hashes(texts: DataFrame, parts: int) -> DataFrame:
-    """Repeated spans (null anchor), and fragments whose text must be compared (with their anchor)."""
+    ``texts`` are split as a whole, or in chunks of ``step`` strings; they begin
+    at byte ``at`` of their document.
+    """
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for frame in frames:
-            for doc, nth, raw in zip(frame["doc"], frame["nth"], frame["raw"]):
-                if len(raw) >= MATCH:
-                    found = fragments(np.frombuffer(raw, np.uint8))
-                    held.append([*found[:2], *(np.full(len(found[0]), x) for x in (doc, nth)), *found[2:]])
-                    size += len(raw)
-                if size >= SLICE_BYTES:
-                    yield deal(held)
-                    held, size = [], 0
+            for doc, nth, at, raw in zip(frame["doc"], frame["nth"], frame["at"], frame["raw"]):
+                for i in range(0, len(raw) - MATCH + 1, step or len(raw) or 1):
+                    chunk = np.frombuffer(raw, np.uint8)[i : i + step + MATCH - 1 if step else None]
+                    anchor, content, starts, *rest = split(chunk)
+                    held.append([anchor, content, *(np.full(len(anchor), x) for x in (doc, nth)), starts + (at + i), *rest])
+                    size += len(anchor)
+                    if size >= SLICE:
+                        yield deal(held)
+                        held, size = [], 0
         if held:
             yield deal(held)
 
     def deal(held: list[list[np.ndarray]]) -> pd.DataFrame:
         found, oldest = _first_of_equal([np.concatenate(a) for a in zip(*held)])
-        owner = ((found[0] >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int64)
-        rows = []
-        for kept, repeated in ((oldest, False), (~oldest, True)):
-            own, some = owner[kept], [a[kept] for a in found]
-            bounds = np.searchsorted(own, np.arange(parts + 1))
-            rows += [(p, repeated, _pack([a[i:j] for a in some])) for p, (i, j) in enumerate(zip(bounds, bounds[1:])) if i < j]
-        return pd.DataFrame(rows, columns=["part", "repeated", "packed"])
+        crowded = _crowded(found, oldest, SLICE_CROWD)
+        found[-1] = found[-1] | crowded * np.uint8(CROWDED)
+        # of a crowded anchor, one fragment tells its owner; the others need not meet there
+        leads = np.append(True, found[0][1:] != found[0][:-1])
+        sent = [a[oldest & (leads | ~crowded)] for a in found]
+        owner = ((sent[0] >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int64)
+        bounds = np.searchsorted(owner, np.arange(parts + 1))
+        rows = [(p, "compare", _pack([a[i:j] for a in sent])) for p, (i, j) in enumerate(zip(bounds, bounds[1:])) if i < j]
+        anywhere = int(found[1][0] % np.uint64(parts))
+        if not oldest.all():
+            rows.append((anywhere, "repeated", _pack(_joined([a[~oldest] for a in found]))))
+        apart = oldest & crowded & ~leads
+        if apart.any():
+            rows.append((anywhere, "crowded", _pack([a[apart] for a in found])))
+        return pd.DataFrame(rows, columns=["part", "kind", "packed"])
 
     def meet(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        out = [_spans(_unpack(p), ask=False) for p in rows["packed"][rows["repeated"]]]
-        blocks = [_unpack(p) for p in rows["packed"][~rows["repeated"]]]
+        out = [_spans(_unpack(p), ask=kind == "crowded", crowded=kind == "crowded")
+               for kind, p in zip(rows["kind"], rows["packed"]) if kind != "compare"]
+        blocks = [_unpack(p) for p in rows["packed"][rows["kind"] == "compare"]]
         if blocks:
             found, oldest = _first_of_equal([np.concatenate(a) for a in zip(*blocks)])
+            crowded = _crowded(found, oldest * (found[5].astype(np.int64) + MATCH - 1), CROWD_BYTES)[oldest]
             out.append(_spans([a[~oldest] for a in found], ask=False))
             found = [a[oldest] for a in found]
             same = found[0][1:] == found[0][:-1]
-            unsure = np.append(same, False) | np.append(False, same) | found[6]
-            out.append(_spans([a[unsure] for a in found], ask=True))
+            unsure = np.append(same, False) | np.append(False, same) | (found[6] == RECURS)
+            out.append(_spans([a[unsure & ~crowded] for a in found], ask=True))
+            out.append(_spans([a[crowded] for a in found], ask=True, crowded=True))
         return pd.concat(out)
 
-    return (texts.mapInPandas(cut, "part long, repeated boolean, packed binary")
+    return (texts.mapInPandas(cut, "part long, kind string, packed binary")
             .groupBy("part").applyInPandas(meet, SPANS))
 
 
+def _pieces(texts: DataFrame, asked: DataFrame) -> DataFrame:
+    """The asked fragments with their text, ``piece``."""
+    wanted = asked.groupBy("doc", "nth").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("wanted"))
+    pieces = F.transform("wanted", lambda w: F.struct(
+        w["anchor"].alias("anchor"), w["start"].alias("start"), w["strings"].alias("strings"),
+        F.substring("raw", w["start"] + 1, w["strings"] + MATCH - 1).alias("piece")))
+    return texts.join(wanted, ["doc", "nth"]).select("doc", "nth", pieces.alias("pieces")).select("doc", "nth", F.inline("pieces"))
+
+
+def _compare_strings(texts: DataFrame, asked: DataFrame, parts: int) -> DataFrame:
+    """Repeated spans within and among fragments of crowded anchors."""
+    pieces = _pieces(texts, asked).select("doc", "nth", F.col("start").alias("at"), F.col("piece").alias("raw"))
+    return _compare_hashes(pieces, parts, single_strings, SLICE).where("anchor IS NULL")
+
+
 def _compare_texts(texts: DataFrame, asked: DataFrame, parts: int) -> DataFrame:
     """Repeated spans within and among the fragments of equal anchor."""
 
@@ -249,14 +325,9 @@ def _compare_texts(texts: DataFrame, asked: DataFrame, parts: int) -> DataFrame:
         return pd.DataFrame({"doc": rows["doc"].to_numpy()[owner[heads]],
                              "nth": rows["nth"].to_numpy()[owner[heads]],
                              "start": rows["start"].to_numpy()[owner[heads]] + within[heads],
-                             "strings": sizes, "anchor": pd.array([None] * len(heads), dtype="Int64")})
+                             "strings": sizes, "anchor": pd.array([None] * len(heads), dtype="Int64"), "crowded": False})
 
-    wanted = asked.groupBy("doc", "nth").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("wanted"))
-    pieces = F.transform("wanted", lambda w: F.struct(
-        w["anchor"].alias("anchor"), w["start"].alias("start"), w["strings"].alias("strings"),
-        F.substring("raw", w["start"] + 1, w["strings"] + MATCH - 1).alias("piece")))
-    cut = texts.join(wanted, ["doc", "nth"]).select("doc", "nth", pieces.alias("pieces")).select("doc", "nth", F.inline("pieces"))
-    return (cut.groupBy(F.pmod("anchor", F.lit(parts * GROUPS)).alias("part")).applyInPandas(sort, SPANS))
+    return (_pieces(texts, asked).groupBy(F.pmod("anchor", F.lit(parts * GROUPS)).alias("part")).applyInPandas(sort, SPANS))
 
 
 def _numbered(texts: DataFrame, doc: Column, raw: Column) -> tuple[DataFrame, DataFrame]:
@@ -299,9 +370,11 @@ def remove_repeats(texts: DataFrame, id_col: str = "doc_id", text_col: str = "te
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     raw = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts, narrow = _numbered(small_batches(texts).drop("repeats"), F.col(id_col).cast("long"), raw)
-    spans = stored(_compare_hashes(narrow, parts), "repeat-hashes")
-    more = stored(_compare_texts(narrow, spans.where("anchor IS NOT NULL"), parts), "repeat-texts")
-    found = (spans.where("anchor IS NULL").union(more).groupBy(F.col("doc").alias("_doc"), F.col("nth").alias("_nth"))
+    spans = stored(_compare_hashes(narrow.withColumn("at", F.lit(0)), parts), "repeat-hashes")
+    asked = spans.where("anchor IS NOT NULL")
+    more = stored(_compare_texts(narrow, asked.where("NOT crowded"), parts), "repeat-texts")
+    crowd = stored(_compare_strings(narrow, asked.where("crowded"), parts), "repeat-strings")
+    found = (spans.where("anchor IS NULL").union(more).union(crowd).groupBy(F.col("doc").alias("_doc"), F.col("nth").alias("_nth"))
              .agg(F.collect_list("start").alias("starts"), F.collect_list("strings").alias("strings")))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")

@@ -81,3 +81,18 @@ def test_rows_that_share_an_id_or_have_none(spark):
     assert sum(n == len(third) for _, n in unnamed[:2]) >= 1
     alone = spark.createDataFrame([(None, first), (None, second), (None, third)], "doc_id long, text string")
     assert [r.repeats.n_removed for r in suffixes.remove_repeats(alone).collect()] == [0, 0, 0]
+
+
+def test_common_passage_is_not_sorted_in_one_group(spark, monkeypatch):
+    rng = random.Random(3)
+    common = "".join(rng.choices("abcdefgh ", k=300))
+    texts = [(doc, "".join(rng.choices("abcdefgh ", k=130)) + common + "".join(rng.choices("abcdefgh ", k=130))) for doc in range(400)]
+    texts += [(1000 + i, texts[i][1][50:400]) for i in range(5)] + [(2000, "-" * 5000)]
+    df = spark.createDataFrame(texts, "doc_id long, text string").repartition(2)
+    raw = df.selectExpr("doc_id AS doc", "-1L AS nth", "0 AS at", "CAST(text AS BINARY) AS raw")
+    asked = suffixes._compare_hashes(raw, 4).where("anchor IS NOT NULL AND NOT crowded")
+    assert max([r[1] for r in asked.groupBy("anchor").count().collect()], default=0) <= 2 * suffixes.SLICE_CROWD
+    monkeypatch.setattr(suffixes, "CROWD_BYTES", 2000)
+    expected = brute_force(texts)
+    got = {r.doc_id: tuple(r.repeats) for r in suffixes.remove_repeats(df).collect()}
+    assert {k: (*v[:3], bytes(v[3])) for k, v in got.items()} == expected
