@@ -29,16 +29,131 @@ MISS_CHANCE = 1e-4
 #: Common license notices, as they stand in texts.
 NOTICES = {
     "MIT": "Released under the MIT License.",
+    "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+                      "software and associated documentation files",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+           "that the following conditions are met",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+           "hereby granted",
+    "GPL": "modify it under the terms of the GNU General Public License as published by the Free Software "
+           "Foundation",
+    "GPL-2.0": "GNU General Public License, version 2",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "LGPL": "under the terms of the GNU Lesser General Public License",
+    "AGPL": "under the terms of the GNU Affero General Public License",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-           "provided that the following conditions are met",
-    "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-                      "and associated documentation files",
+    "EPL": "the terms of the Eclipse Public License",
+    "BSL-1.0": "the Boost Software License, Version 1.0",
+    "Zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the "
+            "authors be held liable for any damages arising from the use of this software.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "CC0-1.0": "CC0 1.0 Universal Public Domain Dedication",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+                    "License.",
+    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0",
+    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0",
+    "CC-BY-3.0": "Creative Commons Attribution 3.0",
+    "CC-BY-SA-3.0": "Creative Commons Attribution-ShareAlike 3.0",
+}
+#: File headers and short forms of the same licenses.  They are cut so that the words which tell two
+#: licenses apart stand in more than a fifth of their shingles.
+OTHER_FORMS = {
+    "MIT": [
+        "Licensed under the MIT License",
+        "Distributed under the MIT License",
+        "Available under the MIT License",
+        "Under the terms of the MIT License",
+        "The MIT License (MIT) Copyright",
+        "governed by an MIT-style license",
+    ],
+    "Apache-2.0": [
+        "the Apache License, Version 2.0",
+        "the Apache License 2.0",
+        "Apache License Version 2.0, January 2004",
+        "SPDX-License-Identifier: Apache-2.0",
+    ],
+    "BSD": [
+        "governed by a BSD-style license",
+        "Licensed under the BSD License",
+        "Released under the BSD License",
+        "under the BSD 2-Clause License",
+        "under the BSD 3-Clause License",
+        "under the 2-Clause BSD License",
+        "under the 3-Clause BSD License",
+        "SPDX-License-Identifier: BSD-2-Clause",
+        "SPDX-License-Identifier: BSD-3-Clause",
+    ],
+    "ISC": [
+        "Licensed under the ISC License",
+        "Released under the ISC License",
+    ],
+    "GPL-2.0": [
+        "GNU General Public License v2",
+        "SPDX-License-Identifier: GPL-2.0",
+    ],
+    "GPL-3.0": [
+        "GNU General Public License, version 3",
+        "GNU General Public License v3",
+        "SPDX-License-Identifier: GPL-3.0",
+    ],
+    "LGPL": [
+        "under the GNU Lesser General Public License",
+        "GNU Lesser General Public License, version",
+        "under the terms of the GNU Library General Public License",
+        "SPDX-License-Identifier: LGPL-2.1",
+        "SPDX-License-Identifier: LGPL-3.0",
+    ],
+    "AGPL": [
+        "under the GNU Affero General Public License",
+        "GNU Affero General Public License, version",
+        "SPDX-License-Identifier: AGPL-3.0",
+    ],
+    "MPL-2.0": [
+        "Mozilla Public License, version 2.0",
+        "Mozilla Public License 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
+    ],
+    "EPL": [
+        "under the Eclipse Public License",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
+    "BSL-1.0": [
+        "SPDX-License-Identifier: BSL-1.0",
+    ],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0",
+        "SPDX-License-Identifier: CC0-1.0",
+    ],
+    "CC-BY-4.0": [
+        "Creative Commons Attribution 4.0",
+        "Licensed under CC BY 4.0",
+    ],
+    "CC-BY-SA-4.0": [
+        "Creative Commons Attribution-ShareAlike 4.0",
+        "Licensed under CC BY-SA 4.0",
+    ],
+    "CC-BY-NC-4.0": [
+        "Creative Commons Attribution-NonCommercial 4.0",
+    ],
+    "CC-BY-ND-4.0": [
+        "Creative Commons Attribution-NoDerivatives 4.0",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0",
+    ],
+    "CC-BY-NC-ND-4.0": [
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0",
+    ],
+    "CC-BY-3.0": [
+        "Licensed under CC BY 3.0",
+    ],
+    "CC-BY-SA-3.0": [
+        "Licensed under CC BY-SA 3.0",
+    ],
 }
 
 
@@ -66,9 +181,14 @@ def band_count(shingles: int, step: int) -> int:
     return 1 if similarity >= 1 else math.ceil(math.log(MISS_CHANCE) / math.log(1 - similarity))
 
 
-def notice_table(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
+def all_forms() -> list[tuple[str, str]]:
+    """(license, notice) of every known notice, header and short form."""
+    return [*NOTICES.items(), *((name, form) for name, forms in OTHER_FORMS.items() for form in forms)]
+
+
+def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
     """(license, shingles, length, step, minima) of each notice; ``minima`` has a (value, shingle) per band."""
-    df = spark.createDataFrame(sorted(notices.items()), "license string, notice string")
+    df = spark.createDataFrame(sorted(notices), "license string, notice string")
     df = computed_once(df, words=_words(F.col("notice")))
     df = df.select("license", F.array_distinct(_hashed("words")).alias("shingles")).where(F.size("shingles") > 0)
     df = df.withColumn("length", F.size("shingles")).withColumn("step", F.greatest(F.lit(1), F.floor(F.col("length") / 4)).cast("int"))
@@ -101,7 +221,7 @@ def find_notices(texts: DataFrame, notices: dict[str, str] | None = None, id_col
     reported once per notice.  Extra columns are ignored.  The notices, not the
     texts, are what is sent to all executors; their number is the caller's.
     """
-    table = notice_table(texts.sparkSession, NOTICES if notices is None else notices)
+    table = notice_table(texts.sparkSession, all_forms() if notices is None else list(notices.items()))
     wanted = [r[0] for r in table.select(F.explode("minima.shingle")).distinct().collect()]  # bands x notices
     sizes = [tuple(r) for r in table.select("length", "step", "bands").distinct().collect()]
     if not wanted:
