@@ -158,8 +158,8 @@ OTHER_FORMS = {
 
 
 def _words(text: Column) -> Column:
-    """The words of a text, lower case and without punctuation."""
-    return F.array_remove(F.split(F.lower(text), r"[\s.,;:!?()\[\]\"'/-]+"), "")
+    """The words of a text, lower case and without punctuation and comment marks."""
+    return F.array_remove(F.split(F.lower(text), r"[\s.,;:!?()\[\]\"'/*#%|<>=~`-]+"), "")
 
 
 def _hashed(words: str) -> Column:

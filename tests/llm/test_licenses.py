@@ -28,3 +28,13 @@ def test_forms_name_their_own_license(spark):
     forms = {f"{name}|{i}": form for i, (name, form) in enumerate(licenses.all_forms())}
     got = found(spark, {key: f"Some words before. {form} Some words after." for key, form in forms.items()})
     assert {key: names for key, names in got.items() if names != {key.split("|")[0]}} == {}
+
+
+def test_notices_wrapped_in_comments(spark):
+    texts = {}
+    for name in ("BSD", "MIT-permission"):
+        words = licenses.NOTICES[name].split()
+        lines = [" ".join(words[i : i + 6]) for i in range(0, len(words), 6)]
+        texts[f"{name} *"] = "/*\n * " + "\n * ".join(lines) + "\n */\nint main;"
+        texts[f"{name} #"] = "# " + "\n# ".join(lines) + "\nimport os"
+    assert found(spark, texts) == {key: {key.split()[0]} for key in texts}
