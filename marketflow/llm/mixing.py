@@ -94,7 +94,9 @@ def leaf_thresholds(texts: DataFrame, weights: Weights, share: float, id_col: st
     ranges = ranges.withColumn("before", F.sum("held").over(upto) - F.col("held"))
     ending = stored(ranges.where("before < rest AND before + held >= rest").select(*levels, "range", "before"), "mix-ends")
     inside = Window.partitionBy(*levels).orderBy("place")
-    last = (placed.join(ending, [*levels, "range"])
+    # rows of one place are chosen together, so they count as one text
+    places = placed.join(ending, [*levels, "range"]).groupBy(*levels, "place", "rest", "before").agg(F.sum("n_tokens").alias("n_tokens"))
+    last = (places
             .withColumn("sum_before", F.col("before") + F.sum("n_tokens").over(inside) - F.col("n_tokens"))
             .where("sum_before < rest").groupBy(*levels).agg(F.max("place").alias("threshold")))
     return stored(given.join(last, levels, "left").select(*levels, "supply", "budget", "epochs", "threshold"), "mix-thresholds")

@@ -55,6 +55,13 @@ def test_mixed_tokens_meet_the_budget(spark):
     assert mixing.mix(docs.where("false"), {}, F.lit("d"), 0.9).count() == 0
 
 
+def test_mix_keeps_sources_whose_rows_share_an_id(spark):
+    rows = [(i, "en", source, "one two three") for source, i in (("same", 7), ("none", None)) for _ in range(10)]
+    df = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")
+    got = Counter(r.source for r in mixing.mix(df, {}, F.lit("web"), 0.5).collect())
+    assert got == {"same": 10, "none": 10}
+
+
 def test_license_notices_inside_texts(spark):
     filler = " ".join(f"word{i}" for i in range(300))
     bsd = licenses.NOTICES["BSD"]
