@@ -26,6 +26,8 @@ def _prefixes(turns: DataFrame) -> DataFrame:
                           F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("check"))
     placed = placed.withColumn("position", F.row_number().over(order))
     role = F.coalesce(F.col("role"), F.lit(""))
+    # positions are unique, so that equal turns enter the running hash one by one
+    order = Window.partitionBy("conv_id").orderBy("position")
     return (placed
             .withColumn("a", F.bit_xor(F.xxhash64("position", role, "digest", "check")).over(order))
             .withColumn("b", F.bit_xor(F.xxhash64("check", "digest", role, "position")).over(order))

@@ -83,6 +83,14 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert got[2] == "<|user|>\nhi\n<|assistant|>\nhello\n<|user|>\n\n<|assistant|>\nbye\n"
 
 
+def test_snapshot_that_ends_between_equal_turns_is_dropped(spark):
+    # made-up turns; the longer conversation logged its second turn twice
+    rows = [(1, 0, "user", "hi"), (1, 1, "user", "hello?")]
+    rows += [(2, *turn[1:]) for turn in rows] + [(2, 1, "user", "hello?")]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert [tuple(r) for r in chat.maximal_conversations(df).collect()] == [(2, 3)]
+
+
 def test_toxicity_learns_words_from_text_labels(spark):
     rng = random.Random(2)
     calm = [f"w{i}" for i in range(200)]
