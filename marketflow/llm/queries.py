@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm import chat, encoding, language_model, licenses, minhash, mixing, quality, simhash, suffixes, toxicity
+from marketflow.llm import (
+    chat,
+    encoding,
+    language_model,
+    licenses,
+    minhash,
+    mixing,
+    quality,
+    quality_classifier,
+    simhash,
+    suffixes,
+    toxicity,
+)
 
 #: Target weights of the training mix: domains, then languages within them.
 MIX_WEIGHTS = {
@@ -100,3 +112,14 @@ def minhash_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).select("doc_id", "text")
     prints = minhash.edit_sensitivity(docs)
     return prints.join(minhash.near_duplicate_classes(docs, prints), "doc_id", "left")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is good; a third of the labels is held out from training."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
+    model = quality_classifier.train(docs.where(_fold(3) != 1), labels.where(_fold(3) != 1))
+    score = F.col("quality_score")
+    return quality_classifier.score(docs, model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), score.alias("score"),
+        (score >= quality_classifier.THRESHOLD).cast("int").alias("predicted"))
