@@ -118,6 +118,40 @@ def repeated_starts(text: np.ndarray, valid: np.ndarray, age: np.ndarray) -> np.
     return repeated
 
 
+def _repeated_strings(text: np.ndarray, valid: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Whether each string also starts further left, for ``valid`` positions in order of age.
+
+    Most strings of a fragment are new.  Only runs of strings whose hash occurs
+    again are sorted, and of equal runs only the oldest.
+    """
+    powers, undo = _powers(_BASE, len(text)), _powers(_INVERSE, len(text))
+    sums = np.append(np.uint64(0), np.cumsum(_BYTES[text] * powers[:-1]))
+    strings = (sums[valid + MATCH] - sums[valid]) * undo[valid]
+    order = np.argsort(strings)
+    same = strings[order[1:]] == strings[order[:-1]]
+    again = np.zeros(len(valid), dtype=bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    heads = np.flatnonzero(np.append(True, (again[1:] != again[:-1]) | (owner[1:] != owner[:-1])))
+    sizes = np.diff(np.append(heads, len(valid)))
+    heads, sizes = heads[again[heads]], sizes[again[heads]]
+    begins, ends = valid[heads], valid[heads] + sizes + MATCH - 1
+    oldest = np.zeros(len(heads), dtype=bool)
+    oldest[np.unique((sums[ends] - sums[begins]) * undo[begins], return_index=True)[1]] = True
+    repeated = np.zeros(len(valid), dtype=bool)
+    repeated[_ranges(heads[~oldest], sizes[~oldest])] = True
+    heads, sizes, begins = heads[oldest], sizes[oldest], begins[oldest]
+    lengths = sizes + MATCH - 1
+    sorted_text = text[_ranges(begins, lengths)]
+    age = _ranges(heads, sizes)
+    repeated[age] = repeated_starts(sorted_text, _ranges(np.cumsum(lengths) - lengths, sizes), age)
+    return repeated
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     powers = np.full(n + 1, base, dtype=np.uint64)
     powers[0] = 1
@@ -316,7 +350,7 @@ def _compare_texts(texts: DataFrame, asked: DataFrame, parts: int) -> DataFrame:
         text = np.frombuffer(b"".join(rows["piece"]), np.uint8)
         owner = np.repeat(np.arange(len(rows)), strings)
         within = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
-        repeated = repeated_starts(text, begins[owner] + within, np.arange(len(owner)))
+        repeated = _repeated_strings(text, begins[owner] + within, owner)
         # join neighbours of one fragment to spans
         edge = np.append(True, (repeated[1:] != repeated[:-1]) | (owner[1:] != owner[:-1]))
         heads = np.flatnonzero(edge)
