@@ -46,7 +46,8 @@ def leaf_budgets(leaves: DataFrame, weights: Weights, budget: float, max_epochs:
     """``leaves`` (levels and ``supply`` in tokens) with their ``budget`` in tokens.
 
     Nodes of one parent are ordered by capacity per weight.  Those that fill up
-    come first, and the rest share what is left by weight.
+    come first, and the rest share what is left by weight.  Weight 0 gives no
+    budget, even if siblings can't take all of theirs.
     """
     nodes = leaves.withColumn("budget", F.lit(float(budget)))
     for depth in range(1, len(LEVELS) + 1):
@@ -59,7 +60,8 @@ def leaf_budgets(leaves: DataFrame, weights: Weights, budget: float, max_epochs:
         upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         onward = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
         left = F.col("given") - (F.sum("room").over(upto) - F.col("room"))
-        level = level.withColumn("full", F.col("room") * F.sum("weight").over(onward) <= F.col("weight") * left)
+        fills = F.col("room") * F.sum("weight").over(onward) <= F.col("weight") * left
+        level = level.withColumn("full", (F.col("weight") > 0) & fills)
         rest = F.col("given") - F.sum(F.when(F.col("full"), F.col("room")).otherwise(0.0)).over(group)
         open_weight = F.sum(F.when(F.col("full"), 0.0).otherwise(F.col("weight"))).over(group)
         share = F.coalesce(F.try_divide(F.col("weight") * rest, open_weight), F.lit(0.0))

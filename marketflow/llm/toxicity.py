@@ -112,8 +112,8 @@ def fit(texts: list[bytes], labels: np.ndarray) -> SentenceModel:
     first, second = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, STEPS + 1):
         odds = np.bincount(sentence, params[feature], len(text)) + params[-1]
-        none = np.bincount(text, np.logaddexp(0, odds), len(labels))  # -log(no sentence is toxic)
-        none += plain * np.logaddexp(0, params[-1])
+        none = plain * np.logaddexp(0, params[-1])  # -log(no sentence is toxic)
+        none += np.bincount(text, np.logaddexp(0, odds), len(labels))
         slope = (1 - labels) - labels / np.expm1(np.clip(none, 1e-9, 500))
         pull = slope[text] / (1 + np.exp(-odds))
         grad = np.append(np.bincount(feature, pull[sentence], len(column)),

@@ -44,6 +44,16 @@ def test_mix_follows_weights_and_fills_siblings_first(spark):
     assert got == pytest.approx({"d": 200, "c": 300, "b": 20, "a": 280})
 
 
+@pytest.mark.parametrize("path", [("web",), ("web", "en"), ("web", "en", "a")])
+def test_weight_zero_gives_no_budget(spark, path):
+    leaves = [("web", "en", "a", 1000), ("web", "en", "b", 1000), ("web", "de", "c", 1000), ("books", "en", "d", 1000)]
+    df = spark.createDataFrame(leaves, "domain string, lang string, source string, supply long")
+    got = {r.source: r.budget for r in mixing.leaf_budgets(df, {path: 0.0}, 800).collect()}
+    left_out = {leaf[2] for leaf in leaves if leaf[:len(path)] == path}
+    assert all((budget == 0) == (source in left_out) for source, budget in got.items())
+    assert sum(got.values()) == pytest.approx(800)
+
+
 def test_mixed_tokens_meet_the_budget(spark):
     docs = spark.range(2000).selectExpr("id AS doc_id", "repeat('w ', cast(1 + id % 7 AS int)) AS text", "'en' AS lang",
                                         "if(id % 3 = 0, 'a', null) AS source", "0 AS copies")
@@ -126,3 +136,10 @@ def test_encoding_round_trip_and_chunks(spark):
         if text and "😀" not in text:
             total = [vocabulary.costs[np.array(t)].sum() for t in (whole[i], cut[i].tokens)]
             assert total[0] == pytest.approx(total[1], rel=1e-6)
+
+
+def test_toxicity_of_a_sample_without_telling_words():
+    # made-up texts: every word is rare, so that none tells the toxic text apart
+    texts = [f"one{i} two{i}. three{i}".encode() for i in range(8)]
+    model = toxicity.fit(texts, np.array([1] + [0] * 7))
+    assert model.weights == {} and 0 < toxicity.score_text(texts[0], model.bias, toxicity.WordWeights({}))[0] < 1
