@@ -50,13 +50,13 @@ def shingle_hashes(raw: bytes) -> np.ndarray:
 
 
 def signature(raw: bytes) -> np.ndarray:
-    """128 two-byte minima; all ones for a text without words."""
+    """128 minima, each mixed down to two bytes: those of long texts are all small and differ in low bits only."""
     hashes = (shingle_hashes(raw) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
     least = np.full(PERMUTATIONS, 2**32 - 1, dtype=np.uint32)
     for start in range(0, len(hashes), 2048):
         block = hashes[start : start + 2048]
         np.minimum(least, (_FACTORS[:, None] * block + _OFFSETS[:, None]).min(axis=1), out=least)
-    return (least >> np.uint32(16)).astype(">u2")
+    return (least * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(">u2")
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:

@@ -85,6 +85,12 @@ def test_minhash_neighbours_and_likeness(spark):
     assert minhash.edit_sensitivity(df.where("doc_id = 0")).first().near_next == 1.0
 
 
+@pytest.mark.parametrize("n_words", [5_000, 200_000])
+def test_long_texts_without_a_common_word_are_unlike(n_words):
+    one, other = (minhash.signature(" ".join(f"{name}{i}" for i in range(n_words)).encode()) for name in "ab")
+    assert minhash.likeness(one, other) < 0.05
+
+
 @pytest.mark.parametrize("block", [minhash.BLOCK_TEXTS, 3])
 def test_minhash_classes_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(minhash, "BLOCK_TEXTS", block)
