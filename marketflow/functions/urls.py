@@ -16,6 +16,8 @@ ENDPOINT_QUERIES = {
     "news": "function=NEWS_SENTIMENT&tickers={T}",
     "movers": "function=TOP_GAINERS_LOSERS",
 }
+# The page that ranks a market's companies; {M} is the market's code in small letters.
+RANKING_URL = "https://caps-ranking.example/markets/{M}/by-market-cap/"
 
 
 def url_encode_ticker(ticker: Column) -> Column:
@@ -37,3 +39,11 @@ def request_url(base: str, endpoint: str, ticker: Column | None = None) -> Colum
     if sep:
         parts += [url_encode_ticker(ticker), F.lit(tail)]
     return F.concat(*parts)
+
+
+def endpoint_url(base: str, ranking: str = RANKING_URL) -> Column:
+    """The address of each row's request, from its ``endpoint``, ``ticker`` and ``market``."""
+    url = F.when(F.col("endpoint") == "listing", F.replace(F.lit(ranking), F.lit("{M}"), F.lower("market")))
+    for endpoint in ENDPOINT_QUERIES:
+        url = url.when(F.col("endpoint") == endpoint, request_url(base, endpoint, F.col("ticker")))
+    return url

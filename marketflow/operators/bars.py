@@ -189,7 +189,7 @@ def run_status(responses: DataFrame) -> DataFrame:
     return (per_ticker.groupBy("market", "run_date").agg(
         F.count("*").alias("tickers"),
         F.count_if(F.col("attempts") > 1).alias("retried"),
-        F.count_if(F.col("final_status") != 200).alias("failed"))
+        F.count_if(~F.col("final_status").eqNullSafe(200)).alias("failed"))
         .withColumn("fails", F.col("failed") > 0))
 
 

@@ -384,15 +384,12 @@ def request_urls(spark, data_dir, base: str = "https://api.example.com/query"):
 
 
 def fetch_responses(spark, data_dir, base: str = "https://api.example.com/query"):
-    """Requests for every recorded (endpoint, ticker), answered from the recorded calls."""
-    from marketflow.functions.urls import request_url
-    from marketflow.sources.fetch import replay_responses
-
-    recorded = unify_responses(spark, data_dir).where(F.col("ticker").isNotNull())
-    pairs = recorded.select("endpoint", "ticker").distinct()
-    url = (F.when(F.col("endpoint") == "daily", request_url(base, "daily", F.col("ticker")))
-           .when(F.col("endpoint") == "intraday", request_url(base, "intraday", F.col("ticker")))
-           .otherwise(request_url(base, "news", F.col("ticker"))))
-    requests = pairs.select(F.xxhash64("endpoint", "ticker").alias("request_id"), "endpoint", "ticker",
-                            url.alias("url"))
-    return replay_responses(requests, recorded)
+    """One request for everything that was ever asked of the five endpoints, answered from the recorded calls."""
+    from marketflow.functions.urls import endpoint_url
+    from marketflow.sources.fetch import REQUEST_KEYS, replay_calls
+
+    recorded = unify_responses(spark, data_dir).select(
+        "*", F.lit(None).cast("date").alias("run_date"), F.lit(True).alias("usable"))
+    requests = recorded.select(*REQUEST_KEYS).distinct().withColumn("url", endpoint_url(base))
+    return replay_calls(requests, recorded).where("is_last").select(
+        "request_id", "endpoint", "market", "ticker", "url", "status", "body", "error", F.col("attempt").alias("attempts"))

@@ -9,8 +9,9 @@ by the transport, never stored in a column.
 
 Because a lazy plan may run more than once (task retries, several actions),
 fetched responses should be written to storage once and parsed from there.
-Replay mode answers requests from recorded responses with a join instead of
-calling out.
+
+``call_service`` and ``replay_calls`` answer the same requests with the same
+rows, one for each try: the first from the web, the second from recorded calls.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 RESPONSE_SCHEMA = ("request_id bigint, endpoint string, ticker string, url string, status int, "
                    "body string, error string, attempts int")
@@ -47,19 +49,83 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", "replace") if err.fp else None
 
 
-def _fetch_one(transport: Transport, url: str, max_attempts: int, pause: float):
-    status, body, error = None, None, None
+#: What identifies a request; market, run_date and ticker can be null.
+REQUEST_KEYS = ["endpoint", "market", "run_date", "ticker"]
+REQUEST_SCHEMA = "endpoint string, market string, run_date date, ticker string, url string"
+#: One row per try.  ``is_last`` marks the try whose answer counts.
+TRY_SCHEMA = (f"{REQUEST_SCHEMA}, attempt int, is_last boolean, request_id bigint, requested_at timestamp, "
+              "status int, body string, error string")
+
+#: Whether a 200 answer of an endpoint holds what was asked for.
+Usable = Callable[[str, str | None], bool]
+
+
+def _tries(transport: Transport, url: str, failed: Callable[[int | None, str | None], bool], max_attempts: int,
+           pause: float) -> Iterator[tuple[int, float, int | None, str | None, str | None, bool]]:
+    """(attempt, time, status, body, error, is_last) of each try, until one doesn't fail."""
     for attempt in range(1, max_attempts + 1):
+        if attempt > 1 and pause:
+            time.sleep(pause)
+        at, status, body, error = time.time(), None, None, None
         try:
             status, body = transport(url)
-            error = None
         except Exception as err:  # transport failure: retried, then reported in the row
-            status, body, error = None, None, f"{type(err).__name__}: {err}"
-        if status is not None and status not in RETRY_STATUSES:
-            return status, body, error, attempt
-        if attempt < max_attempts and pause:
-            time.sleep(pause)
-    return status, body, error, max_attempts
+            error = f"{type(err).__name__}: {err}"
+        last = attempt == max_attempts or not failed(status, body)
+        yield attempt, at, status, body, error, last
+        if last:
+            return
+
+
+def call_service(requests: DataFrame, transport: Transport, usable: Usable = lambda endpoint, body: True,
+                 max_attempts: int = 2, pause_seconds: float = 5.0, partitions: int | None = None) -> DataFrame:
+    """``requests`` (REQUEST_SCHEMA) asked for on the web: TRY_SCHEMA rows.
+
+    A try fails on a transport error, a status other than 200 or a body that is
+    not ``usable``, and is repeated after ``pause_seconds``.
+    """
+    if partitions:
+        requests = requests.repartition(partitions)
+    names = [f.name for f in T.StructType.fromDDL(TRY_SCHEMA)]
+
+    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for request in batch.itertuples(index=False):
+                failed = lambda status, body: status != 200 or not usable(request.endpoint, body)
+                for attempt, at, status, body, error, last in _tries(transport, request.url, failed, max_attempts, pause_seconds):
+                    rows.append((*request, attempt, last, None, pd.Timestamp(int(at * 1e6), unit="us", tz="UTC"), status, body, error))
+            frame = pd.DataFrame(rows, columns=names)
+            yield frame.astype({"status": "Int32", "request_id": "Int64"})
+
+    tries = requests.select(*T.StructType.fromDDL(REQUEST_SCHEMA).names).mapInPandas(call, TRY_SCHEMA)
+    return tries.withColumn("request_id", F.xxhash64(*REQUEST_KEYS, "attempt", "requested_at"))
+
+
+def replay_calls(requests: DataFrame, recorded: DataFrame) -> DataFrame:
+    """``requests`` answered from ``recorded`` calls, as TRY_SCHEMA rows.
+
+    The first try gets the earliest recorded call of the same request, the
+    second the next one (ties: smaller request_id).  A try without a recorded
+    call is a transport error.  ``recorded`` has the request keys, request_id,
+    requested_at, status, ``usable`` and body.
+    """
+    call = F.struct("request_id", "requested_at", "status", ((F.col("status") == 200) & F.col("usable")).alias("ok"))
+    order = Window.partitionBy(*REQUEST_KEYS).orderBy("requested_at", "request_id")
+    # calls are put in order without their bodies, which follow for the tries made
+    numbered = recorded.select(*REQUEST_KEYS, call.alias("call"), F.row_number().over(order).alias("n")).where("n <= 2")
+    calls = numbered.groupBy(*(F.col(k).alias(f"_{k}") for k in REQUEST_KEYS)).agg(
+        *(F.max(F.when(F.col("n") == n, F.col("call"))).alias(f"call{n}") for n in (1, 2)))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in REQUEST_KEYS]
+    first_ok = F.coalesce("call1.ok", F.lit(False))
+    tries = F.array(F.struct(F.lit(1).alias("attempt"), first_ok.alias("is_last"), F.col("call1").alias("call")),
+                    F.struct(F.lit(2).alias("attempt"), F.lit(True).alias("is_last"), F.col("call2").alias("call")))
+    made = requests.join(calls, same, "left").select(
+        *requests.columns, F.inline(F.when(first_ok, F.slice(tries, 1, 1)).otherwise(tries)))
+    bodies = recorded.select(F.col("endpoint").alias("_endpoint"), F.col("request_id").alias("_id"), "body")
+    answered = made.join(bodies, (F.col("endpoint") == F.col("_endpoint")) & (F.col("call.request_id") == F.col("_id")), "left")
+    return answered.select(*requests.columns, "attempt", "is_last", "call.request_id", "call.requested_at", "call.status", "body",
+                           F.when(F.col("call").isNull(), "no recorded call").alias("error"))
 
 
 def fetch_responses(requests: DataFrame, transport: Transport, max_attempts: int = 2,
@@ -71,30 +137,13 @@ def fetch_responses(requests: DataFrame, transport: Transport, max_attempts: int
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = [_fetch_one(transport, u, max_attempts, pause_seconds) for u in batch["url"]]
+            failed = lambda status, body: status is None or status in RETRY_STATUSES
+            out = [list(_tries(transport, u, failed, max_attempts, pause_seconds))[-1] for u in batch["url"]]
             frame = batch[cols].copy()
-            frame["status"] = pd.array([o[0] for o in out], dtype="Int32")
-            frame["body"] = [o[1] for o in out]
-            frame["error"] = [o[2] for o in out]
-            frame["attempts"] = pd.array([o[3] for o in out], dtype="Int32")
+            frame["status"] = pd.array([o[2] for o in out], dtype="Int32")
+            frame["body"] = [o[3] for o in out]
+            frame["error"] = [o[4] for o in out]
+            frame["attempts"] = pd.array([o[0] for o in out], dtype="Int32")
             yield frame
 
     return requests.select(*cols).mapInPandas(call, RESPONSE_SCHEMA)
-
-
-def replay_responses(requests: DataFrame, recorded: DataFrame) -> DataFrame:
-    """Answer requests from recorded calls: per (endpoint, ticker) the latest recorded call.
-
-    ``recorded`` is a unified responses table (endpoint, request_id, ticker,
-    requested_at, status, body, attempt); ``attempts`` counts the recorded calls.
-    """
-    order = F.struct("requested_at", "attempt", "request_id")
-    # pick the latest call on narrow columns, then fetch only its body
-    picked = recorded.groupBy("endpoint", "ticker").agg(
-        F.max_by("request_id", order).alias("_rid"), F.count("*").cast("int").alias("attempts"))
-    bodies = recorded.select("endpoint", F.col("request_id").alias("_rid"), "status", "body")
-    latest = picked.join(bodies, ["endpoint", "_rid"]).drop("_rid")
-    return (requests.join(latest, ["endpoint", "ticker"], "left")
-            .select("request_id", "endpoint", "ticker", "url", "status", "body",
-                    F.when(F.col("status").isNull(), F.lit("no recorded response")).alias("error"),
-                    F.coalesce("attempts", F.lit(0)).cast("int").alias("attempts")))
