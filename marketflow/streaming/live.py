@@ -23,7 +23,7 @@ from marketflow.functions.urls import request_url
 from marketflow.operators.messages import decode_ticker, watched
 from marketflow.operators.news import parse_news_sentiment
 from marketflow.sources.fetch import Transport, fetch_responses
-from marketflow.streaming.intraday import poll_batch_writer
+from marketflow.streaming.intraday import PollTable
 from marketflow.streaming.news import NEWS_ROW_COLUMNS, watchlist_tickers
 
 
@@ -46,13 +46,13 @@ def start_live_intraday_poll(spark, watchlist: DataFrame, transport: Transport,
                              trigger: dict | None = None):
     """Poll every watched ticker once per ``period`` and land the bars of complete polls."""
     tickers = watchlist_tickers(watchlist)
-    land = poll_batch_writer(path, f"{path}_rejected", dedupe)
+    table = PollTable(path, f"{path}_rejected", dedupe, hold=0)  # a batch is one whole poll
 
     def poll(ticks: DataFrame, batch_id: int) -> None:
         got = _fetched(tickers, "intraday", base_url, transport, batch_id, f"{path}_responses",
                        partitions, pause)
-        land(got.select("request_id", F.lit(batch_id + 1).cast("bigint").alias("poll_id"),
-                        F.col("fetched_at").alias("polled_at"), "ticker", "status", "body"), batch_id)
+        table.land_batch(got.select("request_id", F.lit(batch_id + 1).cast("bigint").alias("poll_id"),
+                                    F.col("fetched_at").alias("polled_at"), "ticker", "status", "body"), batch_id)
 
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return (ticks.writeStream.foreachBatch(poll).option("checkpointLocation", checkpoint)

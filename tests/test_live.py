@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from marketflow.sources.fetch import fetch_responses
+from marketflow.streaming.intraday import read_poll_bars
 from marketflow.streaming.live import start_live_intraday_poll, start_live_news_stream
 
 
@@ -48,7 +49,7 @@ def test_live_poll_lands_complete_polls(spark, scratch):
     while len(q.recentProgress) < 2 and q.isActive:
         q.awaitTermination(0.5)
     q.stop()
-    bars = spark.read.parquet(scratch + "/bars")
+    bars = read_poll_bars(spark, scratch + "/bars")
     assert bars.count() >= 4
     assert {r.ticker for r in bars.collect()} == {"AAA", "BBB"}
     assert bars.groupBy("poll_id").count().where("count != 2").count() == 0
@@ -61,7 +62,7 @@ def test_live_poll_voids_failed_poll(spark, scratch):
     while len(q.recentProgress) < 1 and q.isActive:
         q.awaitTermination(0.5)
     q.stop()
-    assert spark.read.parquet(scratch + "/bars").count() == 0
+    assert read_poll_bars(spark, scratch + "/bars").count() == 0
 
 
 def test_live_news_joins_fresh_response(spark, sf001, scratch):

@@ -1,16 +1,19 @@
 """Streams equal their batch definitions, survive restarts and refuse bad mode and sink pairs."""
 
+import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketflow.operators import intraday as I
 from marketflow.plans import queries as Q
+from marketflow.plans import streams as S
 from marketflow.sources.messages import MESSAGE_SCHEMA, read_message_stream
 from marketflow.sources.recorded import load_table, stream_path
 from marketflow.sources.watchlist import parse_watchlist
-from marketflow.streaming.intraday import read_poll_bars, start_intraday_poll_stream
+from marketflow.streaming.intraday import PollTable, merge_landings, price_moves, read_poll_bars, start_intraday_poll_stream
 from marketflow.streaming.modes import check_mode, read_upserted, run_to_end, start_upsert_sink
 from marketflow.streaming.news import start_news_sentiment_stream
 
@@ -55,7 +58,10 @@ def test_poll_stream_equals_batch_and_dedupe_keeps_first(spark, sf001, scratch):
 
     def run(dedupe, out):
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(scratch + "/polls")
-        run_to_end(start_intraday_poll_stream(stream, out, out + "_cp", dedupe=dedupe))
+        table = PollTable(out, dedupe=dedupe)
+        run_to_end(start_intraday_poll_stream(stream, table, out + "_cp"))
+        table.finish(spark)
+        table.finish(spark)  # nothing is left to land
         return read_poll_bars(spark, out)
 
     cols = ["poll_id", "ticker", "timestamp", "open", "high", "low", "close", "volume"]
@@ -64,21 +70,131 @@ def test_poll_stream_equals_batch_and_dedupe_keeps_first(spark, sf001, scratch):
     assert bag(run(True, scratch + "/dedupe"), cols) == bag(I.first_bars(batch), cols)
 
 
+POLLS = "request_id bigint, poll_id bigint, polled_at timestamp, ticker string, status int, body string"
+
+
+def poll_call(request, poll, ticker, *minutes, status=200, close=1.5):
+    """A made-up response with one bar for each minute after half past nine."""
+    lines = "".join(f"2026-03-12 09:{30 + m}:00,1,2,0.5,{close},10\n" for m in minutes)
+    body = f"timestamp,open,high,low,close,volume\n{lines}" if status == 200 else None
+    return request, poll, dt.datetime(2026, 3, 12, 14, poll), ticker, status, body
+
+
+def run_batches(spark, scratch, table, batches):
+    """Each batch arrives while the stream is stopped; yields after every run."""
+    for batch in batches:
+        spark.createDataFrame(batch, POLLS).coalesce(1).write.mode("append").parquet(scratch + "/polls")
+        stream = spark.readStream.schema(POLLS).parquet(scratch + "/polls")
+        run_to_end(start_intraday_poll_stream(stream, table, scratch + "/cp"))
+        yield
+
+
 @pytest.mark.parametrize("dedupe", [False, True])
 def test_polls_cut_over_batches_land_whole_or_not_at_all(spark, scratch, dedupe):
-    # made-up responses: poll 1 fails in the second batch, poll 2 repeats a request in the third
-    body = "timestamp,open,high,low,close,volume\n2026-03-12 09:3{}:00,1,2,0.5,1.5,10\n"
-    batches = [[(1, 1, "AAA", 200, body.format(1)), (2, 1, "BBB", 200, body.format(1))],
-               [(3, 1, "CCC", 503, None), (4, 2, "AAA", 200, body.format(1))],
-               [(4, 2, "AAA", 200, body.format(1)), (5, 2, "BBB", 200, body.format(2)), (6, 3, "AAA", None, None)],
-               [(7, 3, "BBB", 200, body.format(3))]]
-    schema = "request_id bigint, poll_id bigint, ticker string, status int, body string"
-    for batch in batches:
-        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(scratch + "/polls")
-        stream = spark.readStream.schema(schema).parquet(scratch + "/polls")
-        run_to_end(start_intraday_poll_stream(stream, scratch + "/out", scratch + "/cp", dedupe=dedupe))
-    landed = sorted((r.poll_id, r.ticker, r.timestamp.minute) for r in read_poll_bars(spark, scratch + "/out").collect())
-    assert landed == [(2, "AAA", 31), (2, "BBB", 32)]
+    # poll 1 fails in the second batch, poll 2 repeats a request in the third, and a bar of the void poll comes again in poll 4
+    batches = [[poll_call(1, 1, "AAA", 1), poll_call(2, 1, "BBB", 1)],
+               [poll_call(3, 1, "CCC", status=503), poll_call(4, 2, "AAA", 1)],
+               [poll_call(4, 2, "AAA", 1), poll_call(5, 2, "BBB", 2), poll_call(6, 3, "AAA", status=None)],
+               [poll_call(7, 3, "BBB", 3), poll_call(8, 4, "BBB", 3, 2)]]
+    table = PollTable(scratch + "/out", dedupe=dedupe)
+    landed = []
+    for _ in run_batches(spark, scratch, table, batches):
+        landed.append(sorted({r.poll_id for r in table.bars(spark).collect()}))
+    assert landed == [[], [], [2], [2]]  # never a bar of a void poll, nor of one that isn't complete
+    table.finish(spark)
+    files = spark.read.parquet(scratch + "/out")  # the files themselves, without the table's reader
+    got = sorted((r.poll_id, r.ticker, r.timestamp.minute - 30) for r in files.collect())
+    assert got == [(2, "AAA", 1), (2, "BBB", 2), *([] if dedupe else [(4, "BBB", 2)]), (4, "BBB", 3)]
+
+
+def test_late_calls_are_noted_and_a_longer_hold_waits_for_them(spark, scratch):
+    batches = [[poll_call(1, 1, "AAA", 1), poll_call(2, 2, "AAA", 1)], [poll_call(3, 1, "BBB", status=503), poll_call(4, 3, "AAA", 1)]]
+    for hold, kept in ((1, {1, 2, 3}), (2, {2, 3})):
+        table = PollTable(f"{scratch}/{hold}/out", hold=hold)
+        for _ in run_batches(spark, f"{scratch}/{hold}", table, batches):
+            pass
+        table.finish(spark)
+        assert {r.poll_id for r in table.bars(spark).collect()} == kept
+    late = spark.read.parquet(f"{scratch}/1/out_late").collect()
+    assert [(r.request_id, r.poll_id) for r in late] == [(3, 1)]
+
+
+def test_repeated_batch_lands_the_same(spark, scratch):
+    table = PollTable(scratch + "/out")
+    first, second = (spark.createDataFrame(b, POLLS) for b in
+                     ([poll_call(1, 1, "AAA", 1), poll_call(2, 2, "AAA", 1)], [poll_call(3, 2, "BBB", 1), poll_call(4, 3, "AAA", 1)]))
+    table.land_batch(first, 0)
+    for _ in range(2):  # as after a restart that found the batch uncommitted
+        table.land_batch(second, 1)
+    table.finish(spark)
+    assert sorted((r.poll_id, r.ticker) for r in table.bars(spark).collect()) == [(1, "AAA"), (2, "AAA"), (2, "BBB"), (3, "AAA")]
+
+
+def test_one_alert_for_each_pair_whichever_bar_comes_first(spark, scratch):
+    # AAA: the earlier bar comes last; BBB moves by exactly the share; CCC by less; DDD falls, and its bars repeat
+    batches = [[poll_call(1, 1, "AAA", 6, close=102), poll_call(2, 1, "BBB", 1, close=100), poll_call(3, 1, "CCC", 1, 6, close=100)],
+               [poll_call(4, 2, "AAA", 1, close=100), poll_call(5, 2, "BBB", 6, close=100.5), poll_call(6, 2, "DDD", 1, close=100)],
+               [poll_call(7, 3, "DDD", 6, close=99), poll_call(8, 3, "BBB", 6, close=200)], [poll_call(9, 4, "DDD", 6, 1, close=99)]]
+    table = PollTable(scratch + "/out", dedupe=True, alert_share=0.005)
+    for _ in run_batches(spark, scratch, table, batches):
+        pass
+    table.finish(spark)
+    got = sorted((r.ticker, r.timestamp.minute, float(r.close), float(r.prev_close), round(r.change, 9), r.poll_id)
+                 for r in table.alerts(spark).collect())
+    assert got == [("AAA", 36, 102, 100, 0.02, 2), ("BBB", 36, 100.5, 100, 0.005, 2), ("DDD", 36, 99, 100, -0.01, 3)]
+
+
+def test_recorded_alerts_equal_those_of_all_bars(spark, sf001):
+    first = Q.intraday_first_bars(spark, sf001).withColumn("landing", F.lit(0))
+    cols = ["ticker", "timestamp", "close", "prev_close", "change", "poll_id"]
+    want = bag(price_moves(first, 0.005), cols)
+    assert want and bag(S.price_alert_stream(spark, sf001), cols) == want
+
+
+@pytest.fixture(scope="module")
+def some_polls(spark, sf001, tmp_path_factory):
+    """A data folder with every 40th recorded poll."""
+    folder = str(tmp_path_factory.mktemp("polls"))
+    polls = spark.read.parquet(f"{sf001}/intraday_responses.parquet")
+    polls.where("poll_id % 40 = 5").coalesce(1).write.parquet(f"{folder}/intraday_responses.parquet")
+    return folder
+
+
+def test_files_of_every_format_hold_the_polls(spark, some_polls):
+    cols = ["poll_id", "ticker", "timestamp", "open", "high", "low", "close", "volume"]
+    got = S.intraday_stream_files(spark, some_polls).persist()
+    days = spark.read.parquet(f"{some_polls}/intraday_responses.parquet").groupBy("poll_id").agg(F.to_date(F.min("polled_at")).alias("poll_date"))
+    want = bag(Q.intraday_poll_bars(spark, some_polls).join(days, "poll_id"), ["poll_date", *cols])
+    assert len({r[0] for r in want}) == 2
+    for fmt in ("parquet", "avro", "csv", "json"):
+        assert bag(got.where(F.col("format") == fmt), ["poll_date", *cols]) == want
+    got.unpersist()
+    csv = next(f for f in got.inputFiles() if f.endswith(".csv"))
+    assert spark.read.text(csv).first()[0] == ";".join(cols) and "/poll_date=2026-03-1" in csv
+    with pytest.raises(ValueError):
+        PollTable("unused", fmt="xls")
+
+
+def files_read(df):
+    return df.select(F.input_file_name()).distinct().count()
+
+
+def test_merged_files_hold_the_same_bars_while_the_stream_goes_on(spark, scratch):
+    table = PollTable(scratch + "/out")
+    batches = [[poll_call(3 * p + i, p, t, 1, 2) for i, t in enumerate(("AAA", "BBB", "BBB"))] for p in range(1, 6)]
+    for n, _ in enumerate(run_batches(spark, scratch, table, batches)):
+        if n in (2, 3):
+            before, files = bag(table.bars(spark), ["poll_id", "ticker", "timestamp"]), len(table.bars(spark).inputFiles())
+            merge_landings(spark, table)
+            merge_landings(spark, table)
+            assert bag(table.bars(spark), ["poll_id", "ticker", "timestamp"]) == before
+            assert files_read(table.bars(spark)) == 1 < files
+    # a run that broke off leaves a folder without its mark of completion
+    table.bars(spark).limit(1).write.parquet(scratch + "/broken")
+    (Path(scratch) / "broken/_SUCCESS").unlink()
+    (Path(scratch) / "broken").rename(scratch + "/out_merged/version=99")
+    table.finish(spark)
+    assert bag(table.bars(spark), ["poll_id", "ticker"]) == Counter({(p, t): n for p in range(1, 6) for t, n in (("AAA", 2), ("BBB", 4))})
 
 
 def test_no_poll_bars_before_the_first_batch(spark, scratch):
@@ -126,8 +242,6 @@ def test_start_position_per_partition(spark, sf001, scratch):
 
 
 def test_bounded_run_stops_both_streams(spark, sf001):
-    from marketflow.plans import streams as S
-
     out = {r.query: r.rows for r in S.stream_bounded_run(spark, sf001, run_seconds=8).collect()}
     assert set(out) == {"news_sentiment_stream", "intraday_poll_stream"}
     assert not [q for q in spark.streams.active]
