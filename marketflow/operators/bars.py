@@ -147,6 +147,26 @@ def upsert_history(history: DataFrame, updates: DataFrame) -> DataFrame:
     return latest.select(*keys, "_row.*").select(*history.columns)
 
 
+def run_bars(bars: DataFrame) -> DataFrame:
+    """The bars that each run date delivered, one row per (run_date, ticker, timestamp)."""
+    order = F.struct("requested_at", "request_id")
+    return (bars.groupBy("run_date", "ticker", "timestamp")
+            .agg(*[F.max_by(c, order).alias(c) for c in ("open", "high", "low", "close", "volume")]))
+
+
+def bar_versions(delivered: DataFrame) -> DataFrame:
+    """Every version of each bar, with the run dates that brought and that replaced it.
+
+    ``delivered`` holds the bars of each run date (see ``run_bars``).  A run that
+    repeats the values, or has no such bar, starts no version.
+    """
+    key = Window.partitionBy("ticker", "timestamp").orderBy("run_date")
+    values = F.struct("open", "high", "low", "close", "volume")
+    changed = delivered.withColumn("_before", F.lag(values).over(key)).where(~values.eqNullSafe(F.col("_before")))
+    return changed.select("ticker", "timestamp", "open", "high", "low", "close", "volume", F.col("run_date").alias("valid_from"),
+                          F.lead("run_date").over(key).alias("valid_to"))
+
+
 def daily_returns(history: DataFrame) -> DataFrame:
     """Close-to-close returns per ticker; null when the previous close is 0."""
     w = Window.partitionBy("ticker").orderBy("timestamp")

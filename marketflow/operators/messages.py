@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions import computed_once
 from marketflow.functions.json_fields import parse_json_object, string_member
-from marketflow.functions.text import utf8_text
+from marketflow.functions.text import WHITE, strip_edges, utf8_text
 from marketflow.operators.joins import sized_broadcast
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -146,3 +146,19 @@ def approx_top_tickers(decoded: DataFrame, k: int = 20, min_share: float = 0.005
     return (counts.where(F.col("n") >= F.lit(total * min_share))
             .orderBy(F.desc("n"), "ticker").limit(k)
             .select("ticker", F.col("n").cast("double").alias("messages_est")))
+
+
+def faulty_messages(messages: DataFrame) -> DataFrame:
+    """Messages that name no usable ticker, with the first reason that applies and their bytes as received.
+
+    ``null``: no value; ``not_text``: bytes that are not UTF-8; ``no_ticker``: an
+    opening brace, but no JSON object with a string ``ticker``; ``blank``: a ticker
+    of white space only.
+    """
+    text = F.col("value").cast("string")
+    opens = text.rlike(rf"(?U)^{WHITE}*\{{")
+    member = string_member(parse_json_object(text), "$.ticker")
+    reason = (F.when(F.col("value").isNull(), "null").when(~F.is_valid_utf8(text), "not_text")
+              .when(opens & member.isNull(), "no_ticker").when(strip_edges(F.coalesce(member, text)) == "", "blank"))
+    judged = computed_once(messages, reason=reason)
+    return judged.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "timestamp", "reason", "value")

@@ -50,6 +50,24 @@ def failure_rates(unified: DataFrame) -> DataFrame:
         .withColumn("failed_share", F.col("failed") / F.col("calls")))
 
 
+def fetch_latency(calls: DataFrame) -> DataFrame:
+    """Per endpoint and day: how far apart the calls of a run lie, and how many were repeated.
+
+    ``calls`` has endpoint, request_id, ``run`` (what was fetched together),
+    ``asked`` (what a call asked for) and requested_at.  A run belongs to the day of its first call.
+    """
+    once = calls.groupBy("endpoint", "request_id").agg(*(F.first(c).alias(c) for c in ("run", "asked", "requested_at")))
+    asked = once.groupBy("endpoint", "run", "asked").agg(
+        F.count("*").alias("calls"), F.min("requested_at").alias("first"), F.max("requested_at").alias("last"))
+    runs = asked.groupBy("endpoint", "run").agg(
+        F.sum("calls").alias("calls"), (F.sum("calls") - F.count("*")).alias("retried"), utc_date(F.min("first")).alias("day"),
+        ((F.unix_micros(F.max("last")) - F.unix_micros(F.min("first"))) / 1e6).alias("span"))
+    return (runs.groupBy("endpoint", "day").agg(
+        F.count("*").alias("runs"), F.sum("calls").alias("calls"), F.avg("span").alias("mean_span_seconds"),
+        F.max("span").alias("max_span_seconds"), F.sum("retried").alias("retried"))
+        .withColumn("retried_share", F.col("retried") / F.col("calls")))
+
+
 def skip_failed(responses: DataFrame, columns: list[str]) -> DataFrame:
     """Skip policy: keep successful responses only (a 200 note stays; parsing yields nothing)."""
     return responses.where(F.col("status") == 200).dropDuplicates(["request_id"]).select(*columns)

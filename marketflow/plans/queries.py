@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketflow.operators import bars as B
 from marketflow.operators import graph as G
+from marketflow.operators import index as X
 from marketflow.operators import intraday as I
 from marketflow.operators import listing as L
 from marketflow.operators import lookup as K
@@ -20,6 +21,8 @@ from marketflow.operators import model as S
 from marketflow.operators import movers as V
 from marketflow.operators import news as N
 from marketflow.operators import responses as R
+from marketflow.session import run_folder
+from marketflow.sinks.versions import VersionedTable
 from marketflow.sources.recorded import load_table
 from marketflow.sources.watchlist import parse_watchlist
 
@@ -234,6 +237,49 @@ def daily_moving_average(spark, data_dir):
     return B.moving_average(daily_bars_merge(spark, data_dir), 20)
 
 
+def daily_bars_versions(spark, data_dir):
+    """Every version of each daily bar, with the run dates between which it was current."""
+    from marketflow.plans.daily import load_bar_versions
+
+    bars = B.parse_daily_bars(_t(spark, data_dir, "daily_responses"), extra=("requested_at",))
+    return load_bar_versions(spark, bars, run_folder(spark, "daily_bars_versions"))
+
+
+def market_index_daily(spark, data_dir):
+    """Equal-weight index of each market's top list, day by day."""
+    index = X.market_index(ticker_list_job(spark, data_dir), daily_returns(spark, data_dir))
+    return index.select("market", "timestamp", "list_date", "members", "priced", "ret", "level")
+
+
+def market_return_correlations(spark, data_dir):
+    """Correlation of daily returns for every two tickers on a market's latest list."""
+    return X.return_correlations(ticker_list_job(spark, data_dir), daily_returns(spark, data_dir))
+
+
+def dashboard_rows(spark, data_dir):
+    """Price, news sentiment and request demand of every listed ticker, day by day."""
+    listed = ticker_list_job(spark, data_dir).select("ticker").distinct()
+    history = daily_bars_merge(spark, data_dir).select("ticker", F.col("timestamp").alias("day"), "close", "volume")
+    returns = daily_returns(spark, data_dir).select("ticker", F.col("timestamp").alias("day"), "ret")
+    news = news_sentiment_score_daily(spark, data_dir).select(
+        "ticker", F.col("timestamp").alias("day"), F.col("score").alias("sentiment"), "mentions")
+    asked = (decode_message_ticker(spark, data_dir).groupBy("ticker", R.utc_date(F.col("timestamp")).alias("day"))
+             .agg(F.count("*").alias("requests")))
+    rows = history
+    for part in (returns, news, asked):
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    values = ["close", "volume", "ret", "sentiment", "mentions", "requests"]  # each comes from one part only
+    merged = rows.join(listed, "ticker", "left_semi").groupBy("ticker", "day").agg(*(F.max(c).alias(c) for c in values))
+    return merged.fillna(0, ["mentions", "requests"])
+
+
+def dashboard_refresh_job(spark, data_dir, root: str | None = None):
+    """Replace the dashboard table; readers see the old one until the new one is complete."""
+    table = VersionedTable(spark, root or run_folder(spark, "dashboard"))
+    table.replace(dashboard_rows(spark, data_dir))
+    return table.current()
+
+
 def approx_return_quantiles(spark, data_dir):
     """Approximate 5th, 50th and 95th percentile of daily returns per date."""
     return B.return_quantiles(daily_returns(spark, data_dir))
@@ -372,6 +418,22 @@ def fetch_failure_rates(spark, data_dir):
         "endpoint", "day", "calls", "failed", "rate_limited", "failed_share")
 
 
+def fetch_latency_report(spark, data_dir):
+    """Per endpoint and day: the time between first and last call of a run or poll, and the share of repeated calls."""
+    def calls(endpoint, table, number, time, run, asked):
+        return _t(spark, data_dir, table).select(
+            F.lit(endpoint).alias("endpoint"), F.col(number).alias("request_id"), F.struct(*run).cast("string").alias("run"),
+            asked.alias("asked"), F.col(time).alias("requested_at"))
+
+    run, anything = ("market", "run_date"), F.lit("")
+    every = calls("listing", "listing_pages", "page_id", "fetched_at", run, anything)
+    for part in (calls("daily", "daily_responses", "request_id", "requested_at", run, F.col("ticker")),
+                 calls("movers", "movers_responses", "request_id", "fetched_at", run, anything),
+                 calls("intraday", "intraday_responses", "request_id", "polled_at", ("poll_id",), F.col("ticker"))):
+        every = every.unionByName(part)
+    return R.fetch_latency(every)
+
+
 def request_urls(spark, data_dir, base: str = "https://api.example.com/query"):
     """Request address per endpoint and distinct daily-response ticker."""
     from marketflow.functions.urls import request_url
