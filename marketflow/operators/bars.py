@@ -67,32 +67,34 @@ def read_bar_lines(lines: DataFrame, kind: str) -> DataFrame:
     return typed.withColumn("valid", valid).drop("_bad")
 
 
-def successful(responses: DataFrame, dedupe: bool) -> DataFrame:
-    ok = responses.where((F.col("status") == 200) & F.col("body").isNotNull())
-    return ok.dropDuplicates(["request_id"]) if dedupe else ok
+def successful(responses: DataFrame) -> DataFrame:
+    return responses.where((F.col("status") == 200) & F.col("body").isNotNull())
 
 
 def parse_daily_bars(responses: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed daily bars of every successful daily response (``extra`` response columns kept)."""
     keep = ["request_id", "market", "run_date", "ticker", *extra]
-    lines = body_lines(successful(responses, dedupe=False), keep)
+    lines = body_lines(successful(responses), keep)
     return (read_bar_lines(lines, DAILY).where("valid")
             .select(*keep, *BAR_CELLS))
 
 
-def parse_intraday_bars(responses: DataFrame) -> DataFrame:
-    """Typed one-minute bars of every successful minute-series response."""
+def parse_intraday_bars(responses: DataFrame, collapse: bool = True) -> DataFrame:
+    """Typed one-minute bars of every successful minute-series response.
+
+    Copies of a response are collapsed as parsed bars, so that no body is
+    shuffled; without ``collapse`` they stay, which spares the shuffle where they do no harm.
+    """
     keep = ["request_id", "poll_id", "ticker"]
-    lines = body_lines(successful(responses, dedupe=True), keep)
-    return (read_bar_lines(lines, INTRADAY).where("valid")
-            .select(*keep, *BAR_CELLS))
+    bars = read_bar_lines(body_lines(successful(responses), keep), INTRADAY).where("valid").select("line_no", *keep, *BAR_CELLS)
+    return (bars.distinct() if collapse else bars).drop("line_no")
 
 
 def rejected_lines(responses: DataFrame, kind: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Lines that don't fit the bar schema: (source, request_id, line_no, line, and ``extra`` response columns)."""
-    lines = body_lines(successful(responses, dedupe=True), ["request_id", *extra])
+    lines = body_lines(successful(responses), ["request_id", *extra])
     return (read_bar_lines(lines, kind).where(~F.col("valid"))
-            .select(F.lit(kind).alias("source"), "request_id", "line_no", "line", *extra))
+            .select(F.lit(kind).alias("source"), "request_id", "line_no", "line", *extra).distinct())
 
 
 def latest_success(responses: DataFrame, keys: list[str]) -> DataFrame:

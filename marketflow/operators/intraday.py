@@ -27,14 +27,23 @@ def void_polls(responses: DataFrame) -> DataFrame:
     return responses.where(~F.col("status").eqNullSafe(200)).select("poll_id").distinct()
 
 
+def without_void_polls(responses: DataFrame) -> DataFrame:
+    """Rows of polls in which every call succeeded (a 200 note doesn't void)."""
+    # one id for each minute of polling, so a year of them is a few megabytes
+    return responses.join(F.broadcast(void_polls(responses)), "poll_id", "left_anti")
+
+
 def kept_responses(responses: DataFrame) -> DataFrame:
-    """Responses of polls in which every call succeeded (a 200 note doesn't void)."""
-    return unique_responses(responses).join(void_polls(responses), "poll_id", "left_anti")
+    """Each response of the polls in which every call succeeded."""
+    return unique_responses(without_void_polls(responses))
 
 
-def poll_bars(responses: DataFrame) -> DataFrame:
-    """Bars of kept polls: poll_id, ticker, timestamp, open, high, low, close, volume."""
-    return parse_intraday_bars(kept_responses(responses)).select("poll_id", "ticker", *BAR_CELLS)
+def poll_bars(responses: DataFrame, collapse: bool = True) -> DataFrame:
+    """Bars of kept polls: poll_id, ticker, timestamp, open, high, low, close, volume.
+
+    Without ``collapse``, bars of a copied response come twice.
+    """
+    return parse_intraday_bars(without_void_polls(responses), collapse).select("poll_id", "ticker", *BAR_CELLS)
 
 
 def poll_health(responses: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from marketflow.functions import computed_once
 from marketflow.functions.json_fields import parse_json_object, string_member
 from marketflow.functions.text import WHITE, strip_edges, utf8_text
-from marketflow.operators.joins import sized_broadcast
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
@@ -34,11 +33,10 @@ def watched(messages: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Messages whose ticker equals a watchlist ticker exactly (left semi join).
 
     Repeated watchlist entries don't multiply messages; null tickers never
-    match.  The distinct watchlist is broadcast when its size is within bounds,
-    otherwise the join shuffles.
+    match.  Spark broadcasts the distinct watchlist if its bytes allow.
     """
     tickers = watchlist.select("ticker").where(F.col("ticker").isNotNull()).distinct()
-    return messages.join(sized_broadcast(tickers), "ticker", "left_semi")
+    return messages.join(tickers, "ticker", "left_semi")
 
 
 def utc_hour(ts):

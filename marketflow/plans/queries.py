@@ -358,21 +358,26 @@ def intraday_poll_bars(spark, data_dir):
     return I.poll_bars(_t(spark, data_dir, "intraday_responses"))
 
 
+def _bars_with_copies(spark, data_dir):
+    """Bars of kept polls for aggregates that a copied response doesn't change."""
+    return I.poll_bars(_t(spark, data_dir, "intraday_responses"), collapse=False)
+
+
 def intraday_bars_deduped(spark, data_dir):
     """Final version of each one-minute bar, from the latest kept poll holding it."""
-    return I.final_bars(intraday_poll_bars(spark, data_dir)).select(
+    return I.final_bars(_bars_with_copies(spark, data_dir)).select(
         "ticker", "timestamp", "open", "high", "low", "close", "volume", "poll_id")
 
 
 def intraday_first_bars(spark, data_dir):
     """First delivered version of each one-minute bar (the dedupe stream's landed rows)."""
-    return I.first_bars(intraday_poll_bars(spark, data_dir)).select(
+    return I.first_bars(_bars_with_copies(spark, data_dir)).select(
         "ticker", "timestamp", "open", "high", "low", "close", "volume", "poll_id")
 
 
 def intraday_bar_revisions(spark, data_dir):
     """Bars whose values changed between kept polls."""
-    return I.bar_revisions(intraday_poll_bars(spark, data_dir)).select(
+    return I.bar_revisions(_bars_with_copies(spark, data_dir)).select(
         "ticker", "timestamp", "versions", "first_poll", "last_poll", "first_volume", "last_volume")
 
 

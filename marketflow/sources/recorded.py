@@ -19,27 +19,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` tasks if its scan has fewer.
-
-    A file written as one row group scans as one task, which would leave every
-    core but one idle while bodies are parsed.  Large inputs already split into
-    many more tasks than there are cores, so for them this changes nothing.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < target
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    return df.repartition(target) if narrow else df
+#: Session setting: over how many tasks the rows of a table are dealt out after its scan.  Worth setting
+#: where a table is one small file, which scans as one task; unset, the splits of the files decide.
+READ_TASKS = "spark.marketflow.readTasks"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one recorded table, spread over the session's cores when the scan is narrow.
-
-    Column pruning and filters still reach the Parquet scan below the spread.
-    """
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    """Read one recorded table."""
+    table = spark.read.parquet(table_path(data_dir, name))
+    tasks = spark.conf.get(READ_TASKS, None)
+    return table.repartition(int(tasks)) if tasks else table
 
 
 def stream_path(data_dir: str, name: str) -> str:

@@ -19,8 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.operators.bars import BAR_CELLS, INTRADAY, body_lines, read_bar_lines
-from marketflow.operators.intraday import first_bars, void_polls
+from marketflow.operators.bars import BAR_CELLS, INTRADAY, body_lines, read_bar_lines, successful
+from marketflow.operators.intraday import first_bars, without_void_polls
 from marketflow.operators.responses import utc_date
 from marketflow.sinks.files import read_table, source_name, write_table
 from marketflow.sinks.versions import VersionedTable
@@ -121,10 +121,9 @@ class PollTable:
         spark = calls.sparkSession
         # one id for each minute of polling, so a year of them is a few megabytes
         polls = calls.groupBy("poll_id").agg(utc_date(F.min("polled_at")).alias("poll_date"))
-        kept = calls.join(F.broadcast(void_polls(calls)), "poll_id", "left_anti")
-        lines = body_lines(kept.where(F.col("body").isNotNull()), ["request_id", "poll_id", "ticker"])
+        lines = body_lines(successful(without_void_polls(calls)), ["request_id", "poll_id", "ticker"])
         # copies of a response are collapsed as parsed lines, so that no body is shuffled
-        read = read_bar_lines(lines, INTRADAY).dropDuplicates(["request_id", "line_no"]).persist()
+        read = read_bar_lines(lines, INTRADAY).distinct().persist()
         try:
             bars = read.where("valid").select(*POLL_BAR_COLUMNS)
             if self.dedupe:

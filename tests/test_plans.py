@@ -64,3 +64,11 @@ def test_poll_health_shuffles_no_bodies(spark, sf001):
     text = plan(Q.poll_health_report(spark, sf001))
     exchanged = text.split("Exchange hashpartitioning(request_id", 1)[1].splitlines()[1]
     assert "Aggregate" in exchanged and "body#" not in exchanged
+
+
+def test_minute_bar_queries_shuffle_no_bodies(spark, sf001):
+    for query in (Q.parse_intraday_bars, Q.intraday_poll_bars, Q.intraday_bars_deduped, Q.intraday_bar_revisions):
+        explain = spark.sparkContext._jvm.PythonSQLUtils.explainString
+        plan = explain(query(spark, sf001)._jdf.queryExecution(), "formatted")
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]", plan)
+        assert shuffled and not any("body" in columns for columns in shuffled)
