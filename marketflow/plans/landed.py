@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketflow.operators import bars as B
 from marketflow.plans import daily as D
 from marketflow.plans import queries as Q
-from marketflow.session import run_folder
+from marketflow.session import run_folder, stored
 from marketflow.sinks import files, landing
 from marketflow.sources.recorded import load_table
 
@@ -92,3 +93,44 @@ def ingest_trigger_request(spark: SparkSession, data_dir: str, run_date=None) ->
     return spark.createDataFrame(
         [(answer["run_date"], answer["status"], answer["message"], answer["bars"], answer["landed"])],
         "run_date string, status int, message string, bars bigint, landed string")
+
+
+def ticker_list_job(spark: SparkSession, data_dir: str, out: D.DailyLanding | None = None) -> DataFrame:
+    """Land every market's ticker lists and report rejected cells; the lists with their page ranks."""
+    pages = load_table(spark, data_dir, "listing_pages")
+    D.land_lists(pages, D.all_run_dates(spark, data_dir), out or D.DailyLanding(run_folder(spark, "ticker_list_job")))
+    return Q.ticker_list_job(spark, data_dir)
+
+
+def daily_bars_job(spark: SparkSession, data_dir: str, out: D.DailyLanding | None = None) -> DataFrame:
+    """Land the daily bars of every list; rejected lines and unanswered entries are reported. The landed bars."""
+    out = out or D.DailyLanding(run_folder(spark, "daily_bars_job"))
+    market_dates = load_table(spark, data_dir, "listing_pages").select("run_date", "market").distinct()
+    D.land_bars(Q.ticker_list_job(spark, data_dir), market_dates, load_table(spark, data_dir, "daily_responses"),
+                D.all_run_dates(spark, data_dir), out)
+    return D.landed_bars(spark, out)
+
+
+def movers_job(spark: SparkSession, data_dir: str, out: D.DailyLanding | None = None) -> DataFrame:
+    """Archive the raw movers documents and land complete ones by category; the landed rows."""
+    out = out or D.DailyLanding(run_folder(spark, "movers_job"))
+    D.land_movers(load_table(spark, data_dir, "movers_responses"), D.all_run_dates(spark, data_dir), out)
+    return landing.read_movers_by_category(spark, out.movers)
+
+
+def daily_bars_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All runs' daily bars merged into a persistent history; the table."""
+    return D.merge_daily_history(spark, data_dir, run_folder(spark, "daily_bars_merge")).select(
+        "ticker", "timestamp", "open", "high", "low", "close", "volume", "run_date", "request_id")
+
+
+def daily_bar_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Set impossible bars apart: failing rows go to ``quarantine``, all others to ``bars``. The failing rows."""
+    root = root or run_folder(spark, "daily_bar_validation")
+    bars = stored(Q.parse_daily_bars(spark, data_dir), "daily-bars")
+    failing = B.validate_bars(bars)
+    failing.write.mode("overwrite").parquet(f"{root}/quarantine")
+    failing = spark.read.schema(failing.schema).parquet(f"{root}/quarantine")
+    passed = bars.join(failing, ["request_id", "timestamp"], "left_anti").select(*bars.columns)
+    passed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(f"{root}/bars")
+    return failing
