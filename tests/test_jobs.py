@@ -17,7 +17,8 @@ def bag(df, *cols):
 
 def report(spark, out, name, schema):
     """A report, which can be empty."""
-    return spark.read.schema(schema).parquet(f"{out.reports}/{name}")
+    rows = spark.read.schema(schema).parquet(f"{out.reports}/{name}")
+    return rows.select(*(field.split()[0] for field in schema.split(", ")))
 
 
 def test_lists_job(spark, sf001, scratch):
