@@ -15,8 +15,9 @@ windows are cut.
 from __future__ import annotations
 
 import math
+import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketflow.functions import computed_once
@@ -69,6 +70,7 @@ OTHER_FORMS = {
         "Under the terms of the MIT License",
         "The MIT License (MIT) Copyright",
         "governed by an MIT-style license",
+        "SPDX-License-Identifier: MIT",
     ],
     "Apache-2.0": [
         "the Apache License, Version 2.0",
@@ -90,6 +92,7 @@ OTHER_FORMS = {
     "ISC": [
         "Licensed under the ISC License",
         "Released under the ISC License",
+        "SPDX-License-Identifier: ISC",
     ],
     "GPL-2.0": [
         "GNU General Public License v2",
@@ -121,6 +124,12 @@ OTHER_FORMS = {
         "under the Eclipse Public License",
         "SPDX-License-Identifier: EPL-2.0",
     ],
+    "Zlib": [
+        "SPDX-License-Identifier: Zlib",
+    ],
+    "Unlicense": [
+        "SPDX-License-Identifier: Unlicense",
+    ],
     "BSL-1.0": [
         "SPDX-License-Identifier: BSL-1.0",
     ],
@@ -155,11 +164,13 @@ OTHER_FORMS = {
         "Licensed under CC BY-SA 3.0",
     ],
 }
+#: Characters between words: white space, punctuation and comment marks.
+SEPARATORS = r"[\s.,;:!?()\[\]\"'/*#%|<>=~`-]"
 
 
 def _words(text: Column) -> Column:
     """The words of a text, lower case and without punctuation and comment marks."""
-    return F.array_remove(F.split(F.lower(text), r"[\s.,;:!?()\[\]\"'/*#%|<>=~`-]+"), "")
+    return F.array_remove(F.split(F.lower(text), f"{SEPARATORS}+"), "")
 
 
 def _hashed(words: str) -> Column:
@@ -190,7 +201,7 @@ def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFra
     """(license, shingles, length, step, minima) of each notice; ``minima`` has a (value, shingle) per band."""
     df = spark.createDataFrame(sorted(notices), "license string, notice string")
     df = computed_once(df, words=_words(F.col("notice")))
-    df = df.select("license", F.array_distinct(_hashed("words")).alias("shingles")).where(F.size("shingles") > 0)
+    df = df.select("license", F.array_distinct(_hashed("words")).alias("shingles")).where(F.size("words") >= SHINGLE_WORDS)
     df = df.withColumn("length", F.size("shingles")).withColumn("step", F.greatest(F.lit(1), F.floor(F.col("length") / 4)).cast("int"))
     lengths = df.select("length", "step").distinct().collect()  # one row per notice length
     bands = F.create_map(*(F.lit(x) for r in lengths for x in (r["length"], band_count(r["length"], r["step"]))))
@@ -203,12 +214,47 @@ def _minima(shingles: str, bands: str) -> Column:
         F.transform(shingles, lambda s: F.struct(F.xxhash64(b, s).alias("value"), s.alias("shingle")))))
 
 
-def _windows(shingles: str, length: int, step: int, bands: int) -> Column:
-    """Overlapping windows of ``length`` shingles."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(shingles), F.lit(1)), F.lit(step))
+def _windows(shingles: str, found: str, length: int, step: int, bands: int) -> Column:
+    """The overlapping windows of ``length`` shingles that hold a shingle at one of the ``found`` positions.
+
+    Windows start every ``step`` shingles.  Each comes with its surroundings, so that the text itself stays behind.
+    """
+    steps = F.transform(found, lambda p: F.sequence(
+        F.greatest(F.lit(0), F.floor((p - length - 1) / step) + 1), F.floor((p - 1) / step)))
+    starts = F.transform(F.array_distinct(F.flatten(steps)), lambda k: (k * step + 1).cast("int"))
+    before = lambda i: F.greatest(F.lit(1), i - length)
     return F.transform(starts, lambda i: F.struct(
         i.alias("start"), F.lit(length).alias("length"), F.lit(bands).alias("bands"),
-        F.slice(shingles, i, length).alias("window")))
+        F.slice(shingles, i, length).alias("window"), before(i).alias("offset"),
+        F.slice(shingles, before(i), 3 * length).alias("around")))
+
+
+def _best_of_each_place(matches: DataFrame) -> DataFrame:
+    """``matches`` without those that overlap a match of greater ``share``; a place is a run of overlapping matches."""
+    earlier = Window.partitionBy("id", "row").orderBy("first", "last", "license")
+    reached = F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("first") > reached, F.lit(True)).cast("int")
+    placed = matches.withColumn("begins", begins).withColumn(
+        "place", F.sum("begins").over(earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    best = F.max("share").over(Window.partitionBy("id", "row", "place"))
+    return placed.withColumn("best", best).where("share = best")
+
+
+def _short_notices(texts: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
+    """(id, license, share, start) of notices with fewer than five words, which must stand in a text word for word."""
+    patterns = []
+    for license, notice in notices:
+        words = [re.escape(w) for w in re.split(f"{SEPARATORS}+", notice) if w]
+        if 0 < len(words) < SHINGLE_WORDS:
+            edge = SEPARATORS.replace("[", "[^", 1)
+            patterns.append((license, f"(?i)(?<!{edge})" + f"{SEPARATORS}+".join(words) + f"(?!{edge})"))
+    if not patterns:
+        return texts.select("id", F.lit("").alias("license"), F.lit(1.0).alias("share"), F.lit(1).alias("start")).where("false")
+    found = F.array(*(F.struct(F.lit(name).alias("license"), F.regexp_instr("text", F.lit(p)).alias("at")) for name, p in patterns))
+    some = texts.where(F.col("text").rlike("|".join(p for _, p in patterns)))
+    places = some.select("id", "text", F.inline(F.filter(found, lambda x: x["at"] > 0)))
+    before = F.size(_words(F.substring("text", F.lit(1), F.col("at") - 1)))
+    return places.select("id", "license", F.lit(1.0).alias("share"), (before + 1).alias("start"))
 
 
 def find_notices(texts: DataFrame, notices: dict[str, str] | None = None, id_col: str = "doc_id",
@@ -216,34 +262,44 @@ def find_notices(texts: DataFrame, notices: dict[str, str] | None = None, id_col
     """(id, license, containment, first_word) for each notice that a text contains.
 
     ``containment`` is the share of the notice's shingles found, ``first_word``
-    the word position (from 0) of the best window.  Texts without a notice give
-    no row; neither do null and empty texts.  Rows that repeat an id are
-    reported once per notice.  Extra columns are ignored.  The notices, not the
-    texts, are what is sent to all executors; their number is the caller's.
+    the word position (from 0) of the best window.  Where notices of several
+    licenses match the same words, the one with the greatest containment counts.
+    Notices of fewer than five words must stand in the text word for word.
+    Texts without a notice give no row; neither do null and empty texts.  Rows
+    that repeat an id are reported once per notice.  Extra columns are ignored.
+    The notices, not the texts, are what is sent to all executors; their number
+    is the caller's.
     """
-    table = notice_table(texts.sparkSession, all_forms() if notices is None else list(notices.items()))
+    known = all_forms() if notices is None else list(notices.items())
+    table = notice_table(texts.sparkSession, known)
     wanted = [r[0] for r in table.select(F.explode("minima.shingle")).distinct().collect()]  # bands x notices
     sizes = [tuple(r) for r in table.select("length", "step", "bands").distinct().collect()]
     if not wanted:
         wanted, sizes = [0], [(1, 1, 1)]
-    df = computed_once(texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL"),
-                       words=_words(F.col("text")))
+    texts = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    df = computed_once(texts, words=_words(F.col("text")))
     df = computed_once(df.select("id", "words"), shingles=_hashed("words"))
     near = df.select("id", "shingles").where(F.arrays_overlap("shingles", F.array(*map(F.lit, wanted))))
-    cut = [_windows("shingles", *size) for size in sizes]
-    windows = near.select("id", "shingles", F.explode(F.concat(*cut)).alias("w")).select("id", "shingles", "w.*")
-    windows = windows.where(F.arrays_overlap("window", F.array(*map(F.lit, wanted))))
-    keyed = windows.select("id", "length", "start", F.posexplode(_minima("window", "bands")).alias("band", "least"),
-                           F.slice("shingles", F.greatest(F.lit(1), F.col("start") - F.col("length")),
-                                   3 * F.col("length")).alias("around"))
+    places = F.filter(F.transform("shingles", lambda s, i: F.when(s.isin(wanted), i + 1)), lambda p: p.isNotNull())
+    near = computed_once(near, found=places, row=F.xxhash64("shingles"))
+    near = computed_once(near, windows=F.concat(*(_windows("shingles", "found", *size) for size in sizes)))
+    windows = near.select("id", "row", "windows").select("id", "row", F.inline("windows"))
+    keyed = windows.select("id", "row", "length", "start", "offset", "around",
+                           F.posexplode(_minima("window", "bands")).alias("band", "least"))
     notice_keys = table.select("license", "length", F.col("shingles").alias("notice"),
                                F.posexplode("minima").alias("band", "least"))
     hits = (keyed.withColumn("value", F.col("least.value")).drop("least")
             .join(F.broadcast(notice_keys.withColumn("value", F.col("least.value")).drop("least")),
                   ["length", "band", "value"]))
     share = F.size(F.array_intersect("notice", "around")) / F.col("length")
+    shared = F.filter(F.transform("around", lambda s, i: F.when(F.array_contains("notice", s), i + F.col("offset"))),
+                      lambda p: p.isNotNull())
+    matches = (hits.withColumn("share", share).where(F.col("share") >= CONTAINMENT)
+               .select("id", "row", "license", "share", "start", F.array_min(shared).alias("first"),
+                       F.array_max(shared).alias("last")).distinct())
+    every = (_best_of_each_place(matches).select("id", "license", "share", "start")
+             .unionByName(_short_notices(texts, known)))
     best = F.max(F.struct(F.col("share"), (-F.col("start")).alias("back")))
-    return (hits.withColumn("share", share).where(F.col("share") >= CONTAINMENT)
-            .groupBy("id", "license").agg(best.alias("best"))
+    return (every.groupBy("id", "license").agg(best.alias("best"))
             .select(F.col("id").alias(id_col), "license", F.col("best.share").alias("containment"),
                     (-F.col("best.back") - 1).alias("first_word")))

@@ -1,3 +1,6 @@
+import random
+import re
+
 from marketflow.llm import licenses
 
 
@@ -38,3 +41,39 @@ def test_notices_wrapped_in_comments(spark):
         texts[f"{name} *"] = "/*\n * " + "\n * ".join(lines) + "\n */\nint main;"
         texts[f"{name} #"] = "# " + "\n# ".join(lines) + "\nimport os"
     assert found(spark, texts) == {key: {key.split()[0]} for key in texts}
+
+
+def test_one_license_for_each_place(spark):
+    texts = {
+        "two": "This work is licensed under the GNU General Public License, version 2. Enjoy.",
+        "three": "This work is licensed under the GNU General Public License, version 3. Enjoy.",
+        "both": "Code: GNU General Public License, version 2. " + "Other words stand between. " * 5
+                + "Pictures: licensed under CC BY-SA 4.0",
+        "tag": "// SPDX-License-Identifier: MIT\nint main;",
+        "no tag": "// SPDX-License-Identifier: MITRE\nint main;",
+    }
+    assert found(spark, texts) == {"two": {"GPL-2.0"}, "three": {"GPL-3.0"}, "both": {"GPL-2.0", "CC-BY-SA-4.0"},
+                                   "tag": {"MIT"}, "no tag": set()}
+
+
+def test_matches_equal_a_search_at_every_position(spark):
+    rng = random.Random(4)
+    filler = [f"w{i}" for i in range(50)]
+    notices = {name: form for name, form in licenses.NOTICES.items() if name in ("BSD", "MIT-permission", "Zlib", "Unlicense")}
+    split = lambda text: [w for w in re.split(licenses.SEPARATORS + "+", text.lower()) if w]
+    grams = lambda words: {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    texts, expected = {}, {}
+    for n in range(60):  # notices with some words replaced, at any place of a text
+        name = rng.choice(sorted(notices))
+        words = split(notices[name])
+        for _ in range(rng.randrange(3)):
+            words[rng.randrange(len(words))] = "changed"
+        words = rng.choices(filler, k=rng.randrange(90)) + words + rng.choices(filler, k=rng.randrange(90))
+        texts[str(n)] = " ".join(words)
+        expected[str(n)] = {m for m, form in notices.items()
+                            if len(grams(split(form)) & grams(words)) >= 0.8 * len(grams(split(form)))}
+    df = spark.createDataFrame([*texts.items(), (None, "x"), ("empty", ""), ("null", None)], "doc_id string, text string")
+    got = {name: set() for name in texts}
+    for row in licenses.find_notices(df, notices).collect():
+        got[row.doc_id].add(row.license)
+    assert got == expected
