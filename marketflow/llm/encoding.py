@@ -1,6 +1,8 @@
 """Encoding texts with a SentencePiece vocabulary, and decoding them.
 
-The encoding is the sequence of pieces with the greatest total score.  Ordinary
+The encoding is the sequence of pieces with the greatest total log-probability.
+A byte-pair vocabulary file orders its pieces by frequency but holds no
+probabilities, so these follow Zipf's law: one over the piece's rank.  Ordinary
 texts are encoded whole.  A giant text is cut into chunks that are encoded side
 by side, with the same result.  A piece may cross a cut, so each cut has a few
 boundary states: how far a crossing piece reaches into the next chunk.  For each
@@ -12,7 +14,10 @@ every chunk is encoded alone.
 
 from __future__ import annotations
 
+import math
 import os
+import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +33,11 @@ from marketflow.session import stored
 MODEL_FILE = "piece_bpe_32k.model"
 #: Characters of a chunk; longer texts are cut.
 CHUNK_CHARS = 32_768
+#: Characters after a cut in which a word start is looked for, and characters that a chunk sees beyond its cuts.
+WORD_SEARCH = 160
+MARGIN = 256
+#: Scores are multiples of this, so that their sums over a chunk are exact in single precision.
+SCORE_STEP = 1 / 64
 
 # Fields appended to a serialized model override earlier ones: use scores as
 # log-probabilities (trainer_spec.model_type = unigram), and leave the leading
@@ -40,15 +50,61 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+def _varint(data: bytes, at: int) -> tuple[int, int]:
+    """The number that starts at ``at``, and where it ends."""
+    value = shift = 0
+    while data[at] & 0x80:
+        value |= (data[at] & 0x7F) << shift
+        at, shift = at + 1, shift + 7
+    return value | data[at] << shift, at + 1
+
+
+def _varint_bytes(value: int) -> bytes:
+    return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + _varint_bytes(value >> 7)
+
+
+def with_scores(model: bytes, scores: dict[int, float]) -> bytes:
+    """A serialized model whose pieces have the given scores; pieces without one keep theirs."""
+    out, at, piece = [], 0, 0
+    while at < len(model):
+        start = at
+        tag, at = _varint(model, at)
+        if tag & 7 != 2:  # a model's own fields are all messages
+            raise ValueError("not a SentencePiece model")
+        size, at = _varint(model, at)
+        body, at = model[at : at + size], at + size
+        if tag >> 3 == 1:
+            if piece in scores:
+                body += b"\x15" + struct.pack("<f", scores[piece])  # field 2, a float
+                out += [b"\x0a", _varint_bytes(len(body)), body]
+            else:
+                out.append(model[start:at])
+            piece += 1
+        else:
+            out.append(model[start:at])
+    return b"".join(out)
+
+
+_WORD_START = re.compile(r"(?<=[^ ▁]) ")
+
+
 class Vocabulary:
     """Pieces and scores of one model file."""
 
     def __init__(self, model: bytes):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model + _OVERRIDES)
         every = range(self.pieces.get_piece_size())
+        ranked = [i for i in every if not (self.pieces.is_byte(i) or self.pieces.is_control(i) or self.pieces.is_unknown(i))]
+        ranked.sort(key=lambda i: -self.pieces.get_score(i))
+        if ranked and self.pieces.get_score(ranked[0]) - self.pieces.get_score(ranked[-1]) >= len(ranked) - 1:
+            # scores that fall by one from piece to piece are ranks
+            total = sum(1 / n for n in range(1, len(ranked) + 1))
+            zipf = {i: round(-math.log(n * total) / SCORE_STEP) * SCORE_STEP for n, i in enumerate(ranked, 1)}
+            self.pieces = sentencepiece.SentencePieceProcessor(model_proto=with_scores(model, zipf) + _OVERRIDES)
         self.plain = {self.pieces.id_to_piece(i).replace("▁", " "): i for i in every
                       if not (self.pieces.is_byte(i) or self.pieces.is_control(i) or self.pieces.is_unknown(i))}
         self.longest = max(map(len, self.plain))
+        self.words_apart = not any(" " in piece.lstrip(" ") for piece in self.plain)
         self.bytes = [b""] * len(every)
         for piece, i in self.plain.items():
             self.bytes[i] = piece.encode()
@@ -61,17 +117,28 @@ class Vocabulary:
                 value = int(self.pieces.id_to_piece(i)[3:-1], 16)
                 self.bytes[i] = bytes([value])
                 self.costs[i] = 0 if 0x80 <= value < 0xC0 else self.unknown
+        self.block = [self.pieces.piece_to_id(f"<0x{value:02X}>") for value in "▁".encode()]
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self.pieces.encode(text), dtype=np.int32)
+        parts = text.split("▁")  # stands for a space in the vocabulary, so the character itself becomes bytes
+        ids = self.pieces.encode(parts[0])
+        for part in parts[1:]:
+            ids += self.block + self.pieces.encode(part)
+        return np.array(ids, dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
     def states(self, text: str, cut: int) -> list[int]:
-        """How far pieces that cross ``cut`` reach beyond it; 0 for a piece that ends there."""
+        """How far pieces that cross ``cut`` reach beyond it; 0 for a piece that ends there.
+
+        No piece crosses the start of a word, so if one follows soon, the left chunk reaches to it.
+        """
         if cut <= 0 or cut >= len(text):
             return [0]
+        word = _WORD_START.search(text, cut, cut + WORD_SEARCH) if self.words_apart else None
+        if word:
+            return [word.start() - cut]
         reach = range(1, min(self.longest, len(text) - cut) + 1)
         back = range(1, min(self.longest, cut) + 1)
         return [0] + [s for s in reach if any(text[cut - b : cut + s] in self.plain for b in back)]
@@ -111,8 +178,9 @@ def encode(texts: DataFrame, model_path: str | None = None, text_col: str = "tex
     """``texts`` without its text, with ``tokens`` (piece ids) appended.
 
     Characters outside the vocabulary become byte pieces.  Null texts give null
-    tokens and empty texts an empty list.  The character U+2581 stands for a
-    space in the vocabulary and is decoded as one.  Rows are encoded alone; repeated rows
+    tokens and empty texts an empty list.  Cut texts get the same tokens as whole
+    ones; only where no word starts near a cut, another encoding of equal score
+    may be chosen.  Rows are encoded alone; repeated rows
     stay repeated and other columns pass through (a column ``tokens`` is replaced).
     """
     path = model_path or default_model()
@@ -133,8 +201,7 @@ def encode(texts: DataFrame, model_path: str | None = None, text_col: str = "tex
 
 
 def _encode_giants(giants: DataFrame, rest: list[str], name: str, text_col: str, chunk_chars: int) -> DataFrame:
-    # a chunk's text reaches one longest piece beyond its cuts, at most 256 characters
-    margin = 256
+    margin = MARGIN
     prefixed = giants.select(F.struct(*rest).alias("row") if rest else F.lit(None).cast("string").alias("row"),
                              F.concat(F.lit(" "), text_col).alias("text"))
     cuts = F.sequence(F.lit(0), F.char_length("text") - 1, F.lit(chunk_chars))

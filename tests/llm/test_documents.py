@@ -122,9 +122,19 @@ def test_toxicity_learns_words_from_text_labels(spark):
     assert toxicity.score(df.where("doc_id = 1").withColumn("text", F.lit(None).cast("string")), model).first().toxicity.score == 0
 
 
+def best_score(vocabulary, text):
+    """The greatest total score of any split of a text into pieces, tried at every position."""
+    text, best = " " + text, [0.0]
+    for end in range(1, len(text) + 1):
+        ways = [best[start] + vocabulary.costs[vocabulary.plain[text[start:end]]]
+                for start in range(max(0, end - vocabulary.longest), end) if text[start:end] in vocabulary.plain]
+        best.append(max(ways, default=best[-1] + vocabulary.unknown))
+    return best[-1]
+
+
 def test_encoding_round_trip_and_chunks(spark):
     rng = random.Random(4)
-    texts = [None, "", " ", "a\tb\n c  ", "日本 😀 <s>", "x" * 700, *(
+    texts = [None, "", " ", "a\tb\n c  ", "日本 😀 <s>", "x" * 700, "a▁b ▁", *(
         "".join(rng.choices("the and of ing é\n", k=rng.randint(1, 900))) for _ in range(30))]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     whole = {r.doc_id: r.tokens for r in encoding.encode(df).collect()}
@@ -135,7 +145,9 @@ def test_encoding_round_trip_and_chunks(spark):
         assert cut[i].text == text
         if text and "😀" not in text:
             total = [vocabulary.costs[np.array(t)].sum() for t in (whole[i], cut[i].tokens)]
-            assert total[0] == pytest.approx(total[1], rel=1e-6)
+            assert total[0] == total[1] == best_score(vocabulary, text)
+        if text and " " in text:
+            assert cut[i].tokens == whole[i]
 
 
 def test_toxicity_of_a_sample_without_telling_words():
