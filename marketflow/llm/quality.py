@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions import computed_once
+from marketflow.llm.columns import with_others_aside
 
 MIN_WORDS = 20
 WINDOW_WORDS = 8
@@ -76,6 +77,10 @@ def verdict(rules: dict[str, tuple[str, float | None, float | None]]) -> Column:
     return F.array_compact(F.array(*broken))
 
 
+#: What ``quality_report`` appends to a text.
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "broken_rules", "kept")
+
+
 def quality_report(texts: DataFrame, text_col: str = "text",
                    rules: dict[str, tuple[str, float | None, float | None]] | None = None) -> DataFrame:
     """``texts`` with its measures, ``base_failed``, ``broken_rules`` and ``kept`` appended.
@@ -86,11 +91,13 @@ def quality_report(texts: DataFrame, text_col: str = "text",
     equal verdicts; other columns pass through, and a column named like a
     measure is replaced.
     """
-    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                "broken_rules", "kept")
+    table = RULES if rules is None else rules
+    measures = [m for m in MEASURES if m != text_col]
+    return with_others_aside(texts, [text_col], lambda df: _measured(df, text_col, table), measures)
+
+
+def _measured(df: DataFrame, text_col: str, rules: dict[str, tuple[str, float | None, float | None]]) -> DataFrame:
     whole = F.coalesce(F.col(text_col), F.lit(""))
-    df = texts.drop(*(m for m in measures if m != text_col))
-    passed = df.columns
     lines = F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     df = computed_once(df, _words=F.array_remove(F.split(whole, SPACES), ""), _lines=lines)
     df = _repeated_words(df)
@@ -112,9 +119,8 @@ def quality_report(texts: DataFrame, text_col: str = "text",
         "base_failed": (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
     })
-    df = df.withColumn("broken_rules", verdict(RULES if rules is None else rules))
-    df = df.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
-    return df.select(*passed, *measures)
+    df = df.withColumn("broken_rules", verdict(rules))
+    return df.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
 
 
 def keep_good(texts: DataFrame, text_col: str = "text") -> DataFrame:
