@@ -2,7 +2,10 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame, which is
 written as Parquet and read again as the next stage's ``docs``.  All stages but
-the last keep the columns of ``documents``.
+the last keep the columns of ``documents``, and further columns under any name.
+Null and empty texts have no words, so the first stage drops them.  Rows that
+repeat an id count as one document, of which the second stage keeps one row;
+rows without an id are kept.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.llm import encoding, mixing, quality, simhash, suffixes
+from marketflow.llm.columns import with_others_aside
 from marketflow.llm.queries import MIX_SHARE, MIX_WEIGHTS, source_domain
 from marketflow.session import stored
 
@@ -27,14 +31,18 @@ def keep_distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that other documents hold already; documents left without a word are dropped."""
-    cut = suffixes.remove_repeats(docs, whole_characters=True)
-    cut = cut.withColumn("text", F.col("repeats.kept").cast("string")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    def cut(texts: DataFrame) -> DataFrame:
+        kept = F.col("repeats.kept").cast("string")
+        return (suffixes.remove_repeats(texts, whole_characters=True).withColumn("text", kept)
+                .where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn("n_chars", F.char_length("text").cast("long")))
+
+    return with_others_aside(docs, ["doc_id", "text", "n_chars"], cut)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Choose documents by the target weights; a document is repeated for each epoch that uses it."""
-    return mixing.repeat_copies(mixing.mix(docs, MIX_WEIGHTS, source_domain(), MIX_SHARE)).select(docs.columns)
+    return with_others_aside(docs, ["doc_id", "text", "lang", "source"], lambda texts: mixing.repeat_copies(
+        mixing.mix(texts, MIX_WEIGHTS, source_domain(), MIX_SHARE)))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
