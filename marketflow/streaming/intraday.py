@@ -91,11 +91,17 @@ class PollTable:
         self._hold(waiting, complete, batch_id)
 
     def finish(self, spark: SparkSession) -> None:
-        """Land the polls still held, at the end of the input; the stream must have stopped without an error."""
+        """Land the polls still held, at the end of the input.
+
+        If the stream was stopped after a batch had landed its polls but before it noted so, some of
+        the held polls are in the table already.  Then nothing is done, and the restarted stream repeats that batch.
+        """
         state = _written(lambda: spark.read.parquet(f"{self.path}_held/state"))
         last = state.agg(F.max("batch_id")).first()[0] if state is not None else None
         if last is None:
             return
+        if not self.bars(spark).where(F.col("landing") > 2 * last + 1).isEmpty():
+            return
         upto, held = self._held(spark, last)
         newest = held.agg(F.max("poll_id")).first()[0]
         if newest is not None:

@@ -130,6 +130,22 @@ def test_repeated_batch_lands_the_same(spark, scratch):
     assert sorted((r.poll_id, r.ticker) for r in table.bars(spark).collect()) == [(1, "AAA"), (2, "AAA"), (2, "BBB"), (3, "AAA")]
 
 
+def test_batch_that_a_stop_breaks_off_is_repeated(spark, scratch, monkeypatch):
+    table = PollTable(scratch + "/out")
+    first, second = (spark.createDataFrame(b, POLLS) for b in
+                     ([poll_call(1, 1, "AAA", 1), poll_call(2, 2, "AAA", 1)], [poll_call(3, 2, "BBB", 1), poll_call(4, 3, "AAA", 1)]))
+    table.land_batch(first, 0)
+    with monkeypatch.context() as stop, pytest.raises(KeyboardInterrupt):
+        stop.setattr(PollTable, "_hold", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        table.land_batch(second, 1)
+    bars = lambda: sorted((r.poll_id, r.ticker) for r in table.bars(spark).collect())
+    table.finish(spark)
+    assert bars() == [(1, "AAA"), (2, "AAA"), (2, "BBB")]  # poll 2 stands there once
+    table.land_batch(second, 1)
+    table.finish(spark)
+    assert bars() == [(1, "AAA"), (2, "AAA"), (2, "BBB"), (3, "AAA")]
+
+
 def test_one_alert_for_each_pair_whichever_bar_comes_first(spark, scratch):
     # AAA: the earlier bar comes last; BBB moves by exactly the share; CCC by less; DDD falls, and its bars repeat
     batches = [[poll_call(1, 1, "AAA", 6, close=102), poll_call(2, 1, "BBB", 1, close=100), poll_call(3, 1, "CCC", 1, 6, close=100)],
@@ -241,7 +257,8 @@ def test_start_position_per_partition(spark, sf001, scratch):
     assert got.where("partition = 0").agg(F.min("offset")).first()[0] == 100
 
 
-def test_bounded_run_stops_both_streams(spark, sf001):
-    out = {r.query: r.rows for r in S.stream_bounded_run(spark, sf001, run_seconds=8).collect()}
+@pytest.mark.parametrize("seconds", [3, 8])  # a short run ends in the middle of a batch
+def test_bounded_run_stops_both_streams(spark, sf001, seconds):
+    out = {r.query: r.rows for r in S.stream_bounded_run(spark, sf001, run_seconds=seconds).collect()}
     assert set(out) == {"news_sentiment_stream", "intraday_poll_stream"}
     assert not [q for q in spark.streams.active]
