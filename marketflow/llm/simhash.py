@@ -13,6 +13,8 @@ those one step away, and only fingerprints that share a cell are compared.
 Crowded cells are not paired: their fingerprints are entered again on the grid
 of one-bit segments.  There the distance is exact, so all members of a cell are
 linked and a star around one member keeps the group connected.
+
+The joins are merge joins, so that no table is gathered in the driver's memory.
 """
 
 from __future__ import annotations
@@ -88,7 +90,7 @@ def links(points: DataFrame) -> DataFrame:
     near = F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash"))) <= MAX_BITS
     cells = _grid(points, SEGMENT_BITS)
     shared = cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(cells.join(shared, "cell"), "simhash-cells")
+    members = stored(cells.join(shared.hint("merge"), "cell"), "simhash-cells")
     paired = (members.where(F.col("n") <= PAIRED_CELL).groupBy("cell")
               .agg(F.collect_list(F.struct("simhash", "id")).alias("all"))
               .select("all", F.explode("all").alias("a")).select("a", F.explode("all").alias("b"))
@@ -97,7 +99,7 @@ def links(points: DataFrame) -> DataFrame:
     crowded = members.where(F.col("n") > PAIRED_CELL).select("id", "simhash").distinct()
     fine = _grid(crowded, 1)
     centres = fine.groupBy("cell").agg(F.min(F.struct("id", "simhash")).alias("b"), F.count("*").alias("n")).where("n > 1")
-    starred = (fine.join(centres, "cell").select(F.struct("id", "simhash").alias("a"), "b")
+    starred = (fine.join(centres.hint("merge"), "cell").select(F.struct("id", "simhash").alias("a"), "b")
                .where((F.col("a.id") != F.col("b.id")) & near)
                .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
     return paired.union(starred).distinct()
@@ -117,8 +119,8 @@ def near_duplicate_groups(texts: DataFrame, id_col: str = "doc_id", text_col: st
     prints = stored(fingerprints(narrow, "text", shingle_words), "simhash-prints")
     points = stored(prints.where("id IS NOT NULL").groupBy("simhash").agg(F.min("id").alias("id")), "simhash-points")
     groups = connected_components(links(points), "a", "b", node="id").select("id", "component")
-    named = points.join(groups, "id", "left").select("simhash", F.coalesce("component", "id").alias("component"))
-    return (prints.join(named, "simhash", "left")
+    named = points.join(groups.hint("merge"), "id", "left").select("simhash", F.coalesce("component", "id").alias("component"))
+    return (prints.join(named.hint("merge"), "simhash", "left")
             .select(F.col("id").alias(id_col), F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"),
                     F.when(F.col("id").isNotNull(), F.col("component")).alias("component_id")))
 

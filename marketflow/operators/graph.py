@@ -6,6 +6,10 @@ small-star step does the same for the smaller neighbours.  Repeated, they turn
 each component into a star around its smallest node in a number of rounds that
 grows with the logarithm of the graph, even for long chains.  Every round is
 written to the shared folder, so a lost executor recomputes at most one round.
+
+All joins are merge joins.  A round joins several tables that Spark would
+broadcast, and building all of them at once takes more memory than a small
+driver has.
 """
 
 from __future__ import annotations
@@ -33,10 +37,10 @@ def connected_components(edges: DataFrame, src: str, dst: str, node: str = "node
             break
         state = after
     nodes = ends.select(F.col("hi").alias("v")).union(ends.select("lo")).distinct()
-    labels = (nodes.join(links.withColumnRenamed("hi", "v"), "v", "left")
+    labels = (nodes.join(links.withColumnRenamed("hi", "v").hint("merge"), "v", "left")
               .select("v", F.coalesce("lo", "v").alias("component")))
     sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "component").select(F.col("v").alias(node), "component", "size")
+    return labels.join(sizes.hint("merge"), "component").select(F.col("v").alias(node), "component", "size")
 
 
 def _state(links: DataFrame) -> tuple:
@@ -48,10 +52,10 @@ def _large_star(links: DataFrame) -> DataFrame:
     around = links.select(F.col("lo").alias("v"), F.col("hi").alias("w")).union(links.select("hi", "lo"))
     least = around.groupBy(F.col("v").alias("lo")).agg(F.min("w").alias("m"))
     least = least.select("lo", F.least("lo", "m").alias("m"))
-    return links.join(least, "lo").select("hi", F.col("m").alias("lo")).distinct()
+    return links.join(least.hint("merge"), "lo").select("hi", F.col("m").alias("lo")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     least = links.groupBy("hi").agg(F.min("lo").alias("m"))
-    hooked = links.join(least, "hi").where("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    hooked = links.join(least.hint("merge"), "hi").where("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     return least.withColumnRenamed("m", "lo").union(hooked).distinct()

@@ -11,3 +11,11 @@ def test_long_chain_and_odd_edges(spark):
 
 def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
+
+
+def test_no_table_is_gathered_for_a_broadcast(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long")
+    groups = connected_components(edges, "a", "b")
+    groups.collect()
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
