@@ -133,5 +133,5 @@ def keep_first(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     groups = near_duplicate_groups(texts, id_col, text_col)
     first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    kept = texts.join(first, id_col, "left_semi").dropDuplicates([id_col])
+    kept = texts.join(first.hint("merge"), id_col, "left_semi").dropDuplicates([id_col])
     return kept.unionByName(texts.where(F.col(id_col).isNull()))

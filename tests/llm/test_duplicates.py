@@ -121,9 +121,9 @@ def test_minhash_classes_equal_brute_force(spark, monkeypatch, block):
     assert {r.doc_id: r.class_id for r in minhash.near_duplicate_classes(df, prints).collect()} == classes
 
 
-def test_groups_are_joined_without_a_broadcast(spark):
+def test_groups_and_kept_texts_are_joined_without_a_broadcast(spark):
     texts = spark.createDataFrame(texts_with_copies(), "doc_id long, text string")
-    for result in (simhash.near_duplicate_groups(texts),):
+    for result in (simhash.near_duplicate_groups(texts), simhash.keep_first(texts)):
         result.collect()
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
