@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketflow.operators import intraday as I
+from marketflow.operators.bars import parse_intraday_bars
 from marketflow.plans import queries as Q
 from marketflow.plans import streams as S
 from marketflow.sources.messages import MESSAGE_SCHEMA, read_message_stream
@@ -191,6 +192,16 @@ def test_files_of_every_format_hold_the_polls(spark, some_polls):
         PollTable("unused", fmt="xls")
 
 
+def test_only_bars_of_copied_responses_are_compared(spark):
+    calls = [poll_call(1, 1, "AAA", 1, 1), poll_call(2, 1, "BBB", 2)]
+    for rows, compared in ((calls, False), ([*calls, calls[0]], True)):
+        bars = parse_intraday_bars(spark.createDataFrame(rows, POLLS))
+        assert bag(bars, ["ticker"]) == Counter({("AAA",): 2, ("BBB",): 1})
+        bars.collect()
+        final = bars._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert ("hashpartitioning(line_no" in final) == compared
+
+
 def files_read(df):
     return df.select(F.input_file_name()).distinct().count()
 
