@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.operators.bars import BAR_CELLS, INTRADAY, body_lines, read_bar_lines, successful
+from marketflow.operators.bars import BAR_CELLS, INTRADAY, parse_intraday_bars, rejected_lines
 from marketflow.operators.intraday import first_bars, without_void_polls
 from marketflow.operators.responses import utc_date
 from marketflow.sinks.files import read_table, source_name, write_table
@@ -49,7 +49,7 @@ class PollTable:
 
     A poll is complete once a call has come of the ``hold``-th poll after it; calls
     that come still later are only noted in ``<path>_late``.  Lines that are no bars go to
-    ``quarantine``.  ``options`` are those of the CSV writer; empty ones are dropped.
+    ``quarantine``.  ``options`` are those of the writer; empty ones are dropped.
     """
 
     def __init__(self, path: str, quarantine: str | None = None, dedupe: bool = False, fmt: str = "parquet",
@@ -127,20 +127,21 @@ class PollTable:
         spark = calls.sparkSession
         # one id for each minute of polling, so a year of them is a few megabytes
         polls = calls.groupBy("poll_id").agg(utc_date(F.min("polled_at")).alias("poll_date"))
-        lines = body_lines(successful(without_void_polls(calls)), ["request_id", "poll_id", "ticker"])
-        # copies of a response are collapsed as parsed lines, so that no body is shuffled
-        read = read_bar_lines(lines, INTRADAY).distinct().persist()
+        kept = without_void_polls(calls)
+        first = None
+        if self.dedupe:  # copies of a response bring no other first bars
+            first = first_bars(parse_intraday_bars(kept, collapse=False)).select(*POLL_BAR_COLUMNS).persist()
+            bars = self._unseen(first, landing)
+        else:
+            bars = parse_intraday_bars(kept).select(*POLL_BAR_COLUMNS)
         try:
-            bars = read.where("valid").select(*POLL_BAR_COLUMNS)
-            if self.dedupe:
-                bars = self._unseen(first_bars(bars).select(*POLL_BAR_COLUMNS), landing)
             bars = bars.join(F.broadcast(polls), "poll_id").withColumn("landing", F.lit(landing).cast("bigint"))
             write_table(bars, self.path, self.fmt, "overwrite", self.options, ["poll_date", "landing"])
-            if self.quarantine:
-                (read.where(~F.col("valid")).select(F.lit(INTRADAY).alias("source"), "request_id", "line_no", "line")
-                 .write.mode("overwrite").parquet(f"{self.quarantine}/landing={landing}"))
         finally:
-            read.unpersist()
+            if first is not None:
+                first.unpersist()
+        if self.quarantine:  # reading the lines again costs less than keeping all of them
+            rejected_lines(kept, INTRADAY).write.mode("overwrite").parquet(f"{self.quarantine}/landing={landing}")
         if self.alert_share is not None:
             self._alert(spark, landing)
 
