@@ -194,8 +194,8 @@ def merge_landings(spark: SparkSession, table: PollTable, rows_per_file: int = 5
     last, rows = bars.agg(F.max("landing"), F.count("*")).first()
     if last is None:
         return None
-    dated = bars.repartitionByRange(rows // rows_per_file + 1, "timestamp", "ticker")
-    return VersionedTable(spark, f"{table.path}_merged").replace(dated, last)
+    # each task reads many small files and writes one, without a shuffle
+    return VersionedTable(spark, f"{table.path}_merged").replace(bars.coalesce(rows // rows_per_file + 1), last)
 
 
 def start_intraday_poll_stream(responses: DataFrame, table: PollTable, checkpoint: str, trigger: dict | None = None,
