@@ -192,6 +192,11 @@ def test_files_of_every_format_hold_the_polls(spark, some_polls):
         PollTable("unused", fmt="xls")
 
 
+def test_written_text_is_compressed(spark, some_polls):
+    files = S.intraday_stream_files(spark, some_polls).inputFiles()
+    assert any(f.endswith(".json.gz") for f in files) and not any(f.endswith(".json") for f in files)
+
+
 def test_only_bars_of_copied_responses_are_compared(spark):
     calls = [poll_call(1, 1, "AAA", 1, 1), poll_call(2, 1, "BBB", 2)]
     for rows, compared in ((calls, False), ([*calls, calls[0]], True)):
