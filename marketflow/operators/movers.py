@@ -91,8 +91,10 @@ def recomputed_movers(bars: DataFrame, top: int = TOP) -> DataFrame:
     close, volume).  Moves are in basis points of whole cents; the first
     ``top`` per category, ties by ticker.
     """
-    latest = bars.withColumn("_max", F.max("timestamp").over(Window.partitionBy("market", "run_date")))
-    rows = (latest.where(F.col("timestamp") == F.col("_max"))
+    # one small row for each market-date; a window would sort and hold all bars instead
+    newest = bars.groupBy(F.col("market").alias("_market"), F.col("run_date").alias("_run_date")).agg(F.max("timestamp").alias("_max"))
+    same_run = F.col("market").eqNullSafe(F.col("_market")) & F.col("run_date").eqNullSafe(F.col("_run_date"))
+    rows = (bars.join(F.broadcast(newest), same_run & (F.col("timestamp") == F.col("_max")), "left_semi")
             .select("market", "run_date", "ticker", "open", "close", "volume").distinct())
     o = F.floor(F.col("open") * 100).cast("bigint")
     c = F.floor(F.col("close") * 100).cast("bigint")

@@ -2,6 +2,7 @@
 
 import re
 
+from marketflow.operators.movers import recomputed_movers
 from marketflow.plans import queries as Q
 
 
@@ -72,3 +73,13 @@ def test_minute_bar_queries_shuffle_no_bodies(spark, sf001):
         plan = explain(query(spark, sf001)._jdf.queryExecution(), "formatted")
         shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]", plan)
         assert shuffled and not any("body" in columns for columns in shuffled)
+
+
+def test_latest_bars_are_found_without_sorting_all_bars(spark):
+    bars = spark.sql("SELECT * FROM VALUES (null, date'2026-03-02', 'A', date'2026-02-26', 1.0, 2.0, 5L), "
+                     "(null, date'2026-03-02', 'A', date'2026-02-27', 1.0, 3.0, 6L), (null, date'2026-03-02', 'B', date'2026-02-26', 1.0, 9.0, 7L) "
+                     "AS t(market, run_date, ticker, timestamp, open, close, volume)").selectExpr("* EXCEPT (market)", "cast(market as string) market")
+    movers = recomputed_movers(bars)
+    assert not re.search(r"Window \[max\(timestamp", plan(movers))
+    assert {(r.category, r.ticker, r.bp) for r in movers.collect()} == {
+        (c, "A", 20000) for c in ("top_gainers", "top_losers", "most_actively_traded")}
