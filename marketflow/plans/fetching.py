@@ -20,6 +20,8 @@ from marketflow.sources.fetch import TRY_SCHEMA, Transport, call_service, replay
 from marketflow.sources.recorded import load_table
 
 BASE_URL = "https://api.example.com/query"
+#: Stored responses in a file.  Their bodies compress so well that files cut by size would be parsed by a few tasks.
+RESPONSES_PER_FILE = 500
 
 #: Answers requests (REQUEST_SCHEMA) with one row for each try (TRY_SCHEMA).
 Fetch = Callable[[DataFrame], DataFrame]
@@ -59,7 +61,8 @@ def fetch_daily(runs: DataFrame, fetch: Fetch, store: str, base_url: str = BASE_
     runs = runs.select("market", "run_date").distinct()
 
     def ask(requests: DataFrame, folder: str) -> DataFrame:
-        fetch(requests.withColumn("url", endpoint_url(base_url))).write.parquet(f"{store}/{folder}")
+        answers = fetch(requests.withColumn("url", endpoint_url(base_url)))
+        answers.write.option("maxRecordsPerFile", RESPONSES_PER_FILE).parquet(f"{store}/{folder}")
         return spark.read.schema(TRY_SCHEMA).parquet(f"{store}/{folder}")
 
     endpoints = F.explode(F.array(F.lit("listing"), F.lit("movers"))).alias("endpoint")

@@ -169,3 +169,15 @@ def test_rerun_of_a_failed_date_equals_a_fresh_load(spark, sf001, scratch):
         assert bag(read(spark, getattr(out, folder)).drop("_file", "_seq")) == bag(read(spark, getattr(fresh, folder)).drop("_file", "_seq"))
     assert landing.read_ticker_lists(spark, out.lists).where(F.col("run_date") == dates[0]).count() == 0
     assert (reported(dates[0]), reported(dates[1])) == (0, before)
+
+
+def test_folders_of_a_landing_are_spread_over_tasks(spark, scratch):
+    markets = [f"M{i}" for i in range(12)]
+    movers = spark.createDataFrame([(dt.date(2026, 3, 2), m, "top_gainers", 1, "A", 5) for m in markets],
+                                   "run_date date, market string, category string, rank int, ticker string, volume bigint")
+    for name in ("price", "change_amount", "change_percentage"):
+        movers = movers.selectExpr("*", f"cast(1 as decimal(18,4)) {name}")
+    landing.write_movers_by_category(movers, scratch + "/movers")
+    files = glob.glob(f"{scratch}/movers/*/*/*/part-*.csv")
+    assert len(files) == len(markets)
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1  # the number of the task
