@@ -30,6 +30,8 @@ POLL_BAR_SCHEMA = ("poll_id bigint, ticker string, timestamp timestamp_ntz, open
                    "low decimal(18,4), close decimal(18,4), volume bigint, poll_date date, landing bigint")
 ALERT_SCHEMA = ("ticker string, timestamp timestamp_ntz, close decimal(18,4), prev_close decimal(18,4), change double, "
                 "poll_id bigint")
+# Given to the reader, since a stop during the first write leaves a folder without files.
+STATE_SCHEMA = "batch_id bigint, upto bigint, slot int"
 CALL_COLUMNS = ["request_id", "poll_id", "polled_at", "ticker", "status", "body"]
 ALERT_MINUTES = 5
 
@@ -96,7 +98,7 @@ class PollTable:
         If the stream was stopped after a batch had landed its polls but before it noted so, some of
         the held polls are in the table already.  Then nothing is done, and the restarted stream repeats that batch.
         """
-        state = _written(lambda: spark.read.parquet(f"{self.path}_held/state"))
+        state = _written(lambda: spark.read.schema(STATE_SCHEMA).parquet(f"{self.path}_held/state"))
         last = state.agg(F.max("batch_id")).first()[0] if state is not None else None
         if last is None:
             return
@@ -111,7 +113,7 @@ class PollTable:
     def _held(self, spark: SparkSession, batch_id: int) -> tuple[int | None, DataFrame | None]:
         """The last poll that was complete after a batch, and the calls held by then."""
         slot = batch_id % 2
-        state = _written(lambda: spark.read.parquet(f"{self.path}_held/state"))
+        state = _written(lambda: spark.read.schema(STATE_SCHEMA).parquet(f"{self.path}_held/state"))
         found = state.where((F.col("slot") == slot) & (F.col("batch_id") == batch_id)).first() if state is not None else None
         if found is None:
             return None, None

@@ -278,3 +278,10 @@ def test_bounded_run_stops_both_streams(spark, sf001, seconds):
     out = {r.query: r.rows for r in S.stream_bounded_run(spark, sf001, run_seconds=seconds).collect()}
     assert set(out) == {"news_sentiment_stream", "intraday_poll_stream"}
     assert not [q for q in spark.streams.active]
+
+
+def test_polls_stopped_during_the_first_write_are_not_landed(spark, scratch):
+    Path(f"{scratch}/bars_held/state/slot=0").mkdir(parents=True)
+    table = PollTable(f"{scratch}/bars")
+    table.finish(spark)
+    assert table.bars(spark).isEmpty()
