@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 from marketflow.operators import news as N
+from marketflow.operators.lookup import news_index
 
 D1 = dt.date(2023, 8, 2)
 
@@ -75,3 +76,13 @@ def test_failed_status_gives_nothing(spark):
 def test_non_ascii_text_kept(spark):
     doc = {"feed": [art(mentions=[m("ÅBC", "Neutral")])]}
     assert parsed(spark, doc) == [(1, 1, "ÅBC", D1, "Neutral")]
+
+
+def test_news_index_builds_mentions_inside_their_response(spark):
+    feeds = [[art(mentions=[m("A"), m("B")]), art(mentions=[m("C")]), art()], [art(mentions=[])],
+             [art(mentions=[m("D")]), art(mentions=[m("E"), m("F", None)]), art(mentions=[m("G")])]]
+    news = responses(spark, [json.dumps({"feed": f}) for f in feeds])
+    mentions = news_index(news.union(news)).mentions  # every response comes twice
+    got = [(r.request_id, *x) for r in mentions.collect() for x in r.mentions]
+    assert sorted(got) == sorted(tuple(r) for r in N.parse_news_sentiment(news).collect()) and len(got) == 5
+    assert "Generate" not in mentions._jdf.queryExecution().optimizedPlan().toString()
