@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketflow.operators import intraday as I
 from marketflow.operators.bars import parse_intraday_bars
+from marketflow.operators.lookup import materialized_index
 from marketflow.plans import queries as Q
 from marketflow.plans import streams as S
 from marketflow.sources.messages import MESSAGE_SCHEMA, read_message_stream
@@ -52,6 +53,22 @@ def test_news_stream_equals_batch_across_restart(spark, sf001, scratch):
     assert bag(spark.read.parquet(scratch + "/out"), cols) == bag(Q.news_sentiment_batch(spark, sf001), cols)
 
 
+def test_stream_with_a_stored_index_parses_no_news(spark, scratch):
+    # made-up news and requests
+    body = '{"feed": [{"time_published": "20260301T120000", "ticker_sentiment": [{"ticker": "B", "ticker_sentiment_label": "Neutral"}]}]}'
+    news = spark.createDataFrame([(1, "A", dt.datetime(2026, 3, 2), 200, body)],
+                                 "request_id bigint, ticker string, fetched_at timestamp, status int, body string")
+    index = materialized_index(news)
+    spark.range(3).selectExpr(
+        "cast(null AS binary) AS key", "cast('A' AS binary) AS value", "'t' AS topic", "0 AS partition", "id AS offset",
+        "timestamp'2026-03-03 10:00:00' AS timestamp", "0 AS timestampType").write.parquet(scratch + "/topic")
+    run_to_end(start_news_sentiment_stream(
+        read_message_stream(spark, scratch + "/topic"), spark.createDataFrame([("A",)], "ticker string"),
+        news.withColumn("body", F.lit("unread")), scratch + "/out", scratch + "/cp", index=index))
+    rows = spark.read.parquet(scratch + "/out")
+    assert bag(rows, ["ticker", "timestamp", "sentiment"]) == Counter({("B", dt.date(2026, 3, 1), "Neutral"): 3})
+
+
 def test_poll_stream_equals_batch_and_dedupe_keeps_first(spark, sf001, scratch):
     resp = load_table(spark, sf001, "intraday_responses")
     split_files(spark, resp, "poll_id", scratch + "/polls")
