@@ -8,6 +8,7 @@ estimates the Jaccard similarity of their shingle sets.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,8 @@ BLOCK_TEXTS = 512
 BLOCK_CHARS = 8_000_000
 #: Shingles looked at together when blocks are compared.
 SHINGLE_COLUMNS = 4096
+#: Hash values by which the keys of a join are noted, one bit each; all of them take 8 MB.
+NOTED_HASHES = 1 << 26
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -70,32 +73,59 @@ def edited(text: str, following: str) -> str:
     return text[: len(text) - half] + following[:half]
 
 
-def _compare(rows: Iterator[tuple[int | None, bytes]]) -> Iterator[tuple]:
+def _packed(raw: Column) -> Column:
+    """Texts compressed one by one, for a shuffle; Spark's own compression leaves them half as large again."""
+
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        return pd.Series([zlib.compress(t, 1) for t in texts])
+
+    return pack(raw)
+
+
+def _noted(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is among the values of the only column of ``wanted``, and few others.
+
+    A join that follows then shuffles little that finds no partner.  The values are
+    noted by hash in bitmaps of bounded size that every task gets.
+    """
+    place = lambda name: F.pmod(F.xxhash64(name), F.lit(NOTED_HASHES))
+    value = place(wanted.columns[0])
+    maps = (wanted.groupBy(F.bitmap_bucket_number(value).alias("_map"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("_bits")))
+    bit = F.bitmap_bit_position(place(key)).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = (F.bitmap_bucket_number(place(key)) == F.col("_map")) & (F.getbit(byte, bit % 8) == 1)
+    return rows.join(F.broadcast(maps), found, "left_semi")
+
+
+def _compare(rows: Iterator[tuple[int | None, bytes, int | None]]) -> Iterator[tuple]:
     """Result rows for each text and the one after it, then the two ends of the partition."""
     previous, first = None, None
-    for doc, raw in rows:
-        current = (doc, raw, signature(raw))
+    for doc, raw, group in rows:
+        current = (doc, raw, signature(raw), group)
         if previous is None:
             first = current
         else:
             yield _result(previous, current)
         previous = current
     if first:
-        for edge, (doc, raw, _) in (("first", first), ("last", previous)):
-            yield doc, None, None, None, None, None, None, None, raw, edge
+        for edge, (doc, raw, _, group) in (("first", first), ("last", previous)):
+            yield doc, None, None, None, None, None, None, None, group, raw, edge
 
 
 def _result(this: tuple, following: tuple) -> tuple:
-    doc, raw, own = this
+    doc, raw, own, group = this
     text, after = (x.decode("utf-8", "surrogateescape") for x in (raw, following[1]))
     changed = edited(text, after).encode("utf-8", "surrogateescape")
     other = signature(changed)
     return (doc, len(text), hashlib.sha256(changed).digest(), own.tobytes(), other.tobytes(),
-            likeness(own, other), likeness(own, following[2]), hashlib.sha256(raw).digest(), None, None)
+            likeness(own, other), likeness(own, following[2]), hashlib.sha256(raw).digest(), group, None, None)
 
 
 FIELDS = ("doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
-          "near_edited double, near_next double, text_sha256 binary, raw binary, edge string")
+          "near_edited double, near_next double, text_sha256 binary, class_id long, raw binary, edge string")
+_INTEGERS = {"doc_id": "Int64", "n_chars": "Int64", "class_id": "Int64"}
 
 
 def _frames(rows: Iterator[tuple], size: int = 2000) -> Iterator[pd.DataFrame]:
@@ -104,13 +134,26 @@ def _frames(rows: Iterator[tuple], size: int = 2000) -> Iterator[pd.DataFrame]:
     for row in rows:
         held.append(row)
         if len(held) == size:
-            yield pd.DataFrame(held, columns=names).astype({"doc_id": "Int64", "n_chars": "Int64"})
+            yield pd.DataFrame(held, columns=names, dtype=object).astype(_INTEGERS)
             held = []
     if held:
-        yield pd.DataFrame(held, columns=names).astype({"doc_id": "Int64", "n_chars": "Int64"})
+        yield pd.DataFrame(held, columns=names, dtype=object).astype(_INTEGERS)
+
+
+def _with_classes(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[int | None, bytes, int | None]]:
+    """Id, text and class of each text; a row without text comes before the texts of its id and names their class."""
+    known, group = None, None
+    for frame in frames:
+        for doc, raw, named in zip(frame["doc_id"], frame["raw"], frame["class_id"]):
+            doc = None if pd.isna(doc) else int(doc)
+            if raw is None:
+                known, group = doc, int(named)
+            else:
+                yield doc, zlib.decompress(raw), group if known == doc else None
 
 
-def edit_sensitivity(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def edit_sensitivity(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     classes: DataFrame | None = None) -> DataFrame:
     """Fingerprint each text and show how the fingerprint follows an edit.
 
     The edit replaces the last half of the text by the start of the next text,
@@ -118,22 +161,27 @@ def edit_sensitivity(texts: DataFrame, id_col: str = "doc_id", text_col: str = "
     n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
     near_next and text_sha256, one row for each row of ``texts``.  Null texts count as empty,
     rows that repeat an id follow each other, rows without an id come last, and
-    a single text follows itself.
+    a single text follows itself.  With ``classes``, as ``near_duplicate_classes``
+    gives them, each row also has its class_id.
 
     Texts are sorted into ranges of ids and each range is read once in order.
     The texts at the two ends of a range meet their neighbours in a small
-    second step.
+    second step.  Classes are sorted in among the texts, which spares a join of
+    the fingerprints.
     """
-    ordered = (small_batches(texts).select(F.col(id_col).cast("long").alias("doc_id"),
-                            F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("raw"))
-               .repartitionByRange(F.desc_nulls_last("doc_id")).sortWithinPartitions(F.desc_nulls_last("doc_id"), "raw"))
+    doc = F.col(id_col).cast("long").alias("doc_id")
+    rows = small_batches(texts).select(doc, _packed(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("raw"),
+                                       F.lit(0).cast("long").alias("class_id"))
+    if classes is not None:
+        rows = rows.union(classes.select(doc, F.lit(None).cast("binary"), F.col("class_id").cast("long")))
+    ordered = (rows.repartitionByRange(F.desc_nulls_last("doc_id"))
+               .sortWithinPartitions(F.desc_nulls_last("doc_id"), F.asc_nulls_first("raw")))
 
     def ranges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = ((None if pd.isna(d) else int(d), r) for f in frames for d, r in zip(f["doc_id"], f["raw"]))
-        yield from _frames(_compare(rows))
+        yield from _frames(_compare(_with_classes(frames)))
 
     done = stored(ordered.mapInPandas(ranges, FIELDS).withColumn("part", F.spark_partition_id()), "minhash")
-    ends = done.where("edge IS NOT NULL").select("part", "edge", "doc_id", "raw")
+    ends = done.where("edge IS NOT NULL").select("part", "edge", "doc_id", "class_id", "raw")
     parts = ends.select("part").distinct()
     every = Window.orderBy("part")
     chain = parts.select("part", F.coalesce(F.lead("part").over(every), F.first("part").over(every)).alias("next"))
@@ -141,15 +189,16 @@ def edit_sensitivity(texts: DataFrame, id_col: str = "doc_id", text_col: str = "
     first = ends.where("edge = 'first'").select(F.col("part").alias("next"), F.col("raw").alias("next_raw"))
 
     def seams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = ((None if pd.isna(d) else int(d), a, b) for f in frames
-                for d, a, b in zip(f["doc_id"], f["raw"], f["next_raw"]))
-        yield from _frames(_result((d, a, signature(a)), (None, b, signature(b))) for d, a, b in rows)
+        rows = ((*(None if pd.isna(i) else int(i) for i in (d, c)), a, b) for f in frames
+                for d, c, a, b in zip(f["doc_id"], f["class_id"], f["raw"], f["next_raw"]))
+        yield from _frames(_result((d, a, signature(a), c), (None, b, signature(b))) for d, c, a, b in rows)
 
-    closed = last.join(first, "next").select("doc_id", "raw", "next_raw").mapInPandas(seams, FIELDS)
+    closed = last.join(first, "next").select("doc_id", "class_id", "raw", "next_raw").mapInPandas(seams, FIELDS)
     whole = done.where("edge IS NULL").drop("part").unionByName(closed)
     return whole.select(
         F.col("doc_id").alias(id_col), "n_chars", _digits("edited_sha256"), _digits("fingerprint"),
-        _digits("edited_fingerprint"), "near_edited", "near_next", _digits("text_sha256"))
+        _digits("edited_fingerprint"), "near_edited", "near_next", _digits("text_sha256"),
+        *([] if classes is None else ["class_id"]))
 
 
 def _digits(name: str) -> Column:
@@ -162,7 +211,7 @@ def _compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         pairs = []
         for a, b, raw in zip(frame["a"], frame["b"], frame["raw"]):
-            hashes = np.unique(shingle_hashes(raw))
+            hashes = np.unique(shingle_hashes(zlib.decompress(raw)))
             if a == b:
                 centre = hashes
                 continue
@@ -181,6 +230,7 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK_PAIRS).alias("blocks"))
     block = F.pmod(F.xxhash64("b"), F.col("blocks"))
     placed = stored(pairs.join(blocks, "a").select("a", "b", block.alias("block")), "minhash-candidates")
+    texts = _noted(texts, "id", placed.select("a").union(placed.select("b"))).select("id", _packed(F.col("raw")).alias("raw"))
     partners = placed.join(texts.withColumnRenamed("id", "b"), "b").select("a", "block", "b", "raw")
     centres = placed.select("a", "block").distinct().join(texts.withColumnRenamed("id", "a"), "a")
     both = partners.unionByName(centres.select("a", "block", F.col("a").alias("b"), "raw"))
@@ -219,7 +269,7 @@ def _links(ids: np.ndarray, groups: np.ndarray, hashes: list[np.ndarray]) -> lis
 
 
 def _links_of_blocks(frame: pd.DataFrame) -> pd.DataFrame:
-    hashes = [np.unique(shingle_hashes(raw)) for raw in frame["raw"]]
+    hashes = [np.unique(shingle_hashes(zlib.decompress(raw))) for raw in frame["raw"]]
     links = _links(frame["b"].to_numpy(), frame["component"].to_numpy(), hashes)
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
@@ -243,6 +293,7 @@ def _similar_within(members: DataFrame, texts: DataFrame) -> DataFrame:
     placed = (members.join(mixed, "bucket").withColumn("block", block).withColumn("other", F.explode(others))
               .select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "b", "component"))
     placed = stored(placed, "minhash-blocks")
+    texts = _noted(texts, "id", placed.select("b")).select("id", _packed(F.col("raw")).alias("raw"))
     return (placed.join(texts.withColumnRenamed("id", "b"), "b").groupBy("bucket", "i", "j")
             .applyInPandas(_links_of_blocks, "a long, b long"))
 
@@ -290,7 +341,7 @@ def near_duplicate_classes(texts: DataFrame, prints: DataFrame | None = None,
             .select(F.col("id").alias("b"), "n_chars", F.explode(bands).alias("bucket")))
     centres = keys.groupBy("bucket").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a != last")
     centres = stored(centres.select("bucket", "a"), "minhash-centres")
-    members = stored(keys.join(centres, "bucket").where("a != b"), "minhash-buckets")
+    members = stored(_noted(keys, "bucket", centres.select("bucket")).join(centres, "bucket").where("a != b"), "minhash-buckets")
     linked = stored(_similar(members.select("a", "b").distinct(), rows), "minhash-links")
 
     joined = connected_components(linked, "a", "b", node="b").select("b", "component")

@@ -18,6 +18,7 @@ from marketflow.llm import (
     suffixes,
     toxicity,
 )
+from marketflow.session import stored
 
 #: Target weights of the training mix: domains, then languages within them.
 MIX_WEIGHTS = {
@@ -110,8 +111,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def minhash_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """MinHash fingerprint of every document and of an edited version of it, and its near-duplicate class."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    prints = minhash.edit_sensitivity(docs)
-    return prints.join(minhash.near_duplicate_classes(docs, prints), "doc_id", "left")
+    classes = stored(minhash.near_duplicate_classes(docs), "minhash-classes")
+    return minhash.edit_sensitivity(docs, classes=classes)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

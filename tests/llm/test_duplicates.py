@@ -5,6 +5,7 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from marketflow.llm import minhash, simhash
 
@@ -85,6 +86,28 @@ def test_minhash_neighbours_and_likeness(spark):
     assert minhash.edit_sensitivity(df.where("doc_id = 0")).first().near_next == 1.0
 
 
+def test_minhash_rows_get_their_class_in_the_same_pass(spark):
+    rows = [(i + 2**60, t) for i, t in texts_with_copies()]
+    rows.append(rows[0])
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    classes = minhash.near_duplicate_classes(df)
+    want = {r.doc_id: r.class_id for r in classes.collect()}
+    got = [(r.doc_id, r.class_id) for r in minhash.edit_sensitivity(df, classes=classes).collect()]
+    assert sorted(got) == sorted((i, want[i]) for i, _ in rows) and len(set(want.values())) < len(want)
+    odd = spark.createDataFrame([(None, "a"), (3, "b"), (3, "c"), (None, None), (5, "d")], "doc_id long, text string")
+    named = spark.createDataFrame([(5, 3), (3, 3), (4, 4)], "doc_id long, class_id long")
+    got = [(r.doc_id, r.class_id) for r in minhash.edit_sensitivity(odd, classes=named).collect()]
+    assert sorted(got, key=str) == [(3, 3), (3, 3), (5, 3), (None, None), (None, None)]
+
+
+def test_joins_shuffle_only_noted_texts(spark):
+    texts = spark.range(-5000, 5000).withColumn("raw", F.lit("text"))
+    wanted = {-5000, -1, 0, 1, 77, 4999}
+    got = [r.id for r in minhash._noted(texts, "id", spark.createDataFrame([(i,) for i in wanted] * 2, "b long")).collect()]
+    assert wanted <= set(got) and len(got) <= len(wanted) + 3
+    assert minhash._noted(texts, "id", spark.range(0)).count() == 0
+
+
 @pytest.mark.parametrize("n_words", [5_000, 200_000])
 def test_long_texts_without_a_common_word_are_unlike(n_words):
     one, other = (minhash.signature(" ".join(f"{name}{i}" for i in range(n_words)).encode()) for name in "ab")
